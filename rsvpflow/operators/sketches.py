@@ -1,0 +1,77 @@
+"""Heavy hitters from mergeable per-task summaries.
+
+Each task counts the groups of its own rows and keeps only its ``capacity``
+largest counts. A group dropped by a task had at most that task's
+``capacity``-th count, and over all tasks these cut-offs add up to at most
+``rows / capacity``; the summed estimate therefore undercounts any group by at
+most ``rows / capacity``. The shuffle carries ``capacity`` rows per task instead
+of every distinct group.
+"""
+
+from __future__ import annotations
+
+from typing import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "item string, n long, cutoff long, rows long, summary_id long"
+
+
+def _summaries(capacity: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyspark import TaskContext
+
+        counts: pd.Series | None = None
+        rows = 0
+        for pdf in batches:
+            col = pdf["item"]
+            rows += len(col)
+            vc = col.value_counts(dropna=True)
+            counts = vc if counts is None else counts.add(vc, fill_value=0)
+        tid = TaskContext.get().partitionId()
+        if counts is None or rows == 0:
+            return
+        counts = counts.astype("int64").sort_values(ascending=False, kind="stable")
+        cutoff = int(counts.iloc[capacity]) if len(counts) > capacity else 0
+        top = counts.iloc[:capacity]
+        out = pd.DataFrame({"item": top.index.astype(str), "n": top.values})
+        out["cutoff"] = cutoff
+        out["rows"] = rows
+        out["summary_id"] = tid
+        if out.empty:
+            out = pd.DataFrame({"item": [None], "n": [0], "cutoff": [cutoff], "rows": [rows], "summary_id": [tid]})
+        yield out
+
+    return run
+
+
+def heavy_hitters(items: DataFrame, column: str, threshold: float = 0.01,
+                  slack: float = 0.1, capacity: int | None = None) -> DataFrame:
+    """Items whose share of the non-null ``column`` values is at least ``threshold``.
+
+    Every item at or above ``threshold`` is reported and none below
+    ``threshold * (1 - slack)``; ``share_estimate`` is within ``slack`` of the
+    true share, relative. The undercount bound ``rows / capacity`` is kept below
+    ``threshold * slack * rows`` by choosing ``capacity`` from the two.
+    """
+    if capacity is None:
+        capacity = int(2 / (threshold * slack)) + 1
+    summaries = (
+        items.select(F.col(column).cast("string").alias("item"))
+        .where(F.col("item").isNotNull())
+        .mapInPandas(_summaries(capacity), SUMMARY_SCHEMA)
+        .persist()
+    )
+    merged = summaries.groupBy("item").agg(F.sum("n").alias("n"))
+    totals = summaries.groupBy("summary_id").agg(F.max("rows").alias("rows")).agg(F.sum("rows").alias("rows"))
+    total_rows = totals.first()["rows"] or 0
+    if total_rows == 0:
+        return merged.where(F.lit(False)).select(F.col("item").alias(column), F.lit(0.0).alias("share_estimate"))
+    report_at = threshold * (1 - slack / 2)
+    return (
+        merged.where(F.col("item").isNotNull())
+        .select(F.col("item").alias(column), (F.col("n") / F.lit(total_rows)).alias("share_estimate"))
+        .where(F.col("share_estimate") >= F.lit(report_at))
+    )
