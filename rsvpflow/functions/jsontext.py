@@ -10,14 +10,21 @@ library decoder, which applies exactly this rule.
 
 from __future__ import annotations
 
+import sys
+
 import json
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
-_decoder = json.JSONDecoder()
+
+
+# Python workers need not have this package installed: its task code is
+# shipped with the job.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _parse(line):

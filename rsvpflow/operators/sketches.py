@@ -10,14 +10,21 @@ of every distinct group.
 
 from __future__ import annotations
 
+import sys
+
 from typing import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SUMMARY_SCHEMA = "item string, n long, cutoff long, rows long, summary_id long"
 
+# Python workers need not have this package installed: its task code is
+# shipped with the job.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _summaries(capacity: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -1,7 +1,16 @@
 """Writers: batch-partitioned Parquet tables, topic records, JDBC tables and the console."""
 
-from rsvpflow.sinks.files import overwrite_batches, write_table
+from rsvpflow.sinks.files import overwrite_batches, path_exists, read_latest, write_table, write_version
 from rsvpflow.sinks.topic import kafka_records, publish_records
 from rsvpflow.sinks.jdbc import append_batch_jdbc
 
-__all__ = ["append_batch_jdbc", "kafka_records", "overwrite_batches", "publish_records", "write_table"]
+__all__ = [
+    "append_batch_jdbc",
+    "kafka_records",
+    "overwrite_batches",
+    "path_exists",
+    "publish_records",
+    "read_latest",
+    "write_table",
+    "write_version",
+]

@@ -27,3 +27,41 @@ def write_table(df: DataFrame, path: str, partition_cols: list[str] | None = Non
     if partition_cols:
         writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_cols)
     writer.parquet(path)
+
+
+def path_exists(spark, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def write_version(df: DataFrame, path: str, version: int) -> None:
+    """Write ``df`` as version ``version`` of a merge-on-read table.
+
+    A keyed table is kept as versions: each micro-batch writes only its changed
+    rows under its own ``version`` partition, replacing that partition on a
+    replay. Readers take, per key, the row of the newest version
+    (``read_latest``). No row is rewritten in place, so a write never
+    races a reader and a replay is idempotent.
+    """
+    from pyspark.sql import functions as F
+
+    overwrite_batches(df.withColumn("version", F.lit(version).cast("long")), path, "version")
+
+
+def read_latest(spark, path: str, keys: list[str], schema=None, before: int | None = None) -> DataFrame:
+    """Rows of the newest version per key (null keys compare equal), optionally
+    among versions below ``before``."""
+    from pyspark.sql import functions as F
+
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    table = reader.parquet(path)
+    if before is not None:
+        table = table.where(F.col("version") < F.lit(before))
+    newest = table.groupBy(*keys).agg(F.max("version").alias("version"))
+    cond = [table[k].eqNullSafe(newest[k]) for k in keys] + [table["version"] == newest["version"]]
+    return table.join(newest, cond, "left_semi")
