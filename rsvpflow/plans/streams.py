@@ -24,7 +24,7 @@ from rsvpflow.schemas import (
     ENVELOPE_SCHEMA,
 )
 from rsvpflow.session import run_dir
-from rsvpflow.sinks import kafka_records, overwrite_batches, publish_records, write_table
+from rsvpflow.sinks import kafka_records, overwrite_batch_ranges, publish_records, write_table
 from rsvpflow.sources import read_changelog, read_feed, read_topic, stream_changelog, stream_feed, stream_topic
 from rsvpflow.streaming import counts as stream_counts
 from rsvpflow.streaming import dedup, hourly, ingest, leaderboard
@@ -115,18 +115,18 @@ def rate_limited_ingest(spark: SparkSession, folder: str, max_per_trigger: int =
 
 def changelog_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The count changelog replayed from the whole topic as 20-second batches,
-    written partitioned by batch_id (a re-run overwrites its batches)."""
+    written partitioned by batch_id ranges (a re-run overwrites what it wrote)."""
     base = run_dir(spark, "changelog_backfill")
     detail = backfill.detail_with_batches(read_topic(spark, folder), columns=COUNT_KEYS)
-    overwrite_batches(backfill.changelog_from_batches(detail), f"{base}/changelog")
-    return spark.read.schema(CHANGELOG_SCHEMA).parquet(f"{base}/changelog").select(*CHANGELOG_COLUMNS)
+    overwrite_batch_ranges(backfill.changelog_from_batches(detail), f"{base}/changelog")
+    return spark.read.parquet(f"{base}/changelog").select(*CHANGELOG_COLUMNS)
 
 
 def detail_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The archive rebuilt from the whole topic, stamped with 20-second batch numbers."""
     base = run_dir(spark, "detail_backfill")
-    overwrite_batches(backfill.detail_with_batches(read_topic(spark, folder)), f"{base}/archive")
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{base}/archive")
+    overwrite_batch_ranges(backfill.detail_with_batches(read_topic(spark, folder)), f"{base}/archive")
+    return spark.read.parquet(f"{base}/archive").select(*[f.name for f in ARCHIVE_SCHEMA.fields])
 
 
 def malformed_message_quarantine(spark: SparkSession, folder: str) -> DataFrame:

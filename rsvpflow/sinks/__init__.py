@@ -1,12 +1,13 @@
 """Writers: batch-partitioned Parquet tables, topic records, JDBC tables and the console."""
 
-from rsvpflow.sinks.files import overwrite_batches, path_exists, read_latest, write_table, write_version
+from rsvpflow.sinks.files import overwrite_batch_ranges, overwrite_batches, path_exists, read_latest, write_table, write_version
 from rsvpflow.sinks.topic import kafka_records, publish_records
 from rsvpflow.sinks.jdbc import append_batch_jdbc
 
 __all__ = [
     "append_batch_jdbc",
     "kafka_records",
+    "overwrite_batch_ranges",
     "overwrite_batches",
     "path_exists",
     "publish_records",

@@ -65,3 +65,30 @@ def read_latest(spark, path: str, keys: list[str], schema=None, before: int | No
     newest = table.groupBy(*keys).agg(F.max("version").alias("version"))
     cond = [table[k].eqNullSafe(newest[k]) for k in keys] + [table["version"] == newest["version"]]
     return table.join(newest, cond, "left_semi")
+
+
+# Batches per folder of a backfilled table: one day of 20-second batches.
+BATCHES_PER_FOLDER = 4320
+
+
+def overwrite_batch_ranges(df: DataFrame, path: str, batches_per_folder: int = BATCHES_PER_FOLDER) -> None:
+    """Write a table with many small batches, partitioned by ranges of batch_id.
+
+    A backfill replays a whole history of 20-second batches at once; a folder
+    per batch would mean hundreds of thousands of tiny files. Rows are instead
+    grouped in folders of ``batches_per_folder`` consecutive batch numbers
+    (``batch_range``) and sorted by ``batch_id`` inside them, so a filter on
+    ``batch_id`` prunes by folder and by row-group statistics. Rewriting
+    replaces exactly the ranges written, so a re-run never duplicates rows.
+    """
+    from pyspark.sql import functions as F
+
+    ranged = df.withColumn("batch_range", F.floor(F.col("batch_id") / F.lit(batches_per_folder)).cast("long"))
+    (
+        ranged.hint("rebalance", "batch_range")
+        .sortWithinPartitions("batch_range", "batch_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_range")
+        .parquet(path)
+    )
