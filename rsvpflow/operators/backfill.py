@@ -4,7 +4,7 @@ A record's batch is the epoch-aligned interval of its record time; the
 non-empty intervals are numbered 0, 1, 2, ... in time order. Numbering needs
 only the set of distinct intervals, whose size is the covered time span over
 the interval length (about 130,000 per month at 20 s) whatever the volume of
-messages; it is computed once and joined back on the interval.
+messages; it is numbered once, distributed, and joined back on the interval.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rsvpflow.functions import interval_index
 from rsvpflow.operators.flatten import with_leaves
 from rsvpflow.schemas import COUNT_KEYS, DETAIL_COLUMNS
-from rsvpflow.session import shared_dir
+from rsvpflow.operators.indexing import dense_rank_values
 
 TRIGGER_SECONDS = 20
 
@@ -28,17 +28,13 @@ BROADCAST_INTERVALS = 4_000_000
 def number_intervals(records: DataFrame, seconds: int = TRIGGER_SECONDS) -> DataFrame:
     """``records`` with ``batch_id``: the rank of its non-empty interval in time order.
 
-    The distinct intervals are numbered by one window (a table bounded by the
-    time span) and written to the checkpoint folder, which cuts the lineage and
-    gives an exact row count; the table is broadcast only below
-    ``BROADCAST_INTERVALS`` rows.
+    The distinct intervals are numbered by ``dense_rank_values`` (range
+    partitioned, no single-task sort) and checkpointed, which also gives an
+    exact row count; the table is broadcast only below ``BROADCAST_INTERVALS``
+    rows and shuffle-joined beyond.
     """
-    shared_dir(records.sparkSession)
     keyed = records.withColumn("_interval", interval_index(F.col("timestamp"), seconds))
-    intervals = keyed.select("_interval").distinct()
-    numbered = intervals.select(
-        "_interval", (F.row_number().over(Window.orderBy("_interval")) - 1).cast("long").alias("batch_id")
-    ).checkpoint(eager=True)
+    numbered = dense_rank_values(keyed, "_interval", "batch_id")
     side = F.broadcast(numbered) if numbered.count() <= BROADCAST_INTERVALS else numbered
     return keyed.join(side, "_interval").drop("_interval")
 

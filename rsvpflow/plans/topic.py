@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rsvpflow.operators import counts, envelope, quality, rsvp_state, sketches
+from rsvpflow.operators import counts, envelope, graph, quality, rsvp_state, sketches
 from rsvpflow.operators.flatten import decode_envelope as _decode
 from rsvpflow.operators.flatten import flatten_detail as _flatten
 from rsvpflow.operators.flatten import flatten_detail_wide as _wide
@@ -168,3 +168,11 @@ WHERE value IS NOT NULL
 GROUP BY value
 HAVING count(*) >= 2
 """
+
+
+def group_similarity_by_members(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.similar_groups(_detail(spark, folder, ["group_id", "member_id"]))
+
+
+def group_member_components(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.connected_components(_detail(spark, folder, ["group_id", "member_id"]))
