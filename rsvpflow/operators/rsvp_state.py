@@ -7,11 +7,12 @@ first), then record time, partition and offset.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rsvpflow.functions import epoch_day, whole_number
 from rsvpflow.operators.counts import flag, is_answer, response_counts
+from rsvpflow.operators.sequence import value_runs
 from rsvpflow.schemas import COUNT_KEYS
 
 STATE_COLUMNS = [
@@ -81,25 +82,19 @@ def response_flips(wide: DataFrame) -> DataFrame:
     """RSVPs whose answer changed: first and last answer, messages and changes.
 
     Two or more distinct answers hold exactly when some neighbouring pair of
-    messages differs, so ``changes > 0`` selects the RSVPs.
+    messages differs, so ``changes > 0`` selects the RSVPs. The ordered scan
+    runs on range-partitioned slices (``value_runs``), so one RSVP with a huge
+    number of messages is still spread over many tasks.
     """
     rows = wide.where(F.col("rsvp_id").isNotNull() & F.col("response").isNotNull())
     keyed = rows.select("rsvp_id", "response", *message_order(rows))
-    order = ["has_mtime", "mtime_num", "ts", "p", "o"]
-    w = Window.partitionBy("rsvp_id").orderBy(*order)
-    changed = keyed.withColumn(
-        "changed", flag(F.lag("response").over(w).isNotNull() & (F.lag("response").over(w) != F.col("response")))
-    )
-    order_key = F.struct(*[F.col(c) for c in order])
-    return (
-        changed.groupBy("rsvp_id")
-        .agg(
-            F.min_by("response", order_key).alias("first_response"),
-            F.max_by("response", order_key).alias("last_response"),
-            F.count(F.lit(1)).alias("messages"),
-            F.sum("changed").cast("long").alias("changes"),
-        )
-        .where(F.col("changes") > 0)
+    runs = value_runs(keyed, "rsvp_id", ["has_mtime", "mtime_num", "ts", "p", "o"], "response")
+    return runs.where(F.col("changes") > 0).select(
+        "rsvp_id",
+        F.col("first_value").alias("first_response"),
+        F.col("last_value").alias("last_response"),
+        F.col("rows").alias("messages"),
+        "changes",
     )
 
 

@@ -1,6 +1,14 @@
 """Writers: batch-partitioned Parquet tables, topic records, JDBC tables and the console."""
 
-from rsvpflow.sinks.files import overwrite_batch_ranges, overwrite_batches, path_exists, read_latest, write_table, write_version
+from rsvpflow.sinks.files import (
+    overwrite_batch_ranges,
+    overwrite_batches,
+    path_exists,
+    read_latest,
+    write_batch_folder,
+    write_table,
+    write_version,
+)
 from rsvpflow.sinks.topic import kafka_records, publish_records
 from rsvpflow.sinks.jdbc import append_batch_jdbc
 
@@ -12,6 +20,7 @@ __all__ = [
     "path_exists",
     "publish_records",
     "read_latest",
+    "write_batch_folder",
     "write_table",
     "write_version",
 ]

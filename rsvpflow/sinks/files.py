@@ -21,6 +21,16 @@ def overwrite_batches(df: DataFrame, path: str, partition_col: str = "batch_id")
     )
 
 
+def write_batch_folder(df: DataFrame, path: str, batch_id: int, column: str = "batch_id") -> None:
+    """Write one micro-batch as the ``column=batch_id`` folder of a table.
+
+    The layout equals ``partitionBy(column)``; overwriting just that folder
+    makes a replayed batch replace its own rows, with no staging pass over
+    other partitions and no shuffle, which keeps per-trigger cost low.
+    """
+    df.drop(column).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={int(batch_id)}")
+
+
 def write_table(df: DataFrame, path: str, partition_cols: list[str] | None = None) -> None:
     """Replace the whole table at ``path``."""
     writer = df.write.mode("overwrite")

@@ -29,13 +29,27 @@ def _read(spark: SparkSession, folder: str, name: str, schema: StructType) -> Da
     return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the session has cores.
+
+    A small table stored as one large row group is read by one task, which
+    would leave per-record work such as JSON parsing on a single core. Large
+    inputs already scan as many splits and pass through unchanged, so this
+    never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Topic records with the Kafka envelope columns."""
-    return _read(spark, folder, TOPIC, ENVELOPE_SCHEMA)
+    return spread_small_input(_read(spark, folder, TOPIC, ENVELOPE_SCHEMA))
 
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return _read(spark, folder, FEED, FEED_SCHEMA)
+    return spread_small_input(_read(spark, folder, FEED, FEED_SCHEMA))
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:

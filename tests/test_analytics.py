@@ -147,3 +147,16 @@ def test_recommendations_follow_shared_members(spark):
     assert max(per_member.values()) <= 3
     inside = sum((int(r["member_id"][1:]) < 30) == (int(r["group_id"][1:]) < 10) for r in recs if r["rank"] == 1)
     assert inside >= 0.9 * sum(1 for r in recs if r["rank"] == 1)
+
+
+def test_value_runs_split_over_many_tasks(spark):
+    from rsvpflow.operators.sequence import value_runs
+
+    # Made-up sequences: one key with many rows spread over all tasks, plus small keys.
+    rows = [("hot", i, "yes" if (i // 7) % 3 else "no") for i in range(5000)]
+    rows += [("a", 1, "yes"), ("a", 2, "yes"), ("b", 1, "no"), ("b", 3, "yes"), ("b", 2, "no")]
+    df = spark.createDataFrame(rows, "k string, o long, v string")
+    got = {r["k"]: (r["first_value"], r["last_value"], r["rows"], r["changes"]) for r in value_runs(df, "k", ["o"], "v", 16).collect()}
+    seq = [v for _, _, v in sorted(r for r in rows if r[0] == "hot")]
+    hot_changes = sum(a != b for a, b in zip(seq, seq[1:]))
+    assert got == {"hot": (seq[0], seq[-1], 5000, hot_changes), "a": ("yes", "yes", 2, 0), "b": ("no", "yes", 3, 1)}

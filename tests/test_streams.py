@@ -135,3 +135,14 @@ def test_batch_leaderboards_merge_arrivals(spark, scratch):
     got = rows_of(leaderboard.read_batch_leaderboards(spark, table).select("batch_id", "rank", "group_name", "yes_response_count", "no_response_count"))
     want5 = [("h3", 0, 13), ("h2", 0, 12), ("h1", 0, 11), ("h0", 0, 10)] + [(f"g{i}", i, 0) for i in range(7, 1, -1)]
     assert sorted(got) == sorted([(5, i + 1, *w) for i, w in enumerate(want5)] + [(6, 1, "z", 1, 0)])
+
+
+def test_dedup_stream_equals_batch_first_copies(spark, small):
+    from rsvpflow.operators.flatten import flatten_detail_wide
+    from rsvpflow.operators.rsvp_state import first_copy_per_pair
+    from rsvpflow.plans import streams as stream_plans
+    from rsvpflow.schemas import DETAIL_COLUMNS
+
+    streamed = stream_plans.dedup_stream_by_rsvp(spark, small)
+    batch = first_copy_per_pair(flatten_detail_wide(read_topic(spark, small)), DETAIL_COLUMNS)
+    assert same_multiset(rows_of(streamed), rows_of(batch))
