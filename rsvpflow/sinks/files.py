@@ -61,9 +61,11 @@ def write_version(df: DataFrame, path: str, version: int) -> None:
     overwrite_batches(df.withColumn("version", F.lit(version).cast("long")), path, "version")
 
 
-def read_latest(spark, path: str, keys: list[str], schema=None, before: int | None = None) -> DataFrame:
+def read_latest(spark, path: str, keys: list[str], schema=None, before: int | None = None,
+                only: DataFrame | None = None) -> DataFrame:
     """Rows of the newest version per key (null keys compare equal), optionally
-    among versions below ``before``."""
+    among versions below ``before`` and only for the keys listed in ``only``
+    (restricted before the newest version is found)."""
     from pyspark.sql import functions as F
 
     reader = spark.read
@@ -72,6 +74,8 @@ def read_latest(spark, path: str, keys: list[str], schema=None, before: int | No
     table = reader.parquet(path)
     if before is not None:
         table = table.where(F.col("version") < F.lit(before))
+    if only is not None:
+        table = table.join(only.select(*keys).distinct(), keys, "left_semi")
     newest = table.groupBy(*keys).agg(F.max("version").alias("version"))
     cond = [table[k].eqNullSafe(newest[k]) for k in keys] + [table["version"] == newest["version"]]
     return table.join(newest, cond, "left_semi")

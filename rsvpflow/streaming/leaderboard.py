@@ -30,8 +30,7 @@ HOURLY_COLUMNS = ["window_start", "rank"] + GROUP_KEYS + ["yes_messages"]
 def _previous(spark, path: str, group_col: str, touched: DataFrame, before: int) -> DataFrame | None:
     if not path_exists(spark, path):
         return None
-    prev = read_latest(spark, path, [group_col], before=before)
-    return prev.join(touched, group_col, "left_semi")
+    return read_latest(spark, path, [group_col], before=before, only=touched)
 
 
 def start_batch_leaderboards(changelog: DataFrame, path: str, checkpoint: str,

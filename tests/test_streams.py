@@ -1,18 +1,19 @@
 """Streaming jobs over small multi-file topics: batch numbering, state, restart and replay."""
 
+import collections
 import datetime
 
 from pyspark.sql import functions as F
 
 from rsvpflow.operators.flatten import flatten_detail
-from rsvpflow.schemas import CHANGELOG_SCHEMA, COUNT_KEYS
+from rsvpflow.schemas import CHANGELOG_SCHEMA, COUNT_KEYS, ENVELOPE_SCHEMA
 from rsvpflow.sources import read_topic, stream_changelog, stream_topic
 from rsvpflow.streaming import counts, dedup, hourly, leaderboard
 from rsvpflow.streaming.app import AppPaths, run_app
 from rsvpflow.streaming.runner import DRAIN_TRIGGER, await_all
 
 from helpers import rows_of, same_multiset
-from streams import T0, add_changelog_batch, add_topic_batch, message
+from streams import T0, add_changelog_batch, add_topic_batch, envelope_rows, message
 
 # Made-up three-batch scenario: groups differ only in name.
 BATCH0 = [message("A", "yes")] * 3 + [message("A", "no")] + [message("B", "yes")] * 2
@@ -146,3 +147,22 @@ def test_dedup_stream_equals_batch_first_copies(spark, small):
     streamed = stream_plans.dedup_stream_by_rsvp(spark, small)
     batch = first_copy_per_pair(flatten_detail_wide(read_topic(spark, small)), DETAIL_COLUMNS)
     assert same_multiset(rows_of(streamed), rows_of(batch))
+
+
+def test_paced_intake_caps_each_micro_batch(spark, scratch):
+    from rsvpflow.streaming import ingest
+
+    # Made-up records over three partitions, offsets deliberately not starting at 0.
+    rows = []
+    for p in range(3):
+        rows += envelope_rows([message("A", "yes")] * (10 + 3 * p), partition=p, start_offset=1000 * p + 5)
+    records = spark.createDataFrame(rows, ENVELOPE_SCHEMA)
+    ingest.land_in_slices(records, f"{scratch}/landing", 7)
+    await_all([ingest.start_paced_copy(ingest.paced_topic(spark, f"{scratch}/landing"), f"{scratch}/out", f"{scratch}/ck", DRAIN_TRIGGER)])
+    out = spark.read.parquet(f"{scratch}/out").select("partition", "offset", F.col("batch_id").cast("long")).collect()
+    assert sorted((r["partition"], r["offset"]) for r in out) == sorted((r[3], r[4]) for r in rows)
+    sizes = collections.Counter(r["batch_id"] for r in out)
+    assert sorted(sizes) == list(range(len(sizes))) and max(sizes.values()) <= 7
+    for p in range(3):
+        seq = [r["batch_id"] for r in sorted((r for r in out if r["partition"] == p), key=lambda r: r["offset"])]
+        assert seq == sorted(seq)
