@@ -17,9 +17,12 @@ def kafka_options(
     starting: str = "latest",
     max_per_trigger: int | None = None,
     extra: dict[str, str] | None = None,
+    min_partitions: int | None = None,
 ) -> dict[str, str]:
     """Options of a subscription to one topic. ``max_per_trigger`` caps the
-    records per micro-batch, pacing intake."""
+    records per micro-batch, pacing intake; ``min_partitions`` splits busy
+    topic partitions into more Spark tasks, so parsing is not limited to one
+    task per topic partition."""
     opts = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
@@ -28,14 +31,17 @@ def kafka_options(
     }
     if max_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_per_trigger)
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
     opts.update(extra or {})
     return opts
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str, starting: str = "latest",
-                 max_per_trigger: int | None = None, extra: dict[str, str] | None = None) -> DataFrame:
+                 max_per_trigger: int | None = None, extra: dict[str, str] | None = None,
+                 min_partitions: int | None = None) -> DataFrame:
     return spark.readStream.format("kafka").options(
-        **kafka_options(servers, topic, starting, max_per_trigger, extra)
+        **kafka_options(servers, topic, starting, max_per_trigger, extra, min_partitions)
     ).load()
 
 
