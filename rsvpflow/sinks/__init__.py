@@ -10,10 +10,12 @@ from rsvpflow.sinks.files import (
     write_version,
 )
 from rsvpflow.sinks.topic import kafka_records, publish_records
+from rsvpflow.sinks.documents import append_documents
 from rsvpflow.sinks.jdbc import append_batch_jdbc
 
 __all__ = [
     "append_batch_jdbc",
+    "append_documents",
     "kafka_records",
     "overwrite_batch_ranges",
     "overwrite_batches",

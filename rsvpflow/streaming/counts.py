@@ -10,7 +10,7 @@ from rsvpflow.operators.counts import response_counts
 from rsvpflow.operators.flatten import flatten_detail
 from rsvpflow.schemas import COUNT_KEYS
 from rsvpflow.sinks import overwrite_batches, read_latest, write_version
-from rsvpflow.streaming.archive import stamp_batch_id
+from rsvpflow.streaming.archive import BatchWriter, stamp_batch_id
 from rsvpflow.streaming.runner import start_batches
 
 
@@ -26,11 +26,20 @@ def running_counts(records: DataFrame) -> DataFrame:
 
 
 def start_changelog(records: DataFrame, changelog_path: str, checkpoint: str,
-                    trigger: dict | None = None) -> StreamingQuery:
-    """Append each touched key's new total with the micro-batch number."""
+                    trigger: dict | None = None, writer: BatchWriter | None = None) -> StreamingQuery:
+    """Append each touched key's new total with the micro-batch number.
+
+    By default to a Parquet table partitioned by ``batch_id``; ``writer`` can
+    send each stamped batch elsewhere, such as a JDBC table through
+    ``rsvpflow.sinks.append_batch_jdbc`` (delete the batch, then append).
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        overwrite_batches(stamp_batch_id(batch, batch_id), changelog_path)
+        stamped = stamp_batch_id(batch, batch_id)
+        if writer is None:
+            overwrite_batches(stamped, changelog_path)
+        else:
+            writer(stamped, batch_id)
 
     return start_batches(running_counts(records), write, checkpoint, "update", trigger, None)
 

@@ -166,3 +166,25 @@ def test_paced_intake_caps_each_micro_batch(spark, scratch):
     for p in range(3):
         seq = [r["batch_id"] for r in sorted((r for r in out if r["partition"] == p), key=lambda r: r["offset"])]
         assert seq == sorted(seq)
+
+
+def test_archive_to_documents_keeps_nested_topics(spark, scratch):
+    from rsvpflow.sinks import append_documents
+    from rsvpflow.streaming.archive import start_archive
+
+    topic = f"{scratch}/topic"
+    # Made-up messages with topic lists: empty, with a null element, and filled.
+    msgs = [
+        '{"group":{"group_name":"A","group_topics":[]},"response":"yes"}',
+        '{"group":{"group_name":"B","group_topics":[null]},"response":"no"}',
+        '{"group":{"group_name":"C","group_topics":[{"urlkey":"k","topic_name":"K"}]}}',
+    ]
+    add_topic_batch(spark, topic, msgs, 0)
+    docs = f"{scratch}/docs"
+    q = start_archive(stream(spark, topic), None, f"{scratch}/ck", DRAIN_TRIGGER,
+                      writer=lambda b, i: append_documents(b, i, docs))
+    await_all([q])
+    from rsvpflow.schemas import DETAIL_SCHEMA
+
+    got = {r["group_name"]: r["group_topics"] for r in spark.read.schema(DETAIL_SCHEMA).json(docs).collect()}
+    assert got["A"] == [] and got["B"] == [None] and got["C"][0]["urlkey"] == "k"
