@@ -32,19 +32,17 @@ def minhash_signatures(pairs: DataFrame, min_members: int = 5, k: int = SIGNATUR
     """Per group with at least ``min_members`` members: ``sig``, the minimum of
     each of ``k`` seeded 64-bit hashes over its members.
 
-    The minima are a partial aggregation on (group, hash index), so a group
-    with many members is reduced in every task before the shuffle.
+    One hash aggregation holds ``k`` running minima per group (partial
+    aggregation keeps one such buffer per group and task), so no row is
+    repeated per hash function and a group with many members is reduced in
+    every task before the shuffle.
     """
-    hashed = pairs.select(
-        "group_id",
-        F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.xxhash64(F.col("member_id"), i))).alias(
-            "i", "h"
-        ),
+    member = F.col("member_id")
+    minima = [F.min(F.xxhash64(member, F.lit(i))).alias(f"h{i}") for i in range(k)]
+    sigs = pairs.groupBy("group_id").agg(F.count(F.lit(1)).alias("members"), *minima)
+    return sigs.where(F.col("members") >= min_members).select(
+        "group_id", F.array(*[F.col(f"h{i}") for i in range(k)]).alias("sig")
     )
-    minima = hashed.groupBy("group_id", "i").agg(F.min("h").alias("h"))
-    sizes = pairs.groupBy("group_id").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") >= min_members)
-    sigs = minima.groupBy("group_id").agg(F.sort_array(F.collect_list(F.struct("i", "h"))).alias("s"))
-    return sigs.join(sizes, "group_id").select("group_id", F.col("s.h").alias("sig"))
 
 
 def similar_groups(detail: DataFrame, report_at: float = 0.5, min_members: int = 5) -> DataFrame:
