@@ -1,8 +1,10 @@
 """Streaming jobs and table-writing jobs, run to completion over a folder of tables.
 
-Each function drains its stream with an ``availableNow`` trigger into a fresh
-folder under the session's shared folder (``spark.checkpoint.dir``), with its
-own checkpoint, then returns the written table read back. Live deployments
+Each function drains its stream with an ``availableNow`` trigger and returns
+the written table read back. Outputs and checkpoints live under ``root``; run
+again with the same ``root``, a stream resumes from its checkpoint and a
+backfill overwrites what it wrote. Without ``root`` each run takes a fresh
+folder under the session's shared folder (``spark.checkpoint.dir``). Live deployments
 start the same queries with ``rsvpflow.streaming.runner.LIVE_TRIGGER`` and a
 Kafka source instead.
 """
@@ -24,7 +26,7 @@ from rsvpflow.schemas import (
     ENVELOPE_SCHEMA,
 )
 from rsvpflow.session import run_dir
-from rsvpflow.sinks import kafka_records, overwrite_batch_ranges, publish_records, write_table
+from rsvpflow.sinks import kafka_records, overwrite_batch_ranges, path_exists, publish_records, write_table
 from rsvpflow.sources import read_changelog, read_feed, read_topic, stream_changelog, stream_feed, stream_topic
 from rsvpflow.streaming import counts as stream_counts
 from rsvpflow.streaming import dedup, hourly, ingest, leaderboard
@@ -39,64 +41,64 @@ def _drain(query) -> None:
     await_all([query])
 
 
-def count_changelog_stream(spark: SparkSession, folder: str) -> DataFrame:
-    base = run_dir(spark, "count_changelog")
+def count_changelog_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    base = root or run_dir(spark, "count_changelog")
     _drain(stream_counts.start_changelog(stream_topic(spark, folder), f"{base}/changelog", f"{base}/checkpoint", DRAIN_TRIGGER))
     return spark.read.schema(CHANGELOG_SCHEMA).parquet(f"{base}/changelog").select(*CHANGELOG_COLUMNS)
 
 
-def detail_archive_stream(spark: SparkSession, folder: str) -> DataFrame:
-    base = run_dir(spark, "detail_archive")
+def detail_archive_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    base = root or run_dir(spark, "detail_archive")
     _drain(start_archive(stream_topic(spark, folder), f"{base}/archive", f"{base}/checkpoint", DRAIN_TRIGGER))
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{base}/archive")
 
 
-def rsvp_stream_app(spark: SparkSession, folder: str) -> DataFrame:
+def rsvp_stream_app(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The whole application; returns the count changelog it appended."""
-    base = run_dir(spark, "rsvp_stream_app")
+    base = root or run_dir(spark, "rsvp_stream_app")
     paths = AppPaths(f"{base}/archive", f"{base}/changelog", f"{base}/checkpoints")
     run_app(lambda: stream_topic(spark, folder), paths, DRAIN_TRIGGER)
     return spark.read.schema(CHANGELOG_SCHEMA).parquet(paths.changelog).select(*CHANGELOG_COLUMNS)
 
 
-def current_counts_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    base = run_dir(spark, "current_counts")
+def current_counts_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    base = root or run_dir(spark, "current_counts")
     _drain(stream_counts.start_counts_upsert(stream_topic(spark, folder), f"{base}/table", f"{base}/checkpoint", DRAIN_TRIGGER))
     return stream_counts.read_current_counts(spark, f"{base}/table")
 
 
-def dedup_stream_by_rsvp(spark: SparkSession, folder: str) -> DataFrame:
-    base = run_dir(spark, "dedup_by_rsvp")
+def dedup_stream_by_rsvp(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    base = root or run_dir(spark, "dedup_by_rsvp")
     _drain(dedup.start_dedup(stream_topic(spark, folder), f"{base}/out", f"{base}/checkpoint", DRAIN_TRIGGER))
     return spark.read.parquet(f"{base}/out").select("rsvp_id", "mtime", *DETAIL_COLUMNS)
 
 
-def hourly_response_counts(spark: SparkSession, folder: str) -> DataFrame:
-    base = run_dir(spark, "hourly_counts")
+def hourly_response_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    base = root or run_dir(spark, "hourly_counts")
     _drain(hourly.start_hourly_counts(stream_topic(spark, folder), f"{base}/table", f"{base}/checkpoint", DRAIN_TRIGGER))
     return hourly.read_hourly_counts(spark, f"{base}/table")
 
 
-def hourly_top_groups(spark: SparkSession, folder: str) -> DataFrame:
-    base = run_dir(spark, "hourly_top_groups")
+def hourly_top_groups(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    base = root or run_dir(spark, "hourly_top_groups")
     _drain(leaderboard.start_hourly_leaderboards(stream_topic(spark, folder), f"{base}/table", f"{base}/checkpoint", DRAIN_TRIGGER))
     return leaderboard.read_hourly_leaderboards(spark, f"{base}/table")
 
 
-def live_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    base = run_dir(spark, "live_leaderboard")
+def live_leaderboard(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    base = root or run_dir(spark, "live_leaderboard")
     _drain(leaderboard.start_batch_leaderboards(stream_changelog(spark, folder), f"{base}/table", f"{base}/checkpoint", DRAIN_TRIGGER))
     return leaderboard.read_batch_leaderboards(spark, f"{base}/table")
 
 
-def json_lines_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    base = run_dir(spark, "json_lines")
+def json_lines_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    base = root or run_dir(spark, "json_lines")
     _drain(ingest.start_valid_lines(stream_feed(spark, folder), f"{base}/out", f"{base}/checkpoint", DRAIN_TRIGGER))
     return spark.read.parquet(f"{base}/out").select(*FEED_OUT)
 
 
-def feed_detail_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    base = run_dir(spark, "feed_detail")
+def feed_detail_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    base = root or run_dir(spark, "feed_detail")
     _drain(ingest.start_feed_detail(stream_feed(spark, folder), f"{base}/out", f"{base}/checkpoint", DRAIN_TRIGGER))
     return spark.read.parquet(f"{base}/out").select("line_id", *DETAIL_COLUMNS)
 
@@ -104,35 +106,37 @@ def feed_detail_ingest(spark: SparkSession, folder: str) -> DataFrame:
 RATE_LIMIT = 20
 
 
-def rate_limited_ingest(spark: SparkSession, folder: str, max_per_trigger: int = RATE_LIMIT) -> DataFrame:
+def rate_limited_ingest(spark: SparkSession, folder: str, max_per_trigger: int = RATE_LIMIT,
+                        root: str | None = None) -> DataFrame:
     """The topic delivered at most ``max_per_trigger`` records per micro-batch."""
-    base = run_dir(spark, "rate_limited")
-    ingest.land_in_slices(read_topic(spark, folder), f"{base}/landing", max_per_trigger)
+    base = root or run_dir(spark, "rate_limited")
+    if not path_exists(spark, f"{base}/landing"):
+        ingest.land_in_slices(read_topic(spark, folder), f"{base}/landing", max_per_trigger)
     _drain(ingest.start_paced_copy(ingest.paced_topic(spark, f"{base}/landing"), f"{base}/out", f"{base}/checkpoint", DRAIN_TRIGGER))
     cols = [f.name for f in ENVELOPE_SCHEMA.fields]
     return spark.read.parquet(f"{base}/out").select(*cols, F.col("batch_id").cast("long"))
 
 
-def changelog_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def changelog_backfill(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The count changelog replayed from the whole topic as 20-second batches,
     written partitioned by batch_id ranges (a re-run overwrites what it wrote)."""
-    base = run_dir(spark, "changelog_backfill")
+    base = root or run_dir(spark, "changelog_backfill")
     detail = backfill.detail_with_batches(read_topic(spark, folder), columns=COUNT_KEYS)
     overwrite_batch_ranges(backfill.changelog_from_batches(detail), f"{base}/changelog")
     return spark.read.parquet(f"{base}/changelog").select(*CHANGELOG_COLUMNS)
 
 
-def detail_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def detail_backfill(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The archive rebuilt from the whole topic, stamped with 20-second batch numbers."""
-    base = run_dir(spark, "detail_backfill")
+    base = root or run_dir(spark, "detail_backfill")
     overwrite_batch_ranges(backfill.detail_with_batches(read_topic(spark, folder)), f"{base}/archive")
     return spark.read.parquet(f"{base}/archive").select(*[f.name for f in ARCHIVE_SCHEMA.fields])
 
 
-def malformed_message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def malformed_message_quarantine(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Split the topic in one pass: records without any usable field go to the
     quarantine table with their envelope, all others to the detail rows."""
-    base = run_dir(spark, "quarantine")
+    base = root or run_dir(spark, "quarantine")
     env = [f.name for f in ENVELOPE_SCHEMA.fields if f.name != "key"]
     flat = mark_unusable(with_leaves(read_topic(spark, folder), DETAIL_COLUMNS, keep=env))
     out = flat.select(
@@ -145,18 +149,20 @@ def malformed_message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return split.where(F.col("quarantined").cast("boolean")).select("topic", "partition", "offset", "timestamp", "value")
 
 
-def kafka_publish(spark: SparkSession, folder: str, servers: str | None = None, topic: str = "rsvp_counts") -> DataFrame:
+def kafka_publish(spark: SparkSession, folder: str, servers: str | None = None, topic: str = "rsvp_counts",
+                  root: str | None = None) -> DataFrame:
     """Publish every changelog row as an unkeyed JSON record; without Kafka
     servers the records land as Parquet in the shared folder."""
-    base = run_dir(spark, "kafka_publish")
+    base = root or run_dir(spark, "kafka_publish")
     records = kafka_records(read_changelog(spark, folder), CHANGELOG_COLUMNS)
     publish_records(records, topic, servers, f"{base}/topic")
     return spark.read.parquet(f"{base}/topic") if not servers else records
 
 
-def feed_relay(spark: SparkSession, folder: str, servers: str | None = None, topic: str = "rsvps") -> DataFrame:
+def feed_relay(spark: SparkSession, folder: str, servers: str | None = None, topic: str = "rsvps",
+               root: str | None = None) -> DataFrame:
     """Relay valid feed lines to the topic in line order, one unkeyed record each."""
-    base = run_dir(spark, "feed_relay")
+    base = root or run_dir(spark, "feed_relay")
     records = feed.relay_records(read_feed(spark, folder)).orderBy("line_id")
     publish_records(records, topic, servers, f"{base}/topic")
     landed = spark.read.parquet(f"{base}/topic") if not servers else records

@@ -81,3 +81,12 @@ def topic_grid(spark, folder):
     from rsvpflow.plans import changelog
 
     return rows_of(changelog.top_groups_grid(spark, folder))
+
+
+def test_reruns_resume_or_overwrite(spark, small, scratch):
+    first = rows_of(streams.changelog_backfill(spark, small, root=f"{scratch}/b"))
+    again = rows_of(streams.changelog_backfill(spark, small, root=f"{scratch}/b"))
+    assert same_multiset(first, again)
+    log1 = rows_of(streams.count_changelog_stream(spark, small, root=f"{scratch}/s"))
+    log2 = rows_of(streams.count_changelog_stream(spark, small, root=f"{scratch}/s"))
+    assert same_multiset(log1, log2)
