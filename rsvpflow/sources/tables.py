@@ -74,8 +74,23 @@ def _stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if "://" not in path and os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
-    return reader.parquet(path)
+        stream = reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    else:
+        stream = reader.parquet(path)
+    return _spread_few_files(spark, stream, path)
+
+
+def _spread_few_files(spark: SparkSession, stream: DataFrame, path: str) -> DataFrame:
+    """Round-robin each micro-batch when the landed table has fewer files than
+    cores, the streaming counterpart of ``spread_small_input``; a table of many
+    files already gives every core a split."""
+    if "://" in path:
+        return stream
+    files = 1 if os.path.isfile(path) else sum(
+        1 for _, _, names in os.walk(path) for n in names if n.endswith(".parquet")
+    )
+    cores = spark.sparkContext.defaultParallelism
+    return stream.repartition(cores) if files < cores else stream
 
 
 def stream_topic(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
