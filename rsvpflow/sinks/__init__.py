@@ -8,6 +8,7 @@ from rsvpflow.sinks.files import (
     write_batch_folder,
     write_table,
     write_version,
+    write_version_compacting,
 )
 from rsvpflow.sinks.topic import kafka_records, publish_records
 from rsvpflow.sinks.documents import append_documents
@@ -25,4 +26,5 @@ __all__ = [
     "write_batch_folder",
     "write_table",
     "write_version",
+    "write_version_compacting",
 ]

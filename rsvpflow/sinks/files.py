@@ -61,17 +61,36 @@ def write_version(df: DataFrame, path: str, version: int) -> None:
     overwrite_batches(df.withColumn("version", F.lit(version).cast("long")), path, "version")
 
 
+BASE_MARKER = "_base_version"
+
+
+def _base_version(spark, path: str) -> int | None:
+    """The version of the newest compacted snapshot, if any."""
+    marker = f"{path.rstrip('/')}/{BASE_MARKER}"
+    if not path_exists(spark, marker):
+        return None
+    rows = spark.read.text(marker).collect()
+    return int(rows[0][0]) if rows else None
+
+
 def read_latest(spark, path: str, keys: list[str], schema=None, before: int | None = None,
                 only: DataFrame | None = None) -> DataFrame:
     """Rows of the newest version per key (null keys compare equal), optionally
     among versions below ``before`` and only for the keys listed in ``only``
-    (restricted before the newest version is found)."""
+    (restricted before the newest version is found).
+
+    Versions older than the newest compacted snapshot are pruned by partition,
+    so a read touches only the snapshot and the versions written after it.
+    """
     from pyspark.sql import functions as F
 
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     table = reader.parquet(path)
+    base = _base_version(spark, path)
+    if base is not None and (before is None or base < before):
+        table = table.where(F.col("version") >= F.lit(base))
     if before is not None:
         table = table.where(F.col("version") < F.lit(before))
     if only is not None:
@@ -81,6 +100,34 @@ def read_latest(spark, path: str, keys: list[str], schema=None, before: int | No
     return table.join(newest, cond, "left_semi")
 
 
+# Micro-batches between snapshots of a merge-on-read table.
+COMPACT_EVERY = 100
+
+
+def write_version_compacting(df: DataFrame, path: str, version: int, keys: list[str],
+                             every: int = COMPACT_EVERY) -> None:
+    """``write_version``, except that every ``every``-th version is written as a
+    full snapshot (the newest earlier rows of every key not in ``df``, plus
+    ``df``) and becomes the table's base: readers then skip every older version
+    by partition pruning. A replayed snapshot batch recomputes the same
+    snapshot from the versions before it, so replay stays idempotent.
+    """
+    from functools import reduce
+
+    spark = df.sparkSession
+    if version <= 0 or version % every or not path_exists(spark, path):
+        write_version(df, path, version)
+        return
+    earlier = read_latest(spark, path, keys, before=version).drop("version")
+    same = reduce(lambda a, b: a & b, [earlier[k].eqNullSafe(df[k]) for k in keys])
+    kept = earlier.join(df, same, "left_anti")
+    snapshot = kept.unionByName(df.select(*earlier.columns)).checkpoint(eager=True)
+    write_version(snapshot, path, version)
+    spark.createDataFrame([(str(int(version)),)], "value string").coalesce(1).write.mode("overwrite").text(
+        f"{path.rstrip('/')}/{BASE_MARKER}"
+    )
+
+
 # Batches per folder of a backfilled table: one day of 20-second batches.
 BATCHES_PER_FOLDER = 4320
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rsvpflow.operators.counts import response_counts
 from rsvpflow.operators.flatten import flatten_detail
 from rsvpflow.schemas import COUNT_KEYS
-from rsvpflow.sinks import overwrite_batches, read_latest, write_version
+from rsvpflow.sinks import overwrite_batches, read_latest, write_version_compacting
 from rsvpflow.streaming.archive import BatchWriter, stamp_batch_id
 from rsvpflow.streaming.runner import start_batches
 
@@ -70,7 +70,9 @@ def start_counts_upsert(records: DataFrame, table_path: str, checkpoint: str,
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch.withColumn("last_batch_id", F.lit(batch_id).cast("long")), table_path, batch_id)
+        write_version_compacting(
+            batch.withColumn("last_batch_id", F.lit(batch_id).cast("long")), table_path, batch_id, COUNT_KEYS
+        )
 
     return start_batches(running_counts(records), write, checkpoint, "update", trigger, None)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rsvpflow.operators.flatten import with_leaves
-from rsvpflow.sinks import read_latest, write_version
+from rsvpflow.sinks import read_latest, write_version_compacting
 from rsvpflow.streaming.runner import start_batches
 
 HOURLY_KEYS = ["window_start", "response"]
@@ -31,7 +31,7 @@ def hourly_response_counts(records: DataFrame) -> DataFrame:
 
 def start_hourly_counts(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     def write(updated: DataFrame, version: int) -> None:
-        write_version(updated, path, version)
+        write_version_compacting(updated, path, version, HOURLY_KEYS)
 
     return start_batches(hourly_response_counts(records), write, checkpoint, "update", trigger, None)
 

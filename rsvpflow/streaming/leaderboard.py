@@ -20,7 +20,7 @@ from rsvpflow.operators.changelog import CHANGELOG_COLUMNS, rank_order
 from rsvpflow.operators.counts import RANK_TOP_K, key_order
 from rsvpflow.operators.flatten import with_leaves
 from rsvpflow.schemas import GROUP_KEYS
-from rsvpflow.sinks import path_exists, read_latest, write_version
+from rsvpflow.sinks import path_exists, read_latest, write_version_compacting
 from rsvpflow.streaming.runner import start_batches
 
 LEADERBOARD_COLUMNS = CHANGELOG_COLUMNS + ["rank", "yes_response_count", "no_response_count"]
@@ -56,7 +56,7 @@ def start_batch_leaderboards(changelog: DataFrame, path: str, checkpoint: str,
             answer_count(F.col("response"), F.col("response_count"), "yes").alias("yes_response_count"),
             answer_count(F.col("response"), F.col("response_count"), "no").alias("no_response_count"),
         )
-        write_version(out, path, version)
+        write_version_compacting(out, path, version, ["batch_id"])
         rows.unpersist()
 
     return start_batches(changelog, write, checkpoint, "append", trigger, None)
@@ -96,7 +96,7 @@ def start_hourly_leaderboards(records: DataFrame, path: str, checkpoint: str,
             pool = pool.unionByName(kept)
         w = Window.partitionBy("window_start").orderBy(F.col("yes_messages").desc(), *key_order(GROUP_KEYS))
         ranked = pool.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-        write_version(ranked.select(*HOURLY_COLUMNS), path, version)
+        write_version_compacting(ranked.select(*HOURLY_COLUMNS), path, version, ["window_start"])
         updated.unpersist()
 
     return start_batches(hourly_yes_counts(records), write, checkpoint, "update", trigger, None)

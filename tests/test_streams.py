@@ -188,3 +188,18 @@ def test_archive_to_documents_keeps_nested_topics(spark, scratch):
 
     got = {r["group_name"]: r["group_topics"] for r in spark.read.schema(DETAIL_SCHEMA).json(docs).collect()}
     assert got["A"] == [] and got["B"] == [None] and got["C"][0]["urlkey"] == "k"
+
+
+def test_compaction_keeps_the_current_view(spark, scratch):
+    from rsvpflow.sinks import read_latest, write_version_compacting
+
+    table = f"{scratch}/kv"
+    schema = "k string, n long"
+    batches = [[("a", 1), (None, 5)], [("a", 2), ("b", 1)], [("c", 3)], [("b", 7)]]
+    for v, rows in enumerate(batches):
+        write_version_compacting(spark.createDataFrame(rows, schema), table, v, ["k"], every=2)
+    # Replaying the snapshot batch leaves the same view.
+    write_version_compacting(spark.createDataFrame(batches[2], schema), table, 2, ["k"], every=2)
+    view = read_latest(spark, table, ["k"])
+    assert sorted(rows_of(view.select("k", "n")), key=repr) == sorted([("a", 2), ("b", 7), ("c", 3), (None, 5)], key=repr)
+    assert {r[0] for r in view.select("version").distinct().collect()} <= {2, 3}
