@@ -7,7 +7,7 @@ from typing import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-# The reference trigger: one micro-batch every 20 seconds.
+# The live trigger: one micro-batch every 20 seconds.
 LIVE_TRIGGER = {"processingTime": "20 seconds"}
 # Process everything available now in micro-batches, then stop (backfills, tests).
 DRAIN_TRIGGER = {"availableNow": True}
