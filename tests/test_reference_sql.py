@@ -57,3 +57,15 @@ def rows_of_duck(rows):
     from helpers import norm
 
     return [tuple(norm(x) for x in r) for r in rows]
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+@pytest.mark.parametrize("block", [1, 7, 64])
+def test_late_records_across_offset_blocks(spark, request, which, block):
+    from rsvpflow.operators.envelope import late_records
+    from rsvpflow.sources import read_topic
+
+    folder = request.getfixturevalue(which)
+    got = rows_of(late_records(read_topic(spark, folder), block=block))
+    want = rows_of_duck(duck(folder).execute(topic_plans.LATE_RECORD_REPORT_SQL).fetchall())
+    assert same_multiset(got, want), diff(got, want)
