@@ -21,6 +21,18 @@ def decode_envelope(records: DataFrame) -> DataFrame:
     return records.select(decode_payload(F.col("value")).alias("value"), F.col("timestamp"))
 
 
+def parse_envelope(records: DataFrame) -> DataFrame:
+    """The parsed message as one struct column, ``message``, beside the record time."""
+    return records.select(
+        parse_message(decode_payload(F.col("value"))).alias("message"), F.col("timestamp")
+    )
+
+
+def expand_message(parsed: DataFrame) -> DataFrame:
+    """The message's nine top-level fields as columns, then the record time."""
+    return parsed.select("message.*", "timestamp")
+
+
 def with_leaves(records: DataFrame, columns: list[str], keep: list[str] | None = None) -> DataFrame:
     """Parse each record's payload and select the given leaves, after the kept
     envelope columns. Unparseable payloads give null leaves."""

@@ -203,3 +203,45 @@ def test_compaction_keeps_the_current_view(spark, scratch):
     view = read_latest(spark, table, ["k"])
     assert sorted(rows_of(view.select("k", "n")), key=repr) == sorted([("a", 2), ("b", 7), ("c", 3), (None, 5)], key=repr)
     assert {r[0] for r in view.select("version").distinct().collect()} <= {2, 3}
+
+
+def test_a_failing_sink_stops_the_others(spark, scratch):
+    import pytest
+    from rsvpflow.streaming.runner import start_batches
+
+    topic = f"{scratch}/topic"
+    add_topic_batch(spark, topic, BATCH0, 0)
+
+    def broken(batch, batch_id):
+        raise RuntimeError("sink unavailable")
+
+    slow = start_batches(stream(spark, topic), lambda b, i: b.count(), f"{scratch}/ck1", "append",
+                         {"processingTime": "1 second"})
+    bad = start_batches(stream(spark, topic), broken, f"{scratch}/ck2", "append", DRAIN_TRIGGER)
+    with pytest.raises(Exception, match="sink unavailable"):
+        await_all([slow, bad])
+    assert not slow.isActive
+
+
+def test_changelog_law_for_random_batch_splits(spark, small, scratch):
+    import random
+
+    from rsvpflow.plans import topic as topic_plans
+
+    records = read_topic(spark, small).orderBy("partition", "offset").collect()
+    one_shot = rows_of(topic_plans.response_counts(spark, small))
+    rng = random.Random(20260302)
+    for trial in range(2):
+        folder = f"{scratch}/split{trial}"
+        cuts = sorted(rng.sample(range(1, len(records)), rng.randint(1, 3)))
+        for seq, (a, b) in enumerate(zip([0] + cuts, cuts + [len(records)])):
+            rows = [tuple(r) for r in records[a:b]]
+            from streams import add_batch
+
+            add_batch(spark, folder, "rsvp_messages", rows, seq)
+        out = f"{scratch}/log{trial}"
+        await_all([counts.start_changelog(stream(spark, folder), out, f"{scratch}/ck{trial}", DRAIN_TRIGGER)])
+        log = spark.read.schema(CHANGELOG_SCHEMA).parquet(out)
+        last = log.groupBy(*COUNT_KEYS).agg(F.max_by("response_count", "batch_id"))
+        assert same_multiset(rows_of(last), one_shot)
+        assert rows_of(log.agg(F.countDistinct("batch_id"))) == [(len(cuts) + 1,)]
