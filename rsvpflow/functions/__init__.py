@@ -7,6 +7,9 @@ from rsvpflow.functions.text import (
     finite_decimal_text,
     interval_index,
     is_blank_line,
+    utc_day_of_week,
+    utc_hour_of_day,
+    utc_hour_start,
     whole_number,
 )
 from rsvpflow.functions.responses import answer_count
@@ -22,5 +25,8 @@ __all__ = [
     "json_normalized",
     "parse_message",
     "select_paths",
+    "utc_day_of_week",
+    "utc_hour_of_day",
+    "utc_hour_start",
     "whole_number",
 ]

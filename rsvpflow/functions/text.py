@@ -36,6 +36,21 @@ def epoch_day(ts: Column) -> Column:
     return F.date_from_unix_date(_floor_div(F.unix_micros(ts), 86_400_000_000).cast("int"))
 
 
+def utc_hour_start(ts: Column) -> Column:
+    """Start of the UTC hour holding ``ts``, whatever the session time zone."""
+    return F.timestamp_micros(_floor_div(F.unix_micros(ts), 3_600_000_000) * F.lit(3_600_000_000))
+
+
+def utc_hour_of_day(ts: Column) -> Column:
+    """Hour of the UTC day (0-23) of ``ts``."""
+    return F.pmod(_floor_div(F.unix_micros(ts), 3_600_000_000), F.lit(24)).cast("int")
+
+
+def utc_day_of_week(ts: Column) -> Column:
+    """Day of the week of ``ts`` in UTC, 1 = Sunday to 7 = Saturday."""
+    return (F.pmod(_floor_div(F.unix_micros(ts), 86_400_000_000) + F.lit(4), F.lit(7)) + F.lit(1)).cast("int")
+
+
 def _floor_div(x: Column, d: int) -> Column:
     """Floor division of a long column by a positive constant.
 

@@ -13,6 +13,7 @@ from rsvpflow.operators.flatten import with_leaves
 from rsvpflow.plans import analytics, topic
 from rsvpflow.sources import read_topic
 
+from helpers import rows_of, same_multiset
 from streams import envelope_rows
 
 
@@ -160,3 +161,16 @@ def test_value_runs_split_over_many_tasks(spark):
     seq = [v for _, _, v in sorted(r for r in rows if r[0] == "hot")]
     hot_changes = sum(a != b for a, b in zip(seq, seq[1:]))
     assert got == {"hot": (seq[0], seq[-1], 5000, hot_changes), "a": ("yes", "yes", 2, 0), "b": ("no", "yes", 3, 1)}
+
+
+def test_time_features_ignore_session_time_zone(spark, small):
+    before = rows_of(analytics.group_activity_forecast(spark, small))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        after = rows_of(analytics.group_activity_forecast(spark, small))
+        lag_after = rows_of(topic.ingest_lag_quantiles(spark, small))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert same_multiset(before, after)
+    assert same_multiset(lag_after, rows_of(topic.ingest_lag_quantiles(spark, small)))
