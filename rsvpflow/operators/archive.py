@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rsvpflow.operators.counts import flag, response_counts
@@ -16,15 +16,21 @@ def archive_response_counts(archive: DataFrame) -> DataFrame:
     return response_counts(archive, COUNT_KEYS)
 
 
-def _row_copies(archive: DataFrame) -> DataFrame:
-    """Each distinct archive row (nulls equal, topic lists element by element) with its copies."""
-    return archive.groupBy(*ARCHIVE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+def row_digest(columns: list[str]) -> Column:
+    """SHA-256 of the row's JSON text over ``columns``: equal rows (nulls
+    equal, topic lists element by element) give equal digests, and the
+    fixed column order makes the text, and so the digest, unique per row."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"}), 256)
 
 
 def archive_batch_sizes(archive: DataFrame) -> DataFrame:
-    """Rows, all-null rows and distinct rows per batch number, from one
-    aggregation to distinct rows followed by one per batch."""
-    distinct_rows = _row_copies(archive).withColumn("all_null", flag(all_detail_null()))
+    """Rows, all-null rows and distinct rows per batch number.
+
+    Rows are compared through their digest, so the shuffle to find distinct
+    rows carries 32-byte keys instead of whole archive rows.
+    """
+    keyed = archive.select("batch_id", row_digest(ARCHIVE_COLUMNS).alias("d"), flag(all_detail_null()).alias("all_null"))
+    distinct_rows = keyed.groupBy("batch_id", "d").agg(F.count(F.lit(1)).alias("copies"), F.max("all_null").alias("all_null"))
     return distinct_rows.groupBy("batch_id").agg(
         F.sum("copies").cast("long").alias("rows"),
         F.sum(F.col("copies") * F.col("all_null")).cast("long").alias("null_rows"),
@@ -33,7 +39,15 @@ def archive_batch_sizes(archive: DataFrame) -> DataFrame:
 
 
 def archive_repeated_rows(archive: DataFrame) -> DataFrame:
-    return _row_copies(archive).where(F.col("copies") >= 2)
+    """Rows stored two or more times, with their copies.
+
+    Copies are counted per digest; only rows whose digest repeats are read
+    again and shuffled to output one row per digest.
+    """
+    keyed = archive.select(*ARCHIVE_COLUMNS, row_digest(ARCHIVE_COLUMNS).alias("d"))
+    repeated = keyed.groupBy("d").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    rows = keyed.join(repeated.select("d"), "d", "left_semi").dropDuplicates(["d"])
+    return rows.join(repeated, "d").select(*ARCHIVE_COLUMNS, "copies")
 
 
 # Reference SQL over the view ``detail_archive``.
