@@ -37,10 +37,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     inputs already scan as many splits and pass through unchanged, so this
     never adds a shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the underlying RDD keep the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_topic(spark: SparkSession, folder: str) -> DataFrame:
