@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from rsvpflow.session import shared_dir
 
 # MinHash signature length and LSH banding: 64 bands of 4 hashes make a pair
-# with similarity 0.6 a candidate with probability 0.9998; the estimate from
-# 256 hashes has a standard error of at most 0.032.
+# with similarity 0.6 a candidate with probability 0.9998.
 SIGNATURE = 256
 BANDS = 64
 ROWS_PER_BAND = SIGNATURE // BANDS
@@ -46,14 +45,18 @@ def minhash_signatures(pairs: DataFrame, min_members: int = 5, k: int = SIGNATUR
 
 
 def similar_groups(detail: DataFrame, report_at: float = 0.5, min_members: int = 5) -> DataFrame:
-    """Pairs of groups whose estimated Jaccard similarity of member sets is at
-    least ``report_at``, with ``group_a`` before ``group_b`` by code point.
-
-    Candidates are pairs that agree on all hashes of at least one band; the
-    estimate is the share of equal signature positions.
+    """Pairs of groups whose Jaccard similarity of member sets is at least
+    ``report_at``, with ``group_a`` before ``group_b`` by code point.
+
+    Candidates are pairs that agree on all hashes of at least one LSH band of
+    their MinHash signatures. For each candidate the similarity is then
+    computed exactly: the members of ``group_a`` are matched against those of
+    ``group_b``, which touches only the members of candidate pairs, never all
+    pairs of groups that share a member.
     """
     shared_dir(detail.sparkSession)
-    sigs = minhash_signatures(member_pairs(detail), min_members).checkpoint(eager=True)
+    pairs = member_pairs(detail).checkpoint(eager=True)
+    sigs = minhash_signatures(pairs, min_members).checkpoint(eager=True)
     bands = sigs.select(
         "group_id",
         F.posexplode(
@@ -69,13 +72,22 @@ def similar_groups(detail: DataFrame, report_at: float = 0.5, min_members: int =
         .select(F.col("a.group_id").alias("group_a"), F.col("b.group_id").alias("group_b"))
         .distinct()
     )
-    sa = sigs.select(F.col("group_id").alias("group_a"), F.col("sig").alias("sa"))
-    sb = sigs.select(F.col("group_id").alias("group_b"), F.col("sig").alias("sb"))
-    equal = F.aggregate(
-        F.zip_with(F.col("sa"), F.col("sb"), lambda x, y: F.when(x == y, 1).otherwise(0)), F.lit(0), lambda acc, v: acc + v
-    )
-    scored = candidates.join(sa, "group_a").join(sb, "group_b").select(
-        "group_a", "group_b", (equal / F.lit(SIGNATURE)).cast("double").alias("jaccard_estimate")
+    sizes = pairs.groupBy("group_id").agg(F.count(F.lit(1)).alias("n"))
+    members_a = candidates.join(pairs.withColumnRenamed("group_id", "group_a"), "group_a")
+    shared = members_a.join(
+        pairs.withColumnRenamed("group_id", "group_b"), ["group_b", "member_id"], "left_semi"
+    ).groupBy("group_a", "group_b").agg(F.count(F.lit(1)).alias("inter"))
+    scored = (
+        candidates.join(shared, ["group_a", "group_b"], "left")
+        .join(sizes.select(F.col("group_id").alias("group_a"), F.col("n").alias("na")), "group_a")
+        .join(sizes.select(F.col("group_id").alias("group_b"), F.col("n").alias("nb")), "group_b")
+        .select(
+            "group_a",
+            "group_b",
+            (F.coalesce(F.col("inter"), F.lit(0)) / (F.col("na") + F.col("nb") - F.coalesce(F.col("inter"), F.lit(0))))
+            .cast("double")
+            .alias("jaccard_estimate"),
+        )
     )
     return scored.where(F.col("jaccard_estimate") >= F.lit(report_at))
 
