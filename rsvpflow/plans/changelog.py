@@ -9,44 +9,55 @@ from rsvpflow.sources import read_archive, read_changelog
 
 
 def max_batch_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest micro-batch number of the count changelog (null when empty)."""
     return changelog.max_batch_id(read_changelog(spark, folder))
 
 
 def latest_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The changelog rows of the newest micro-batch."""
     return changelog.latest_batch(read_changelog(spark, folder))
 
 
 def split_response_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each changelog count under a yes or a no column by exact response text."""
     return changelog.split_response_counts(read_changelog(spark, folder))
 
 
 def top_groups_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard grid: the ten leading counts of the newest changelog batch."""
     return changelog.top_groups_grid(read_changelog(spark, folder))
 
 
 def top_groups_yes_no(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard bars: the grid's rows as group name with yes and no counts."""
     return changelog.top_groups_yes_no(read_changelog(spark, folder))
 
 
 def final_counts_from_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest recorded count of every key (greatest batch, then count)."""
     return changelog.final_counts_from_changelog(read_changelog(spark, folder))
 
 
 def changelog_increments(spark: SparkSession, folder: str) -> DataFrame:
+    """Per key, each distinct changelog row's step from the previous one; restarts show as negative steps."""
     return changelog.changelog_increments(read_changelog(spark, folder))
 
 
 def changelog_distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Changelog rows once each, with how often retried appends repeated them."""
     return changelog.changelog_distinct_rows(read_changelog(spark, folder))
 
 
 def archive_response_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven-key counts recomputed from the detail archive."""
     return archive.archive_response_counts(read_archive(spark, folder))
 
 
 def archive_batch_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per archive batch number: rows, all-null rows and distinct rows."""
     return archive.archive_batch_sizes(read_archive(spark, folder))
 
 
 def archive_repeated_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive rows stored two or more times, with their copies."""
     return archive.archive_repeated_rows(read_archive(spark, folder))

@@ -42,12 +42,14 @@ def _drain(query) -> None:
 
 
 def count_changelog_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Running counts kept as streaming state, each touched key appended with its batch number."""
     base = root or run_dir(spark, "count_changelog")
     _drain(stream_counts.start_changelog(stream_topic(spark, folder), f"{base}/changelog", f"{base}/checkpoint", DRAIN_TRIGGER))
     return spark.read.schema(CHANGELOG_SCHEMA).parquet(f"{base}/changelog").select(*CHANGELOG_COLUMNS)
 
 
 def detail_archive_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The topic streamed into the detail archive with micro-batch numbers."""
     base = root or run_dir(spark, "detail_archive")
     _drain(start_archive(stream_topic(spark, folder), f"{base}/archive", f"{base}/checkpoint", DRAIN_TRIGGER))
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{base}/archive")
@@ -62,42 +64,49 @@ def rsvp_stream_app(spark: SparkSession, folder: str, root: str | None = None) -
 
 
 def current_counts_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """A keyed table of current counts merged per micro-batch, with the last batch that touched each key."""
     base = root or run_dir(spark, "current_counts")
     _drain(stream_counts.start_counts_upsert(stream_topic(spark, folder), f"{base}/table", f"{base}/checkpoint", DRAIN_TRIGGER))
     return stream_counts.read_current_counts(spark, f"{base}/table")
 
 
 def dedup_stream_by_rsvp(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The stream with each (rsvp_id, mtime) pair passed once, its earliest copy kept."""
     base = root or run_dir(spark, "dedup_by_rsvp")
     _drain(dedup.start_dedup(stream_topic(spark, folder), f"{base}/out", f"{base}/checkpoint", DRAIN_TRIGGER))
     return spark.read.parquet(f"{base}/out").select("rsvp_id", "mtime", *DETAIL_COLUMNS)
 
 
 def hourly_response_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Streaming messages per hour of record time and response; late records count in their hour."""
     base = root or run_dir(spark, "hourly_counts")
     _drain(hourly.start_hourly_counts(stream_topic(spark, folder), f"{base}/table", f"{base}/checkpoint", DRAIN_TRIGGER))
     return hourly.read_hourly_counts(spark, f"{base}/table")
 
 
 def hourly_top_groups(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Streaming top ten groups by yes answers in each hour of record time."""
     base = root or run_dir(spark, "hourly_top_groups")
     _drain(leaderboard.start_hourly_leaderboards(stream_topic(spark, folder), f"{base}/table", f"{base}/checkpoint", DRAIN_TRIGGER))
     return leaderboard.read_hourly_leaderboards(spark, f"{base}/table")
 
 
 def live_leaderboard(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """For every changelog batch, its ten leading rows with yes and no counts, kept by a stream."""
     base = root or run_dir(spark, "live_leaderboard")
     _drain(leaderboard.start_batch_leaderboards(stream_changelog(spark, folder), f"{base}/table", f"{base}/checkpoint", DRAIN_TRIGGER))
     return leaderboard.read_batch_leaderboards(spark, f"{base}/table")
 
 
 def json_lines_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Landed feed lines streamed through, valid JSON lines only, unchanged."""
     base = root or run_dir(spark, "json_lines")
     _drain(ingest.start_valid_lines(stream_feed(spark, folder), f"{base}/out", f"{base}/checkpoint", DRAIN_TRIGGER))
     return spark.read.parquet(f"{base}/out").select(*FEED_OUT)
 
 
 def feed_detail_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Landed feed lines validated, parsed and flattened, keeping each line's id."""
     base = root or run_dir(spark, "feed_detail")
     _drain(ingest.start_feed_detail(stream_feed(spark, folder), f"{base}/out", f"{base}/checkpoint", DRAIN_TRIGGER))
     return spark.read.parquet(f"{base}/out").select("line_id", *DETAIL_COLUMNS)
@@ -170,4 +179,5 @@ def feed_relay(spark: SparkSession, folder: str, servers: str | None = None, top
 
 
 def feed_line_validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed lines per class: valid JSON, blank or invalid."""
     return feed.line_class_counts(read_feed(spark, folder))

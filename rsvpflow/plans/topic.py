@@ -23,70 +23,87 @@ def _detail(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
 
 
 def decode_envelope(spark: SparkSession, folder: str) -> DataFrame:
+    """Payload text (UTF-8, invalid bytes replaced) and record time of every topic record."""
     return _decode(read_topic(spark, folder))
 
 
 def flatten_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """The 22-column detail row of every record; unparseable payloads give all-null rows."""
     return _flatten(read_topic(spark, folder).select("value"))
 
 
 def flatten_detail_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """Detail row plus partition, offset, rsvp_id, mtime, group_urlname and record time."""
     return _wide(read_topic(spark, folder))
 
 
 def response_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages with a response per group name, place and response over the whole topic."""
     return counts.response_counts(_detail(spark, folder, COUNT_KEYS))
 
 
 def all_time_top_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest count keys over the whole topic, ranked, ties by the keys."""
     return counts.all_time_top_groups(_detail(spark, folder, COUNT_KEYS))
 
 
 def distinct_members_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Per group id: messages, distinct members and distinct members answering yes."""
     return counts.distinct_members_by_group(_detail(spark, folder, ["group_id", "member_id", "response"]))
 
 
 def distinct_member_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven count keys with distinct members instead of messages."""
     return counts.distinct_member_counts(_detail(spark, folder, COUNT_KEYS + ["member_id"]))
 
 
 def approx_distinct_members_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Per group id: HyperLogLog++ estimate of distinct members."""
     return counts.approx_distinct_members_by_group(_detail(spark, folder, ["group_id", "member_id"]))
 
 
 def response_pivot_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Per group key: yes, no, other and missing response counts side by side."""
     return counts.response_pivot_by_group(_detail(spark, folder, COUNT_KEYS))
 
 
 def topic_rsvp_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per group topic urlkey: messages listing it, their yes answers and distinct groups."""
     return counts.topic_rsvp_counts(_detail(spark, folder, ["group_topics", "group_id", "response"]))
 
 
 def venue_response_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Response counts per venue id, name and coordinates."""
     return counts.venue_response_counts(_detail(spark, folder, counts.VENUE_KEYS + ["response"]))
 
 
 def member_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per member: messages, distinct groups and events, yes answers."""
     return counts.member_activity(_detail(spark, folder, ["member_id", "group_id", "event_id", "response"]))
 
 
 def geo_response_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Response counts by country, state and city with subtotals and a grand total."""
     return counts.geo_response_rollup(_detail(spark, folder, ["group_country", "group_state", "group_city", "response"]))
 
 
 def group_rename_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Group ids seen under two or more names, which splits their counts."""
     return counts.group_rename_report(_detail(spark, folder, ["group_id", "group_name"]))
 
 
 def namesake_groups_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Group keys shared by two or more group ids, whose counts merge."""
     return counts.namesake_groups_report(_detail(spark, folder, GROUP_KEYS + ["group_id"]))
 
 
 def response_value_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every response text with its count and a trimmed, lower-cased form."""
     return counts.response_value_profile(_detail(spark, folder, ["response"]))
 
 
 def detail_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """For each of the 22 detail columns, how many detail rows leave it null."""
     return counts.detail_null_profile(_detail(spark, folder, DETAIL_COLUMNS), DETAIL_COLUMNS)
 
 
@@ -96,14 +113,17 @@ def heavy_hitter_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partition_offset_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition: records, offset and time ranges, null payloads."""
     return envelope.partition_offset_summary(read_topic(spark, folder))
 
 
 def late_record_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Records older than a record at a lower offset of their partition, with the lag."""
     return envelope.late_records(read_topic(spark, folder))
 
 
 def redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Payloads carried two or more times, byte for byte, with copies and time span."""
     return envelope.redelivered_messages(read_topic(spark, folder))
 
 
@@ -115,26 +135,32 @@ STATE_LEAVES = ["rsvp_id", "mtime", "response", "guests", "member_id", "event_id
 
 
 def latest_rsvp_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The last message of every rsvp_id: re-sent copies and changed answers count once."""
     return rsvp_state.latest_rsvp_state(_wide_cols(spark, folder, STATE_LEAVES))
 
 
 def current_response_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven-key counts over current RSVPs only."""
     return rsvp_state.current_response_counts(latest_rsvp_state(spark, folder))
 
 
 def event_headcount(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event: current yes answers plus the guests they bring."""
     return rsvp_state.event_headcount(latest_rsvp_state(spark, folder))
 
 
 def response_flips(spark: SparkSession, folder: str) -> DataFrame:
+    """RSVPs whose answer changed, with first and last answer and number of changes."""
     return rsvp_state.response_flips(_wide_cols(spark, folder, ["rsvp_id", "mtime", "response"]))
 
 
 def ingest_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day: approximate 50th, 90th and 99th percentiles of record time minus mtime."""
     return rsvp_state.ingest_lag_quantiles(_wide_cols(spark, folder, ["mtime"]))
 
 
 def coordinate_validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Group and venue coordinates that are missing, not numbers, out of range or 0,0."""
     return quality.coordinate_validation(_wide_cols(spark, folder, DETAIL_COLUMNS))
 
 
@@ -171,8 +197,10 @@ HAVING count(*) >= 2
 
 
 def group_similarity_by_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of groups (at least 5 members each) whose member sets largely overlap."""
     return graph.similar_groups(_detail(spark, folder, ["group_id", "member_id"]))
 
 
 def group_member_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each group's connected component through shared members, labelled by its smallest group id."""
     return graph.connected_components(_detail(spark, folder, ["group_id", "member_id"]))
