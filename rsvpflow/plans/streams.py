@@ -73,7 +73,7 @@ def current_counts_upsert(spark: SparkSession, folder: str, root: str | None = N
 def dedup_stream_by_rsvp(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The stream with each (rsvp_id, mtime) pair passed once, its earliest copy kept."""
     base = root or run_dir(spark, "dedup_by_rsvp")
-    _drain(dedup.start_dedup(stream_topic(spark, folder), f"{base}/out", f"{base}/checkpoint", DRAIN_TRIGGER))
+    _drain(dedup.start_dedup_files(stream_topic(spark, folder, with_file=True), f"{base}/out", f"{base}/checkpoint", DRAIN_TRIGGER))
     return spark.read.parquet(f"{base}/out").select("rsvp_id", "mtime", *DETAIL_COLUMNS)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rsvpflow.schemas import ARCHIVE_SCHEMA, CHANGELOG_SCHEMA, ENVELOPE_SCHEMA, FEED_SCHEMA
@@ -69,9 +70,12 @@ def _stream(
     name: str,
     schema: StructType,
     max_files_per_trigger: int | None = None,
+    with_file: bool = False,
 ) -> DataFrame:
     """Stream a table's files. A table stored as a single file is streamed by
-    listing its folder with a name filter, since a file source needs a folder."""
+    listing its folder with a name filter, since a file source needs a folder.
+    ``with_file`` adds ``_file``, the file each record was read from (taken at
+    the scan, before any redistribution)."""
     path = table_path(folder, name)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -80,6 +84,8 @@ def _stream(
         stream = reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     else:
         stream = reader.parquet(path)
+    if with_file:
+        stream = stream.withColumn("_file", F.input_file_name())
     return _spread_few_files(spark, stream, path)
 
 
@@ -96,8 +102,9 @@ def _spread_few_files(spark: SparkSession, stream: DataFrame, path: str) -> Data
     return stream.repartition(cores) if files < cores else stream
 
 
-def stream_topic(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return _stream(spark, folder, TOPIC, ENVELOPE_SCHEMA, max_files_per_trigger)
+def stream_topic(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                 with_file: bool = False) -> DataFrame:
+    return _stream(spark, folder, TOPIC, ENVELOPE_SCHEMA, max_files_per_trigger, with_file)
 
 
 def stream_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

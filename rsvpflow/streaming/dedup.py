@@ -4,8 +4,12 @@ A pair's copies can differ (a re-send may carry other details), so the copy
 kept is chosen, not arbitrary: among a micro-batch's copies, the one with the
 earliest record time, then lowest partition and offset. Seen pairs stay in
 the state store for the whole stream, so a copy arriving later is dropped and
-nothing is emitted twice after a restart. The stateful step moves only the
-pair, record identity and payload; the payload is flattened afterwards.
+nothing is emitted twice after a restart.
+
+Two implementations: ``start_dedup_files`` for file-landed topics keeps the
+work in the JVM (a streaming aggregation with small per-pair state, then a
+join back to the batch's own files); ``start_dedup`` works on any source with
+a per-pair state function in Python.
 """
 
 from __future__ import annotations
@@ -23,8 +27,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rsvpflow.functions import decode_payload, parse_message, select_paths
 from rsvpflow.operators.flatten import with_leaves
-from rsvpflow.schemas import DETAIL_COLUMNS, MESSAGE_SCHEMA
-from rsvpflow.sinks import overwrite_batches
+from rsvpflow.schemas import DETAIL_COLUMNS, ENVELOPE_SCHEMA, MESSAGE_SCHEMA
+from rsvpflow.sinks import overwrite_batches, write_batch_folder
 from rsvpflow.streaming.archive import stamp_batch_id
 from rsvpflow.streaming.runner import start_batches
 
@@ -66,7 +70,54 @@ def first_copies(records: DataFrame) -> DataFrame:
 
 
 def start_dedup(records: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Deduplicate any topic stream with the per-pair state function."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         overwrite_batches(stamp_batch_id(batch, batch_id), out_path)
 
     return start_batches(first_copies(records), write, checkpoint, "append", trigger, None)
+
+
+def pair_first_seen(records: DataFrame) -> DataFrame:
+    """Per (rsvp_id, mtime), as streaming state: the earliest copy's identity
+    (record time, partition, offset, topic, file) and the first and last
+    micro-batch times the pair was seen. The state holds no payload."""
+    ids = with_leaves(records, ["rsvp_id", "mtime"], keep=["timestamp", "partition", "offset", "topic", "_file"]).where(
+        F.col("rsvp_id").isNotNull() & F.col("mtime").isNotNull()
+    )
+    stamped = ids.withColumn("_batch_time", F.current_timestamp())
+    return stamped.groupBy("rsvp_id", "mtime").agg(
+        F.min(F.struct(*ORDER, "topic", "_file")).alias("first"),
+        F.min("_batch_time").alias("first_seen"),
+        F.max("_batch_time").alias("last_seen"),
+    )
+
+
+def start_dedup_files(records: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Deduplicate a file-landed topic without Python: ``records`` must carry
+    ``_file`` (``stream_topic(..., with_file=True)``).
+
+    A streaming aggregation keeps, per pair, only the earliest copy's identity
+    and when the pair was first and last seen. A pair touched in a micro-batch
+    is new exactly when it was first seen in that batch; its earliest copy is
+    then one of the batch's own records, so only the batch's files holding new
+    pairs are read again, joined on record identity, parsed and flattened.
+    Later copies touch the state but are never emitted, and a replayed batch
+    keeps its original batch time, so it emits the same rows again.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = batch.where(F.col("first_seen") == F.col("last_seen")).select(
+            "rsvp_id", "mtime", "first.partition", "first.offset", "first.topic", F.col("first._file").alias("_file")
+        ).persist()
+        files = [r[0] for r in new.select("_file").distinct().collect()]
+        if files:
+            raw = spark.read.schema(ENVELOPE_SCHEMA).parquet(*files).select("topic", "partition", "offset", "value")
+            picked = new.join(raw, ["topic", "partition", "offset"])
+            msg = parse_message(decode_payload(F.col("value")), MESSAGE_SCHEMA)
+            detail = picked.select("rsvp_id", "mtime", *select_paths(msg, DETAIL_COLUMNS))
+            write_batch_folder(detail, out_path, batch_id)
+        new.unpersist()
+
+    return start_batches(pair_first_seen(records), write, checkpoint, "update", trigger, None)

@@ -3,6 +3,8 @@
 import collections
 import datetime
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from rsvpflow.operators.flatten import flatten_detail
@@ -89,7 +91,8 @@ def test_upsert_table_holds_final_counts(spark, scratch):
     assert same_multiset(final, one_shot)
 
 
-def test_dedup_keeps_earliest_copy_and_drops_late_ones(spark, scratch):
+@pytest.mark.parametrize("jvm", [False, True])
+def test_dedup_keeps_earliest_copy_and_drops_late_ones(spark, scratch, jvm):
     topic = f"{scratch}/topic"
     # Made-up copies: pair (1, 100) twice in batch 0, the later-offset copy being older.
     first = [
@@ -103,8 +106,12 @@ def test_dedup_keeps_earliest_copy_and_drops_late_ones(spark, scratch):
     late = [message("A3", "no", rsvp_id=1, mtime=100), message("B", "yes", rsvp_id=2, mtime=6)]
     add_topic_batch(spark, topic, late, 2, start_offset=20, start=T0 - datetime.timedelta(days=1))
     out, ck = f"{scratch}/out", f"{scratch}/ck"
-    await_all([dedup.start_dedup(stream(spark, topic), out, ck, DRAIN_TRIGGER)])
-    got = sorted(rows_of(spark.read.parquet(out).select("rsvp_id", "mtime", "group_name", "batch_id")))
+    if jvm:
+        source = stream_topic(spark, topic, max_files_per_trigger=1, with_file=True)
+        await_all([dedup.start_dedup_files(source, out, ck, DRAIN_TRIGGER)])
+    else:
+        await_all([dedup.start_dedup(stream(spark, topic), out, ck, DRAIN_TRIGGER)])
+    got = sorted(rows_of(spark.read.parquet(out).select("rsvp_id", "mtime", "group_name", F.col("batch_id").cast("long"))))
     assert got == [("1", "100", "A", 0), ("2", "5", "B", 1), ("2", "6", "B", 2)]
 
 
