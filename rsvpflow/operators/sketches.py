@@ -19,6 +19,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rsvpflow.session import shared_dir
+
 SUMMARY_SCHEMA = "item string, n long, cutoff long, rows long, summary_id long"
 
 # Python workers need not have this package installed: its task code is
@@ -65,11 +67,12 @@ def heavy_hitters(items: DataFrame, column: str, threshold: float = 0.01,
     """
     if capacity is None:
         capacity = int(2 / (threshold * slack)) + 1
+    shared_dir(items.sparkSession)
     summaries = (
         items.select(F.col(column).cast("string").alias("item"))
         .where(F.col("item").isNotNull())
         .mapInPandas(_summaries(capacity), SUMMARY_SCHEMA)
-        .persist()
+        .checkpoint(eager=True)
     )
     merged = summaries.groupBy("item").agg(F.sum("n").alias("n"))
     totals = summaries.groupBy("summary_id").agg(F.max("rows").alias("rows")).agg(F.sum("rows").alias("rows"))
