@@ -69,3 +69,44 @@ def test_late_records_across_offset_blocks(spark, request, which, block):
     got = rows_of(late_records(read_topic(spark, folder), block=block))
     want = rows_of_duck(duck(folder).execute(topic_plans.LATE_RECORD_REPORT_SQL).fetchall())
     assert same_multiset(got, want), diff(got, want)
+
+
+def test_empty_changelog(spark, scratch):
+    from rsvpflow.schemas import CHANGELOG_SCHEMA
+
+    folder = f"{scratch}/empty"
+    spark.createDataFrame([], CHANGELOG_SCHEMA).write.parquet(f"{folder}/response_count_log.parquet")
+    assert rows_of(changelog_plans.max_batch_id(spark, folder)) == [(None,)]
+    assert changelog_plans.latest_batch(spark, folder).count() == 0
+    assert changelog_plans.top_groups_grid(spark, folder).count() == 0
+    assert changelog_plans.top_groups_yes_no(spark, folder).count() == 0
+
+
+def test_grid_breaks_ties_by_keys(spark, scratch):
+    from rsvpflow.schemas import CHANGELOG_SCHEMA
+
+    folder = f"{scratch}/ties"
+    # Made-up rows: equal counts in the newest batch, differing only in later keys or nulls.
+    rows = [
+        ("b", "x", None, None, None, None, "yes", 5, 2),
+        ("a", "y", None, None, None, None, "yes", 5, 2),
+        ("a", "x", None, None, None, None, "no", 5, 2),
+        ("a", "x", None, None, None, None, "yes", 5, 2),
+        (None, "x", None, None, None, None, "yes", 5, 2),
+        ("a", None, None, None, None, None, "yes", 5, 2),
+        ("é", "x", None, None, None, None, "yes", 5, 2),
+        ("Z", "x", None, None, None, None, "yes", 5, 2),
+        ("top", "x", None, None, None, None, "yes", 9, 1),
+    ] + [(f"g{i:02d}", "x", None, None, None, None, "waitlist", 1, 2) for i in range(5)]
+    spark.createDataFrame(rows, CHANGELOG_SCHEMA).write.parquet(f"{folder}/response_count_log.parquet")
+    grid = [(r[0], r[1], r[6], r[7]) for r in rows_of(changelog_plans.top_groups_grid(spark, folder))]
+    assert grid == [
+        ("Z", "x", "yes", 5), ("a", "x", "no", 5), ("a", "x", "yes", 5), ("a", "y", "yes", 5),
+        ("a", None, "yes", 5), ("b", "x", "yes", 5), ("é", "x", "yes", 5), (None, "x", "yes", 5),
+        ("g00", "x", "waitlist", 1), ("g01", "x", "waitlist", 1),
+    ]
+    bars = rows_of(changelog_plans.top_groups_yes_no(spark, folder))
+    assert bars[:3] == [("Z", 5, 0), ("a", 0, 5), ("a", 5, 0)] and bars[-1] == ("g01", 0, 0)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW response_count_log AS SELECT * FROM '{folder}/response_count_log.parquet/*.parquet'")
+    assert rows_of_duck(con.execute(changelog_ops.TOP_GROUPS_GRID_SQL).fetchall()) == rows_of(changelog_plans.top_groups_grid(spark, folder))
