@@ -29,11 +29,13 @@ def newest_batch_number(changelog: DataFrame):
     return max_batch_id(changelog).first()["max_batch_id"]
 
 
-def latest_batch(changelog: DataFrame) -> DataFrame:
-    """Rows of the newest batch. The maximum is resolved first, so the filter
-    reaches the scan as a literal: row groups and ``batch_id`` partitions
-    outside the newest batch are skipped."""
-    newest = newest_batch_number(changelog)
+def latest_batch(changelog: DataFrame, newest: int | None = None) -> DataFrame:
+    """Rows of the newest batch. The maximum is resolved first (or taken from
+    ``newest`` when the writer recorded it), so the filter reaches the scan as
+    a literal: row groups and ``batch_id`` partitions outside the newest batch
+    are skipped."""
+    if newest is None:
+        newest = newest_batch_number(changelog)
     if newest is None:
         return changelog.where(F.lit(False))
     return changelog.where(F.col("batch_id") == F.lit(newest))
@@ -48,14 +50,14 @@ def split_response_counts(changelog: DataFrame) -> DataFrame:
     )
 
 
-def top_groups_grid(changelog: DataFrame, k: int = RANK_TOP_K) -> DataFrame:
+def top_groups_grid(changelog: DataFrame, k: int = RANK_TOP_K, newest: int | None = None) -> DataFrame:
     """The ``k`` highest counts of the newest batch; ties broken by the seven keys."""
-    return latest_batch(changelog).orderBy(*rank_order()).limit(k).select(*CHANGELOG_COLUMNS)
+    return latest_batch(changelog, newest).orderBy(*rank_order()).limit(k).select(*CHANGELOG_COLUMNS)
 
 
-def top_groups_yes_no(changelog: DataFrame, k: int = RANK_TOP_K) -> DataFrame:
+def top_groups_yes_no(changelog: DataFrame, k: int = RANK_TOP_K, newest: int | None = None) -> DataFrame:
     """The grid's rows, in the grid's order, as group name with yes and no counts."""
-    grid = top_groups_grid(changelog, k)
+    grid = top_groups_grid(changelog, k, newest)
     return split_response_counts(grid).select("group_name", "yes_response_count", "no_response_count")
 
 

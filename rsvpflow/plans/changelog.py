@@ -61,3 +61,15 @@ def archive_batch_sizes(spark: SparkSession, folder: str) -> DataFrame:
 def archive_repeated_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Archive rows stored two or more times, with their copies."""
     return archive.archive_repeated_rows(read_archive(spark, folder))
+
+
+def read_dashboard(spark: SparkSession, changelog_path: str):
+    """The dashboard's grid and bars over a changelog written by the count
+    stream: the newest batch comes from the writer's marker, so a refresh
+    reads one batch folder instead of every batch number."""
+    from rsvpflow.schemas import CHANGELOG_SCHEMA
+    from rsvpflow.sinks import newest_batch_marker
+
+    table = spark.read.schema(CHANGELOG_SCHEMA).parquet(changelog_path)
+    newest = newest_batch_marker(spark, changelog_path)
+    return changelog.top_groups_grid(table, newest=newest), changelog.top_groups_yes_no(table, newest=newest)

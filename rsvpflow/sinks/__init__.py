@@ -1,6 +1,8 @@
 """Writers: batch-partitioned Parquet tables, topic records, JDBC tables and the console."""
 
 from rsvpflow.sinks.files import (
+    mark_newest_batch,
+    newest_batch_marker,
     overwrite_batch_ranges,
     overwrite_batches,
     path_exists,
@@ -18,6 +20,8 @@ __all__ = [
     "append_batch_jdbc",
     "append_documents",
     "kafka_records",
+    "mark_newest_batch",
+    "newest_batch_marker",
     "overwrite_batch_ranges",
     "overwrite_batches",
     "path_exists",

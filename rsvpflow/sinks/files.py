@@ -63,6 +63,23 @@ def write_version(df: DataFrame, path: str, version: int) -> None:
 
 
 BASE_MARKER = "_base_version"
+NEWEST_MARKER = "_newest_batch"
+
+
+def mark_newest_batch(spark, path: str, batch_id: int) -> None:
+    """Record ``batch_id`` as the newest batch of the table at ``path``."""
+    spark.createDataFrame([(str(int(batch_id)),)], "value string").coalesce(1).write.mode("overwrite").text(
+        f"{path.rstrip('/')}/{NEWEST_MARKER}"
+    )
+
+
+def newest_batch_marker(spark, path: str) -> int | None:
+    """The newest batch recorded for the table at ``path``, if a writer keeps one."""
+    marker = f"{path.rstrip('/')}/{NEWEST_MARKER}"
+    if not path_exists(spark, marker):
+        return None
+    rows = spark.read.text(marker).collect()
+    return int(rows[0][0]) if rows else None
 
 
 def _base_version(spark, path: str) -> int | None:

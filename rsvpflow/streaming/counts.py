@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rsvpflow.operators.counts import response_counts
 from rsvpflow.operators.flatten import flatten_detail
 from rsvpflow.schemas import COUNT_KEYS
-from rsvpflow.sinks import overwrite_batches, read_latest, write_version_compacting
+from rsvpflow.sinks import mark_newest_batch, overwrite_batches, read_latest, write_version_compacting
 from rsvpflow.streaming.archive import BatchWriter, stamp_batch_id
 from rsvpflow.streaming.runner import start_batches
 
@@ -29,7 +29,9 @@ def start_changelog(records: DataFrame, changelog_path: str, checkpoint: str,
                     trigger: dict | None = None, writer: BatchWriter | None = None) -> StreamingQuery:
     """Append each touched key's new total with the micro-batch number.
 
-    By default to a Parquet table partitioned by ``batch_id``; ``writer`` can
+    By default to a Parquet table partitioned by ``batch_id``, with a marker of
+    the newest batch that dashboard queries read instead of scanning every
+    batch number (``changelog.read_dashboard``); ``writer`` can
     send each stamped batch elsewhere, such as a JDBC table through
     ``rsvpflow.sinks.append_batch_jdbc`` (delete the batch, then append).
     """
@@ -38,6 +40,7 @@ def start_changelog(records: DataFrame, changelog_path: str, checkpoint: str,
         stamped = stamp_batch_id(batch, batch_id)
         if writer is None:
             overwrite_batches(stamped, changelog_path)
+            mark_newest_batch(batch.sparkSession, changelog_path, batch_id)
         else:
             writer(stamped, batch_id)
 

@@ -252,3 +252,20 @@ def test_changelog_law_for_random_batch_splits(spark, small, scratch):
         last = log.groupBy(*COUNT_KEYS).agg(F.max_by("response_count", "batch_id"))
         assert same_multiset(rows_of(last), one_shot)
         assert rows_of(log.agg(F.countDistinct("batch_id"))) == [(len(cuts) + 1,)]
+
+
+def test_dashboard_reads_the_newest_batch_marker(spark, scratch):
+    from rsvpflow.plans.changelog import read_dashboard
+    from rsvpflow.sinks import newest_batch_marker
+
+    topic = f"{scratch}/topic"
+    for i, b in enumerate([BATCH0, BATCH1, BATCH2]):
+        add_topic_batch(spark, topic, b, i, start_offset=100 * i)
+    out = f"{scratch}/changelog"
+    await_all([counts.start_changelog(stream(spark, topic), out, f"{scratch}/ck", DRAIN_TRIGGER)])
+    assert newest_batch_marker(spark, out) == 2
+    grid, bars = read_dashboard(spark, out)
+    assert sorted(rows_of(grid.select("group_name", "response", "response_count", "batch_id")), key=repr) == sorted(
+        [("A", "no", 2, 2), ("B", "waitlist", 1, 2), ("C", None, 0, 2)], key=repr
+    )
+    assert rows_of(bars) == [("A", 0, 2), ("B", 0, 0), ("C", 0, 0)]
