@@ -66,29 +66,46 @@ BASE_MARKER = "_base_version"
 NEWEST_MARKER = "_newest_batch"
 
 
+def _write_marker(spark, path: str, value: int) -> None:
+    """Write a one-line marker file through the file system API (no Spark job)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(str(int(value)).encode("ascii")))
+    finally:
+        out.close()
+
+
+def _read_marker(spark, path: str) -> int | None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream))
+        line = reader.readLine()
+    finally:
+        stream.close()
+    return int(line) if line else None
+
+
 def mark_newest_batch(spark, path: str, batch_id: int) -> None:
     """Record ``batch_id`` as the newest batch of the table at ``path``."""
-    spark.createDataFrame([(str(int(batch_id)),)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{path.rstrip('/')}/{NEWEST_MARKER}"
-    )
+    _write_marker(spark, f"{path.rstrip('/')}/{NEWEST_MARKER}", batch_id)
 
 
 def newest_batch_marker(spark, path: str) -> int | None:
     """The newest batch recorded for the table at ``path``, if a writer keeps one."""
-    marker = f"{path.rstrip('/')}/{NEWEST_MARKER}"
-    if not path_exists(spark, marker):
-        return None
-    rows = spark.read.text(marker).collect()
-    return int(rows[0][0]) if rows else None
+    return _read_marker(spark, f"{path.rstrip('/')}/{NEWEST_MARKER}")
 
 
 def _base_version(spark, path: str) -> int | None:
     """The version of the newest compacted snapshot, if any."""
-    marker = f"{path.rstrip('/')}/{BASE_MARKER}"
-    if not path_exists(spark, marker):
-        return None
-    rows = spark.read.text(marker).collect()
-    return int(rows[0][0]) if rows else None
+    return _read_marker(spark, f"{path.rstrip('/')}/{BASE_MARKER}")
 
 
 def read_latest(spark, path: str, keys: list[str], schema=None, before: int | None = None,
@@ -137,9 +154,7 @@ def write_version_compacting(df: DataFrame, path: str, version: int, keys: list[
     kept = earlier.join(df, same, "left_anti")
     snapshot = kept.unionByName(df.select(*earlier.columns)).checkpoint(eager=True)
     write_version(snapshot, path, version)
-    spark.createDataFrame([(str(int(version)),)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{path.rstrip('/')}/{BASE_MARKER}"
-    )
+    _write_marker(spark, f"{path.rstrip('/')}/{BASE_MARKER}", version)
 
 
 # Batches per folder of a backfilled table: one day of 20-second batches.
