@@ -42,8 +42,10 @@ def _valid(line) -> bool:
 
 
 def _normalized(line):
+    # Non-ASCII is escaped, so a lone surrogate escape in the input still
+    # gives text that encodes to UTF-8.
     try:
-        return json.dumps(_parse(line), ensure_ascii=False)
+        return json.dumps(_parse(line), ensure_ascii=True)
     except (ValueError, RecursionError):
         return None
 
