@@ -42,6 +42,8 @@ def main(argv: list[str] | None = None) -> None:
     app.add_argument("--topic", required=True)
     app.add_argument("--root", required=True, help="shared folder for archive, changelog and checkpoints")
     app.add_argument("--starting", default="latest")
+    app.add_argument("--share-counts", action="store_true",
+                     help="feed the changelog and the console from one count query")
     app.add_argument("--master")
     args = parser.parse_args(argv)
 
@@ -66,7 +68,8 @@ def main(argv: list[str] | None = None) -> None:
 
     root = args.root.rstrip("/")
     paths = AppPaths(f"{root}/archive", f"{root}/changelog", f"{root}/checkpoints")
-    run_app(lambda: kafka_stream(spark, args.servers, args.topic, args.starting), paths)
+    run_app(lambda: kafka_stream(spark, args.servers, args.topic, args.starting), paths,
+            share_counts=args.share_counts)
 
 
 if __name__ == "__main__":

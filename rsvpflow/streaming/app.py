@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rsvpflow.streaming.archive import start_archive
-from rsvpflow.streaming.counts import start_changelog, start_console
+from rsvpflow.streaming.counts import start_changelog, start_changelog_and_console, start_console
 from rsvpflow.streaming.runner import await_all
 
 
@@ -21,20 +21,23 @@ class AppPaths:
 
 
 def start_app(source: Callable[[], DataFrame], paths: AppPaths, trigger: dict | None = None,
-              console: bool = True) -> list[StreamingQuery]:
-    """Start the three independent queries. Each has its own checkpoint, offsets
-    and batch numbers, so the archive's and the changelog's batch numbers are
-    not comparable."""
-    queries = [
-        start_archive(source(), paths.archive, f"{paths.checkpoints}/archive", trigger),
-        start_changelog(source(), paths.changelog, f"{paths.checkpoints}/changelog", trigger),
-    ]
+              console: bool = True, share_counts: bool = False) -> list[StreamingQuery]:
+    """Start the archive, changelog and console queries. Each has its own
+    checkpoint, offsets and batch numbers, so the archive's and the changelog's
+    batch numbers are not comparable. With ``share_counts`` one count query
+    feeds both the changelog and the console, parsing the topic and keeping
+    the counts once."""
+    queries = [start_archive(source(), paths.archive, f"{paths.checkpoints}/archive", trigger)]
+    if share_counts:
+        queries.append(start_changelog_and_console(source(), paths.changelog, f"{paths.checkpoints}/changelog", trigger))
+        return queries
+    queries.append(start_changelog(source(), paths.changelog, f"{paths.checkpoints}/changelog", trigger))
     if console:
         queries.append(start_console(source(), f"{paths.checkpoints}/console", trigger))
     return queries
 
 
 def run_app(source: Callable[[], DataFrame], paths: AppPaths, trigger: dict | None = None,
-            console: bool = True) -> None:
+            console: bool = True, share_counts: bool = False) -> None:
     """Run the application until every query ends; a failing query stops the others."""
-    await_all(start_app(source, paths, trigger, console))
+    await_all(start_app(source, paths, trigger, console, share_counts))

@@ -47,6 +47,26 @@ def start_changelog(records: DataFrame, changelog_path: str, checkpoint: str,
     return start_batches(running_counts(records), write, checkpoint, "update", trigger, None)
 
 
+def start_changelog_and_console(records: DataFrame, changelog_path: str, checkpoint: str,
+                                trigger: dict | None = None, rows: int = 20) -> StreamingQuery:
+    """One running-count query feeding both the changelog and the console.
+
+    Each micro-batch of changed counts is kept for the two writes, so the
+    topic is parsed and the state kept once instead of twice; the console and
+    the changelog then share batch numbers.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        overwrite_batches(stamp_batch_id(batch, batch_id), changelog_path)
+        mark_newest_batch(batch.sparkSession, changelog_path, batch_id)
+        print(f"-------------------------------------------\nBatch: {batch_id}\n-------------------------------------------")
+        batch.show(rows, truncate=False)
+        batch.unpersist()
+
+    return start_batches(running_counts(records), write, checkpoint, "update", trigger, None)
+
+
 def start_console(records: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Print each micro-batch's changed counts with cells untruncated."""
     from rsvpflow.streaming.runner import LIVE_TRIGGER

@@ -269,3 +269,13 @@ def test_dashboard_reads_the_newest_batch_marker(spark, scratch):
         [("A", "no", 2, 2), ("B", "waitlist", 1, 2), ("C", None, 0, 2)], key=repr
     )
     assert rows_of(bars) == [("A", 0, 2), ("B", 0, 0), ("C", 0, 0)]
+
+
+def test_app_with_shared_count_query(spark, scratch):
+    topic = f"{scratch}/topic"
+    for i, b in enumerate([BATCH0, BATCH1, BATCH2]):
+        add_topic_batch(spark, topic, b, i, start_offset=100 * i)
+    paths = AppPaths(f"{scratch}/archive", f"{scratch}/changelog", f"{scratch}/ck")
+    run_app(lambda: stream(spark, topic), paths, DRAIN_TRIGGER, share_counts=True)
+    assert same_multiset(changelog_rows(spark, paths.changelog), EXPECTED_CHANGELOG)
+    assert spark.read.parquet(paths.archive).count() == 13
