@@ -50,9 +50,9 @@ def similar_groups(detail: DataFrame, report_at: float = 0.5, min_members: int =
 
     Candidates are pairs that agree on all hashes of at least one LSH band of
     their MinHash signatures. For each candidate the similarity is then
-    computed exactly: the members of ``group_a`` are matched against those of
-    ``group_b``, which touches only the members of candidate pairs, never all
-    pairs of groups that share a member.
+    computed exactly: the members of the smaller group of the pair are matched
+    against the larger one's, which touches only the members of candidate
+    pairs, never all pairs of groups that share a member.
     """
     shared_dir(detail.sparkSession)
     pairs = member_pairs(detail).checkpoint(eager=True)
@@ -73,21 +73,25 @@ def similar_groups(detail: DataFrame, report_at: float = 0.5, min_members: int =
         .distinct()
     )
     sizes = pairs.groupBy("group_id").agg(F.count(F.lit(1)).alias("n"))
-    members_a = candidates.join(pairs.withColumnRenamed("group_id", "group_a"), "group_a")
-    shared = members_a.join(
-        pairs.withColumnRenamed("group_id", "group_b"), ["group_b", "member_id"], "left_semi"
-    ).groupBy("group_a", "group_b").agg(F.count(F.lit(1)).alias("inter"))
-    scored = (
-        candidates.join(shared, ["group_a", "group_b"], "left")
-        .join(sizes.select(F.col("group_id").alias("group_a"), F.col("n").alias("na")), "group_a")
+    sized = (
+        candidates.join(sizes.select(F.col("group_id").alias("group_a"), F.col("n").alias("na")), "group_a")
         .join(sizes.select(F.col("group_id").alias("group_b"), F.col("n").alias("nb")), "group_b")
-        .select(
-            "group_a",
-            "group_b",
-            (F.coalesce(F.col("inter"), F.lit(0)) / (F.col("na") + F.col("nb") - F.coalesce(F.col("inter"), F.lit(0))))
-            .cast("double")
-            .alias("jaccard_estimate"),
-        )
+        .withColumn("small", F.when(F.col("na") <= F.col("nb"), F.col("group_a")).otherwise(F.col("group_b")))
+        .withColumn("large", F.when(F.col("na") <= F.col("nb"), F.col("group_b")).otherwise(F.col("group_a")))
+    )
+    # Walk the members of the smaller group of each candidate and keep those
+    # the larger group also has: the work is the smaller group's size.
+    walked = sized.select("group_a", "group_b", "small", "large").join(
+        pairs.select(F.col("group_id").alias("small"), "member_id"), "small"
+    )
+    shared = walked.join(
+        pairs.select(F.col("group_id").alias("large"), "member_id"), ["large", "member_id"], "left_semi"
+    ).groupBy("group_a", "group_b").agg(F.count(F.lit(1)).alias("inter"))
+    inter = F.coalesce(F.col("inter"), F.lit(0))
+    scored = sized.join(shared, ["group_a", "group_b"], "left").select(
+        "group_a",
+        "group_b",
+        (inter / (F.col("na") + F.col("nb") - inter)).cast("double").alias("jaccard_estimate"),
     )
     return scored.where(F.col("jaccard_estimate") >= F.lit(report_at))
 
