@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rsvpflow.operators.counts import response_counts
 from rsvpflow.operators.flatten import flatten_detail
 from rsvpflow.schemas import COUNT_KEYS
+from rsvpflow.sinks.files import COMPACT_EVERY
 from rsvpflow.sinks import mark_newest_batch, overwrite_batches, read_latest, write_version_compacting
 from rsvpflow.streaming.archive import BatchWriter, stamp_batch_id
 from rsvpflow.streaming.runner import start_batches
@@ -83,7 +84,7 @@ def start_console(records: DataFrame, checkpoint: str, trigger: dict | None = No
 
 
 def start_counts_upsert(records: DataFrame, table_path: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Merge each micro-batch's changed totals into a keyed table of current counts.
 
     The table is merge-on-read (see ``write_version``): a batch writes its
@@ -94,7 +95,8 @@ def start_counts_upsert(records: DataFrame, table_path: str, checkpoint: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_version_compacting(
-            batch.withColumn("last_batch_id", F.lit(batch_id).cast("long")), table_path, batch_id, COUNT_KEYS
+            batch.withColumn("last_batch_id", F.lit(batch_id).cast("long")), table_path, batch_id, COUNT_KEYS,
+            compact_every,
         )
 
     return start_batches(running_counts(records), write, checkpoint, "update", trigger, None)

@@ -279,3 +279,15 @@ def test_app_with_shared_count_query(spark, scratch):
     run_app(lambda: stream(spark, topic), paths, DRAIN_TRIGGER, share_counts=True)
     assert same_multiset(changelog_rows(spark, paths.changelog), EXPECTED_CHANGELOG)
     assert spark.read.parquet(paths.archive).count() == 13
+
+
+def test_upsert_with_snapshots_keeps_final_counts(spark, scratch):
+    topic = f"{scratch}/topic"
+    for i, b in enumerate([BATCH0, BATCH1, BATCH2]):
+        add_topic_batch(spark, topic, b, i, start_offset=100 * i)
+    table = f"{scratch}/table"
+    await_all([counts.start_counts_upsert(stream(spark, topic), table, f"{scratch}/ck", DRAIN_TRIGGER, compact_every=2)])
+    view = counts.read_current_counts(spark, table)
+    got = rows_of(view.select("group_name", "response", "response_count", "last_batch_id"))
+    want = [("A", "yes", 3, 0), ("A", "no", 2, 2), ("B", "yes", 4, 1), ("B", "waitlist", 1, 2), ("C", None, 0, 2), (None, None, 0, 1)]
+    assert same_multiset(got, want)
