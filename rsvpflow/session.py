@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: UTC for time arithmetic, adaptive execution
 # for shuffle sizing and skew, RocksDB so unbounded streaming state spills to disk.
@@ -93,3 +93,15 @@ def sizing_conf(input_bytes: int, total_cores: int, target_partition_bytes: int
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
     }
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared one and read it back.
+
+    The result is computed once however often it is used, and survives the loss
+    of an executor without going back to its sources.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
