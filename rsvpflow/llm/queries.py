@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rsvpflow.llm import bpe, decontaminate, exact_dedup
+from rsvpflow.llm import bpe, decontaminate, exact_dedup, near_dedup
 from rsvpflow.sources.tables import table_path
 
 
@@ -32,3 +32,8 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document stand in passages of benchmark items."""
     return decontaminate.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document the group of documents it shares most of its wording with."""
+    return near_dedup.near_duplicates(table(spark, folder, "documents"))
