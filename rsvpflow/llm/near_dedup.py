@@ -123,15 +123,23 @@ def _features(docs: DataFrame, id_col: str, text_col: str, index: Index) -> Data
         rows = []
         for text in texts:
             values = shingles(text, hashes)
-            packed = values.tobytes()
-            rows.append((len(values), xxhash.xxh3_128_hexdigest(packed), packed, index.keys(values)))
+            rows.append((len(values), xxhash.xxh3_128_hexdigest(values.tobytes()), index.keys(values)))
         return rows
 
     fields = [StructField("n_shingles", LongType()), StructField("class", StringType()),
-              StructField("shingles", BinaryType()), StructField("buckets", ArrayType(LongType()))]
+              StructField("buckets", ArrayType(LongType()))]
     return map_texts(docs, id_col, text_col, of, fields)
 
 
+def _sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``rep`` and its full set for the ids in ``wanted``; sets are rebuilt from the texts, as few documents need theirs."""
+    hashes = _WordHashes()
+    chosen = docs.select(id_col, text_col).join(wanted, F.col(id_col) == F.col("rep"), "left_semi")
+    packed = map_texts(chosen, id_col, text_col, lambda texts: [(shingles(t, hashes).tobytes(),) for t in texts],
+                       [StructField("shingles", BinaryType())])
+    return packed.withColumnRenamed(id_col, "rep")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets overlap enough."""
 
@@ -171,11 +179,11 @@ def near_duplicates(
     known = features.where("n_shingles > 0")
     classes = known.where(F.col(id_col).isNotNull()).groupBy("class").agg(F.min(id_col).alias("rep"))
     leaders = known.join(classes, (F.col(id_col) == F.col("rep")) & (known["class"] == classes["class"]), "left_semi")
-    sets = leaders.select(F.col(id_col).alias("rep"), "n_shingles", "shingles")
     entry = F.struct(F.col(id_col).alias("rep"), F.col("n_shingles").alias("n")).alias("e")
     entries = leaders.select(F.explode("buckets").alias("bucket"), entry)
     heads = entries.groupBy("bucket").agg(F.min("e").alias("head"), F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = materialize(entries.join(heads, "bucket"), "near-dedup")
+    sets = materialize(_sets(docs, shared.select("e.rep").distinct(), id_col, text_col), "near-dedup")
 
     first = shared.where("e.rep <> head.rep").select(
         F.col("head.rep").alias("a"), F.col("e.rep").alias("b"), F.col("head.n").alias("na"), F.col("e.n").alias("nb"))
