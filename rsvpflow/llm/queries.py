@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rsvpflow.llm import bpe, decontaminate, exact_dedup, near_dedup
+from rsvpflow.llm import bpe, decontaminate, exact_dedup, licenses, near_dedup, toxicity, url_rules
 from rsvpflow.sources.tables import table_path
 
 
@@ -37,3 +37,19 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document the group of documents it shares most of its wording with."""
     return near_dedup.near_duplicates(table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The standard rules' verdict on every page's URL."""
+    pages = table(spark, folder, "pages")
+    return url_rules.judge_urls(pages, url_rules.standard_rules(pages))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score and toxic spans of every document."""
+    return toxicity.score_documents(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return licenses.scan_licenses(table(spark, folder, "documents"))
