@@ -124,7 +124,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     with one id are counted together.
     """
     base = F.col("exact")
-    joined = lambda labels: F.array_join(F.array_sort(labels), ",")
+    joined = lambda labels: F.array_join(F.array_sort(labels), ",")
     found = find_notices(docs, id_col, text_col).groupBy("id").agg(
         F.count(F.when(base, 1)).alias("n_base"), F.min(F.when(base, F.col("start"))).cast("long").alias("first_word"),
         F.max(F.when(base, F.col("start"))).cast("long").alias("last_word"),

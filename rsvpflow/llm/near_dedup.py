@@ -10,8 +10,7 @@ enough are linked, and linked documents form groups.
 2. Bands of bins are bucket keys. Each bin agrees with the probability of the
    overlap, for small sets too, as their empty bins borrow independently.
 3. In a bucket, documents are compared with its first one only: a star, not all
-   pairs. Afterwards, buckets that still hold several groups are compared again:
-   whatever stands outside a bucket's largest group meets the others there.
+   pairs. Buckets that still hold several groups get a second round of stars.
 4. Each candidate pair is confirmed on the full sets.
 
 Documents with equal sets are one class from the start, so copies cost nothing.
@@ -202,17 +201,23 @@ def near_duplicates(
 
 
 def _left_over(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a bucket that the stars left undecided: in different groups, and neither the bucket's first."""
+    """Second stars for buckets that still hold several groups.
+
+    What stands outside the bucket's largest group meets three members of that
+    group and one from outside, drawn by a hash that differs from bucket to
+    bucket. A linked pair shares about ten buckets, so it gets many such draws.
+    """
     entries = shared.join(groups, F.col("e.rep") == F.col("node"), "left").select(
-        "bucket", "head", F.col("e.rep").alias("rep"), F.col("e.n").alias("n"), F.coalesce("component", "e.rep").alias("g"))
-    sizes = entries.groupBy("bucket", "g").agg(F.count(F.lit(1)).alias("members"))
+        "bucket", F.struct(F.col("e.rep").alias("rep"), F.col("e.n").alias("n"), F.coalesce("component", "e.rep").alias("g")).alias("e"))
+    sizes = entries.groupBy("bucket", "e.g").agg(F.count(F.lit(1)).alias("members"))
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("members", "g")).alias("top"), F.count(F.lit(1)).alias("groups"))
-    open_buckets = largest.where("groups > 1").select("bucket", F.col("top.g").alias("main"))
-    entries = entries.where("rep <> head.rep").join(open_buckets, "bucket")
-    outside = entries.where("g <> main").select("bucket", F.col("rep").alias("x"), F.col("n").alias("na"), F.col("g").alias("gx"))
-    others = entries.select("bucket", F.col("rep").alias("y"), F.col("n").alias("nb"), F.col("g").alias("gy"), "main")
-    pairs = outside.join(others, "bucket").where("gx <> gy AND (gy = main OR x < y)").where(_near_in_size(percent))
-    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    entries = materialize(entries.join(largest.where("groups > 1").select("bucket", F.col("top.g").alias("main")), "bucket"), "near-dedup")
+    inside = F.col("e.g") == F.col("main")
+    draw = lambda seed, chosen: F.min(F.when(chosen, F.struct(F.xxhash64(F.lit(seed), "bucket", "e.rep"), "e")))["e"]
+    drawn = entries.groupBy("bucket").agg(F.array(*(draw(i, inside) for i in range(3)), draw(3, ~inside)).alias("drawn"))
+    pairs = entries.where(~inside).join(drawn, "bucket").select("e", F.explode("drawn").alias("d")).where("e.g <> d.g")
+    pairs = pairs.select(F.least("e.rep", "d.rep").alias("a"), F.greatest("e.rep", "d.rep").alias("b"), F.col("e.n").alias("na"), F.col("d.n").alias("nb"))
+    return pairs.where(_near_in_size(percent)).select("a", "b").distinct()
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rsvpflow.llm import bpe, decontaminate, exact_dedup, licenses, near_dedup, toxicity, url_rules
+from rsvpflow.llm import bpe, decontaminate, exact_dedup, licenses, lm, near_dedup, pii, toxicity, url_rules, warc
 from rsvpflow.sources.tables import table_path
 
 
@@ -53,3 +53,18 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """License phrases and notices in every document."""
     return licenses.scan_licenses(table(spark, folder, "documents"))
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under models of the other documents."""
+    return lm.score_texts(table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to WARC archives and read back."""
+    return warc.archive_round_trip(table(spark, folder, "pages"))
+
+
+def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced by surrogates."""
+    return pii.replace_entities(table(spark, folder, "documents"), key=os.environ.get("SURROGATE_KEY", "public"))
