@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rsvpflow.session import shared_dir
+from rsvpflow.operators import components
+from rsvpflow.session import materialize, shared_dir
 
-# MinHash signature length and LSH banding: 64 bands of 4 hashes make a pair
-# with similarity 0.6 a candidate with probability 0.9998.
-SIGNATURE = 256
-BANDS = 64
+# MinHash signature length and LSH banding: 128 bands of 4 hashes miss a pair
+# with similarity 0.6 in about 2 of 100 million cases.
+SIGNATURE = 512
+BANDS = 128
 ROWS_PER_BAND = SIGNATURE // BANDS
 
 
@@ -96,33 +97,18 @@ def similar_groups(detail: DataFrame, report_at: float = 0.5, min_members: int =
     return scored.where(F.col("jaccard_estimate") >= F.lit(report_at))
 
 
-def connected_components(detail: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(detail: DataFrame) -> DataFrame:
     """Label every group with the smallest group_id of its connected component,
     where groups are linked by shared members.
 
-    Min-label propagation on the bipartite group-member graph: each round a
-    member takes the smallest label of its groups and a group the smallest
-    label of its members, then every group jumps to its label's label
-    (shortcutting), so long chains collapse in a logarithmic number of rounds.
-    All steps are aggregations with partial aggregation or joins that adaptive
-    execution skew-splits; each round is checkpointed to cut the lineage, and
-    the loop ends when no label changes.
+    Each member links its groups to the smallest of them, one link per group and
+    member instead of one per pair of groups. The components of these links take a
+    number of rounds that grows with the logarithm of the number of groups.
     """
-    spark = detail.sparkSession
-    shared_dir(spark)
-    edges = member_pairs(detail).checkpoint(eager=True)
-    labels = edges.select("group_id").distinct().select("group_id", F.col("group_id").alias("label"))
-    for _ in range(max_rounds):
-        member_label = edges.join(labels, "group_id").groupBy("member_id").agg(F.min("label").alias("label"))
-        proposed = edges.join(member_label, "member_id").groupBy("group_id").agg(F.min("label").alias("new"))
-        step = labels.join(proposed, "group_id").select(
-            "group_id", "label", F.least(F.col("label"), F.col("new")).alias("next")
-        )
-        hop = step.select(F.col("group_id").alias("next"), F.col("next").alias("next2"))
-        jumped = step.join(hop, "next").select(
-            "group_id", F.least(F.col("next"), F.col("next2")).alias("label"), (F.col("label") != F.least(F.col("next"), F.col("next2"))).alias("changed")
-        ).checkpoint(eager=True)
-        labels = jumped.select("group_id", "label")
-        if jumped.where(F.col("changed")).limit(1).count() == 0:
-            return labels.select("group_id", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    pairs = materialize(member_pairs(detail), "group-members")
+    least = pairs.groupBy("member_id").agg(F.min("group_id").alias("b"))
+    links = pairs.join(least, "member_id").select(F.col("group_id").alias("a"), "b").distinct()
+    found = components.connected_components(links)
+    groups = pairs.select("group_id").distinct()
+    return groups.join(found, F.col("group_id") == F.col("node"), "left").select(
+        "group_id", F.coalesce("component", "group_id").alias("component"))
