@@ -30,14 +30,36 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def _parse(line):
     if line is None:
         raise ValueError("null line")
-    return json.loads(line)
+    sys.set_int_max_str_digits(0)
+    try:
+        return json.loads(line)
+    except RecursionError:
+        return _with_room(line, _deep_decoder().decode, line)
+
+
+def _deep_decoder():
+    """The library's decoder in its Python form, whose nesting only the recursion limit bounds."""
+    decoder = json.JSONDecoder()
+    decoder.parse_object, decoder.parse_array = json.decoder.JSONObject, json.decoder.JSONArray
+    decoder.scan_once = json.scanner.py_make_scanner(decoder)
+    return decoder
+
+
+def _with_room(line, function, value):
+    """Call ``function`` with a recursion limit that the line's nesting cannot reach."""
+    limit = sys.getrecursionlimit()
+    sys.setrecursionlimit(limit + 4 * len(line))
+    try:
+        return function(value)
+    finally:
+        sys.setrecursionlimit(limit)
 
 
 def _valid(line) -> bool:
     try:
         _parse(line)
         return True
-    except (ValueError, RecursionError):
+    except ValueError:
         return False
 
 
@@ -45,9 +67,13 @@ def _normalized(line):
     # Non-ASCII is escaped, so a lone surrogate escape in the input still
     # gives text that encodes to UTF-8.
     try:
-        return json.dumps(_parse(line), ensure_ascii=True)
-    except (ValueError, RecursionError):
+        value = _parse(line)
+    except ValueError:
         return None
+    try:
+        return json.dumps(value, ensure_ascii=True)
+    except RecursionError:
+        return _with_room(line, lambda v: "".join(json.JSONEncoder().iterencode(v)), value)
 
 
 @F.pandas_udf(BooleanType())
