@@ -13,18 +13,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from rsvpflow.operators import backfill, feed
 from rsvpflow.operators.changelog import CHANGELOG_COLUMNS
 from rsvpflow.operators.flatten import with_leaves
 from rsvpflow.operators.quality import mark_unusable
-from rsvpflow.schemas import (
-    ARCHIVE_SCHEMA,
-    CHANGELOG_SCHEMA,
-    COUNT_KEYS,
-    DETAIL_COLUMNS,
-    ENVELOPE_SCHEMA,
-)
+from rsvpflow.schemas import ARCHIVE_SCHEMA, CHANGELOG_SCHEMA, COUNT_KEYS, DETAIL_COLUMNS, ENVELOPE_SCHEMA, FEED_SCHEMA
 from rsvpflow.session import run_dir
 from rsvpflow.sinks import kafka_records, overwrite_batch_ranges, path_exists, publish_records, write_table
 from rsvpflow.sources import read_changelog, read_feed, read_topic, stream_changelog, stream_feed, stream_topic
@@ -73,8 +68,8 @@ def current_counts_upsert(spark: SparkSession, folder: str, root: str | None = N
 def dedup_stream_by_rsvp(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The stream with each (rsvp_id, mtime) pair passed once, its earliest copy kept."""
     base = root or run_dir(spark, "dedup_by_rsvp")
-    _drain(dedup.start_dedup_files(stream_topic(spark, folder, with_file=True), f"{base}/out", f"{base}/checkpoint", DRAIN_TRIGGER))
-    return spark.read.parquet(f"{base}/out").select("rsvp_id", "mtime", *DETAIL_COLUMNS)
+    _drain(dedup.start_dedup(stream_topic(spark, folder), f"{base}/out", f"{base}/checkpoint", DRAIN_TRIGGER))
+    return dedup.read_dedup(spark, f"{base}/out")
 
 
 def hourly_response_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -102,14 +97,20 @@ def json_lines_ingest(spark: SparkSession, folder: str, root: str | None = None)
     """Landed feed lines streamed through, valid JSON lines only, unchanged."""
     base = root or run_dir(spark, "json_lines")
     _drain(ingest.start_valid_lines(stream_feed(spark, folder), f"{base}/out", f"{base}/checkpoint", DRAIN_TRIGGER))
-    return spark.read.parquet(f"{base}/out").select(*FEED_OUT)
+    return _landed(spark, f"{base}/out", FEED_SCHEMA).select(*FEED_OUT)
 
 
 def feed_detail_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Landed feed lines validated, parsed and flattened, keeping each line's id."""
     base = root or run_dir(spark, "feed_detail")
     _drain(ingest.start_feed_detail(stream_feed(spark, folder), f"{base}/out", f"{base}/checkpoint", DRAIN_TRIGGER))
-    return spark.read.parquet(f"{base}/out").select("line_id", *DETAIL_COLUMNS)
+    schema = StructType([FEED_SCHEMA["line_id"], *(ARCHIVE_SCHEMA[c] for c in DETAIL_COLUMNS)])
+    return _landed(spark, f"{base}/out", schema).select("line_id", *DETAIL_COLUMNS)
+
+
+def _landed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What a stream wrote to ``path``; no rows if it had nothing to write."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 RATE_LIMIT = 20
@@ -119,11 +120,10 @@ def rate_limited_ingest(spark: SparkSession, folder: str, max_per_trigger: int =
                         root: str | None = None) -> DataFrame:
     """The topic delivered at most ``max_per_trigger`` records per micro-batch."""
     base = root or run_dir(spark, "rate_limited")
-    if not path_exists(spark, f"{base}/landing"):
-        ingest.land_in_slices(read_topic(spark, folder), f"{base}/landing", max_per_trigger)
-    _drain(ingest.start_paced_copy(ingest.paced_topic(spark, f"{base}/landing"), f"{base}/out", f"{base}/checkpoint", DRAIN_TRIGGER))
-    cols = [f.name for f in ENVELOPE_SCHEMA.fields]
-    return spark.read.parquet(f"{base}/out").select(*cols, F.col("batch_id").cast("long"))
+    landing = ingest.complete_landing(read_topic(spark, folder), f"{base}/landing", max_per_trigger)
+    _drain(ingest.start_paced_copy(ingest.paced_topic(spark, landing), f"{base}/out", f"{base}/checkpoint", DRAIN_TRIGGER))
+    schema = StructType([*ENVELOPE_SCHEMA.fields, StructField("batch_id", LongType())])
+    return _landed(spark, f"{base}/out", schema)
 
 
 def changelog_backfill(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

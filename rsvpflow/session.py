@@ -103,5 +103,5 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = run_dir(spark, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

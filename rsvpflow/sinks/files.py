@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def overwrite_batches(df: DataFrame, path: str, partition_col: str = "batch_id") -> None:
@@ -115,8 +116,11 @@ def read_latest(spark, path: str, keys: list[str], schema=None, before: int | No
     (restricted before the newest version is found).
 
     Versions older than the newest compacted snapshot are pruned by partition,
-    so a read touches only the snapshot and the versions written after it.
+    so a read touches only the snapshot and the versions written after it. With a
+    ``schema``, a table to which nothing was written yet is empty.
     """
+    if schema is not None and not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
@@ -149,7 +153,8 @@ def write_version_compacting(df: DataFrame, path: str, version: int, keys: list[
     if version <= 0 or version % every or not path_exists(spark, path):
         write_version(df, path, version)
         return
-    earlier = read_latest(spark, path, keys, before=version).drop("version")
+    schema = StructType([*df.schema.fields, StructField("version", LongType())])
+    earlier = read_latest(spark, path, keys, schema, before=version).drop("version")
     same = reduce(lambda a, b: a & b, [earlier[k].eqNullSafe(df[k]) for k in keys])
     kept = earlier.join(df, same, "left_anti")
     snapshot = kept.unionByName(df.select(*earlier.columns)).checkpoint(eager=True)
@@ -168,15 +173,15 @@ def overwrite_batch_ranges(df: DataFrame, path: str, batches_per_folder: int = B
     per batch would mean hundreds of thousands of tiny files. Rows are instead
     grouped in folders of ``batches_per_folder`` consecutive batch numbers
     (``batch_range``) and sorted by ``batch_id`` inside them, so a filter on
-    ``batch_id`` prunes by folder and by row-group statistics. Rewriting
-    replaces exactly the ranges written, so a re-run never duplicates rows.
+    ``batch_id`` prunes by folder and by row-group statistics. Writing
+    replaces the whole table, as a backfill replays the whole history.
     """
     ranged = df.withColumn("batch_range", F.floor(F.col("batch_id") / F.lit(batches_per_folder)).cast("long"))
     (
         ranged.hint("rebalance", "batch_range")
         .sortWithinPartitions("batch_range", "batch_id")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("batch_range")
         .parquet(path)
     )

@@ -12,6 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+def split_table(table: str) -> tuple[str | None, str]:
+    """Schema, if the name has one, and name of a table."""
+    schema, _, name = table.rpartition(".")
+    return schema or None, name
+
+
 def _delete_batch(df: DataFrame, url: str, table: str, properties: dict[str, str], batch_id: int) -> None:
     jvm = df.sparkSession.sparkContext._jvm
     props = jvm.java.util.Properties()
@@ -23,7 +29,8 @@ def _delete_batch(df: DataFrame, url: str, table: str, properties: dict[str, str
     conn = jvm.java.sql.DriverManager.getConnection(url, props)
     try:
         meta = conn.getMetaData()
-        tables = meta.getTables(None, None, table, None)
+        schema, name = split_table(table)
+        tables = meta.getTables(None, schema, name, None)
         exists = tables.next()
         tables.close()
         if exists:

@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rsvpflow.schemas import ARCHIVE_SCHEMA, CHANGELOG_SCHEMA, ENVELOPE_SCHEMA, FEED_SCHEMA
@@ -30,30 +29,18 @@ def _read(spark: SparkSession, folder: str, name: str, schema: StructType) -> Da
     return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the session has cores.
+def spread(df: DataFrame, partitions: int | None) -> DataFrame:
+    """Deal rows out to ``partitions`` tasks if the caller asks for it; by default the scan's own splits stay."""
+    return df.repartition(partitions) if partitions else df
 
-    A small table stored as one large row group is read by one task, which
-    would leave per-record work such as JSON parsing on a single core. Large
-    inputs already scan as many splits and pass through unchanged, so this
-    never adds a shuffle at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the underlying RDD keep the scan as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
 
-
-def read_topic(spark: SparkSession, folder: str) -> DataFrame:
+def read_topic(spark: SparkSession, folder: str, partitions: int | None = None) -> DataFrame:
     """Topic records with the Kafka envelope columns."""
-    return spread_small_input(_read(spark, folder, TOPIC, ENVELOPE_SCHEMA))
+    return spread(_read(spark, folder, TOPIC, ENVELOPE_SCHEMA), partitions)
 
 
-def read_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_small_input(_read(spark, folder, FEED, FEED_SCHEMA))
+def read_feed(spark: SparkSession, folder: str, partitions: int | None = None) -> DataFrame:
+    return spread(_read(spark, folder, FEED, FEED_SCHEMA), partitions)
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,47 +51,20 @@ def read_changelog(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, CHANGELOG, CHANGELOG_SCHEMA)
 
 
-def _stream(
-    spark: SparkSession,
-    folder: str,
-    name: str,
-    schema: StructType,
-    max_files_per_trigger: int | None = None,
-    with_file: bool = False,
-) -> DataFrame:
+def _stream(spark: SparkSession, folder: str, name: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a table's files. A table stored as a single file is streamed by
-    listing its folder with a name filter, since a file source needs a folder.
-    ``with_file`` adds ``_file``, the file each record was read from (taken at
-    the scan, before any redistribution)."""
+    listing its folder with a name filter, since a file source needs a folder."""
     path = table_path(folder, name)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if "://" not in path and os.path.isfile(path):
-        stream = reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
-    else:
-        stream = reader.parquet(path)
-    if with_file:
-        stream = stream.withColumn("_file", F.input_file_name())
-    return _spread_few_files(spark, stream, path)
-
-
-def _spread_few_files(spark: SparkSession, stream: DataFrame, path: str) -> DataFrame:
-    """Round-robin each micro-batch when the landed table has fewer files than
-    cores, the streaming counterpart of ``spread_small_input``; a table of many
-    files already gives every core a split."""
-    if "://" in path:
-        return stream
-    files = 1 if os.path.isfile(path) else sum(
-        1 for _, _, names in os.walk(path) for n in names if n.endswith(".parquet")
-    )
-    cores = spark.sparkContext.defaultParallelism
-    return stream.repartition(cores) if files < cores else stream
-
-
-def stream_topic(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
-                 with_file: bool = False) -> DataFrame:
-    return _stream(spark, folder, TOPIC, ENVELOPE_SCHEMA, max_files_per_trigger, with_file)
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
+
+
+def stream_topic(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return _stream(spark, folder, TOPIC, ENVELOPE_SCHEMA, max_files_per_trigger)
 
 
 def stream_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

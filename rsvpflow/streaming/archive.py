@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rsvpflow.operators.flatten import flatten_detail
-from rsvpflow.sinks import overwrite_batches
+from rsvpflow.sinks import write_batch_folder
 from rsvpflow.streaming.runner import start_batches
 
 # Receives a stamped micro-batch and its number.
@@ -35,7 +35,7 @@ def start_archive(records: DataFrame, archive_path: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         stamped = stamp_batch_id(batch, batch_id)
         if writer is None:
-            overwrite_batches(stamped, archive_path)
+            write_batch_folder(batch, archive_path, batch_id)
         else:
             writer(stamped, batch_id)
 

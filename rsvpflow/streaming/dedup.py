@@ -1,123 +1,56 @@
-"""Drop re-sent messages from the stream: each (rsvp_id, mtime) pair passes once.
-
-A pair's copies can differ (a re-send may carry other details), so the copy
-kept is chosen, not arbitrary: among a micro-batch's copies, the one with the
-earliest record time, then lowest partition and offset. Seen pairs stay in
-the state store for the whole stream, so a copy arriving later is dropped and
-nothing is emitted twice after a restart.
-
-Two implementations: ``start_dedup_files`` for file-landed topics keeps the
-work in the JVM (a streaming aggregation with small per-pair state, then a
-join back to the batch's own files); ``start_dedup`` works on any source with
-a per-pair state function in Python.
-"""
+"""Re-sent messages dropped from the topic stream, however late a copy arrives."""
 
 from __future__ import annotations
 
-import sys
-
-from typing import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from rsvpflow.functions import decode_payload, parse_message, select_paths
 from rsvpflow.operators.flatten import with_leaves
-from rsvpflow.schemas import DETAIL_COLUMNS, ENVELOPE_SCHEMA, MESSAGE_SCHEMA
-from rsvpflow.sinks import overwrite_batches, write_batch_folder
-from rsvpflow.streaming.archive import stamp_batch_id
+from rsvpflow.schemas import ARCHIVE_SCHEMA, DETAIL_COLUMNS
+from rsvpflow.sinks import path_exists, read_latest, write_version_compacting
 from rsvpflow.streaming.runner import start_batches
 
-PICKED_SCHEMA = "rsvp_id string, mtime string, value binary"
-SEEN_SCHEMA = "seen boolean"
+PAIR = ["rsvp_id", "mtime"]
 ORDER = ["timestamp", "partition", "offset"]
 
-# Python workers need not have this package installed: its task code is
-# shipped with the job.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _first_unseen(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        top = pdf.sort_values(ORDER, kind="stable").head(1)
-        if best is None or tuple(top[ORDER].iloc[0]) < tuple(best[ORDER].iloc[0]):
-            best = top
-    if best is None:
-        return
-    state.update((True,))
-    yield pd.DataFrame({"rsvp_id": [key[0]], "mtime": [key[1]], "value": [best["value"].iloc[0]]})
+TABLE_SCHEMA = StructType([
+    *(StructField(c, StringType()) for c in PAIR),
+    StructField("timestamp", TimestampType()), StructField("partition", IntegerType()), StructField("offset", LongType()),
+    *(ARCHIVE_SCHEMA[c] for c in DETAIL_COLUMNS), StructField("version", LongType()),
+])
 
 
-def first_copies(records: DataFrame) -> DataFrame:
-    """The kept copy of every (rsvp_id, mtime) pair, with its 22 detail columns."""
-    ids = with_leaves(records, ["rsvp_id", "mtime"], keep=["value", *ORDER]).where(
-        F.col("rsvp_id").isNotNull() & F.col("mtime").isNotNull()
-    )
-    picked = ids.groupBy("rsvp_id", "mtime").applyInPandasWithState(
-        _first_unseen, PICKED_SCHEMA, SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    msg = parse_message(decode_payload(F.col("value")), MESSAGE_SCHEMA)
-    return picked.select("rsvp_id", "mtime", *select_paths(msg, DETAIL_COLUMNS))
+def earliest_copies(records: DataFrame) -> DataFrame:
+    """The copy of each (rsvp_id, mtime) pair with the earliest record time, then lowest partition and offset."""
+    rows = with_leaves(records, [*PAIR, *DETAIL_COLUMNS], keep=ORDER).where("rsvp_id IS NOT NULL AND mtime IS NOT NULL")
+    first = rows.groupBy(*PAIR).agg(
+        F.min(F.struct(*ORDER)).alias("o"), F.min_by(F.struct(*DETAIL_COLUMNS), F.struct(*ORDER)).alias("d"))
+    return first.select(*PAIR, "o.*", "d.*")
 
 
-def start_dedup(records: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Deduplicate any topic stream with the per-pair state function."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        overwrite_batches(stamp_batch_id(batch, batch_id), out_path)
-
-    return start_batches(first_copies(records), write, checkpoint, "append", trigger, None)
-
-
-def pair_first_seen(records: DataFrame) -> DataFrame:
-    """Per (rsvp_id, mtime), as streaming state: the earliest copy's identity
-    (record time, partition, offset, topic, file) and the first and last
-    micro-batch times the pair was seen. The state holds no payload."""
-    ids = with_leaves(records, ["rsvp_id", "mtime"], keep=["timestamp", "partition", "offset", "topic", "_file"]).where(
-        F.col("rsvp_id").isNotNull() & F.col("mtime").isNotNull()
-    )
-    stamped = ids.withColumn("_batch_time", F.current_timestamp())
-    return stamped.groupBy("rsvp_id", "mtime").agg(
-        F.min(F.struct(*ORDER, "topic", "_file")).alias("first"),
-        F.min("_batch_time").alias("first_seen"),
-        F.max("_batch_time").alias("last_seen"),
-    )
+def start_dedup(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep a table with the earliest copy of every pair over the whole stream.
 
+    A micro-batch writes the pairs that are new, and those of which it holds an
+    older copy than the table. A replayed batch compares with the versions before
+    it and rewrites its own, so nothing is passed on twice.
+    """
 
-def start_dedup_files(records: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Deduplicate a file-landed topic without Python: ``records`` must carry
-    ``_file`` (``stream_topic(..., with_file=True)``).
+    def write(batch: DataFrame, version: int) -> None:
+        first = earliest_copies(batch).persist()
+        if path_exists(batch.sparkSession, path):
+            known = read_latest(batch.sparkSession, path, PAIR, TABLE_SCHEMA, before=version, only=first)
+            known = known.select(*PAIR, F.struct(*ORDER).alias("known"))
+            new = first.join(known, PAIR, "left").where(F.col("known").isNull() | (F.struct(*ORDER) < F.col("known"))).drop("known")
+        else:
+            new = first
+        write_version_compacting(new, path, version, PAIR)
+        first.unpersist()
 
-    A streaming aggregation keeps, per pair, only the earliest copy's identity
-    and when the pair was first and last seen. A pair touched in a micro-batch
-    is new exactly when it was first seen in that batch; its earliest copy is
-    then one of the batch's own records, so only the batch's files holding new
-    pairs are read again, joined on record identity, parsed and flattened.
-    Later copies touch the state but are never emitted, and a replayed batch
-    keeps its original batch time, so it emits the same rows again.
-    """
+    return start_batches(records, write, checkpoint, "append", trigger, None)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = batch.where(F.col("first_seen") == F.col("last_seen")).select(
-            "rsvp_id", "mtime", "first.partition", "first.offset", "first.topic", F.col("first._file").alias("_file")
-        ).persist()
-        files = [r[0] for r in new.select("_file").distinct().collect()]
-        if files:
-            raw = spark.read.schema(ENVELOPE_SCHEMA).parquet(*files).select("topic", "partition", "offset", "value")
-            picked = new.join(raw, ["topic", "partition", "offset"])
-            msg = parse_message(decode_payload(F.col("value")), MESSAGE_SCHEMA)
-            detail = picked.select("rsvp_id", "mtime", *select_paths(msg, DETAIL_COLUMNS))
-            write_batch_folder(detail, out_path, batch_id)
-        new.unpersist()
 
-    return start_batches(pair_first_seen(records), write, checkpoint, "update", trigger, None)
+def read_dedup(spark, path: str) -> DataFrame:
+    return read_latest(spark, path, PAIR, TABLE_SCHEMA).select(*PAIR, *DETAIL_COLUMNS)

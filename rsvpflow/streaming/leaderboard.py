@@ -14,23 +14,30 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from rsvpflow.functions import answer_count
 from rsvpflow.operators.changelog import CHANGELOG_COLUMNS, rank_order
 from rsvpflow.operators.counts import RANK_TOP_K, key_order
 from rsvpflow.operators.flatten import with_leaves
-from rsvpflow.schemas import GROUP_KEYS
+from rsvpflow.schemas import CHANGELOG_SCHEMA, GROUP_KEYS
 from rsvpflow.sinks import path_exists, read_latest, write_version_compacting
 from rsvpflow.streaming.runner import start_batches
 
 LEADERBOARD_COLUMNS = CHANGELOG_COLUMNS + ["rank", "yes_response_count", "no_response_count"]
 HOURLY_COLUMNS = ["window_start", "rank"] + GROUP_KEYS + ["yes_messages"]
+LEADERBOARD_SCHEMA = StructType([
+    *(CHANGELOG_SCHEMA[c] for c in CHANGELOG_COLUMNS), StructField("rank", IntegerType()),
+    StructField("yes_response_count", LongType()), StructField("no_response_count", LongType()), StructField("version", LongType())])
+HOURLY_SCHEMA = StructType([
+    StructField("window_start", TimestampType()), StructField("rank", IntegerType()),
+    *(StructField(c, StringType()) for c in GROUP_KEYS), StructField("yes_messages", LongType()), StructField("version", LongType())])
 
 
-def _previous(spark, path: str, group_col: str, touched: DataFrame, before: int) -> DataFrame | None:
+def _previous(spark, path: str, group_col: str, touched: DataFrame, before: int, schema: StructType) -> DataFrame | None:
     if not path_exists(spark, path):
         return None
-    return read_latest(spark, path, [group_col], before=before, only=touched)
+    return read_latest(spark, path, [group_col], schema, before=before, only=touched)
 
 
 def start_batch_leaderboards(changelog: DataFrame, path: str, checkpoint: str,
@@ -46,7 +53,7 @@ def start_batch_leaderboards(changelog: DataFrame, path: str, checkpoint: str,
         spark = rows.sparkSession
         rows = rows.select(*CHANGELOG_COLUMNS).persist()
         touched = rows.select("batch_id").distinct()
-        prev = _previous(spark, path, "batch_id", touched, version)
+        prev = _previous(spark, path, "batch_id", touched, version, LEADERBOARD_SCHEMA)
         pool = rows if prev is None else rows.unionByName(prev.select(*CHANGELOG_COLUMNS))
         w = Window.partitionBy("batch_id").orderBy(*rank_order())
         ranked = pool.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
@@ -63,7 +70,7 @@ def start_batch_leaderboards(changelog: DataFrame, path: str, checkpoint: str,
 
 
 def read_batch_leaderboards(spark, path: str) -> DataFrame:
-    return read_latest(spark, path, ["batch_id"]).select(*LEADERBOARD_COLUMNS)
+    return read_latest(spark, path, ["batch_id"], LEADERBOARD_SCHEMA).select(*LEADERBOARD_COLUMNS)
 
 
 def hourly_yes_counts(records: DataFrame) -> DataFrame:
@@ -88,7 +95,7 @@ def start_hourly_leaderboards(records: DataFrame, path: str, checkpoint: str,
         spark = updated.sparkSession
         updated = updated.persist()
         touched = updated.select("window_start").distinct()
-        prev = _previous(spark, path, "window_start", touched, version)
+        prev = _previous(spark, path, "window_start", touched, version, HOURLY_SCHEMA)
         pool = updated.select(*keys, "yes_messages")
         if prev is not None:
             same_key = reduce(lambda a, b: a & b, [prev[c].eqNullSafe(updated[c]) for c in keys])
@@ -103,4 +110,4 @@ def start_hourly_leaderboards(records: DataFrame, path: str, checkpoint: str,
 
 
 def read_hourly_leaderboards(spark, path: str) -> DataFrame:
-    return read_latest(spark, path, ["window_start"]).select(*HOURLY_COLUMNS)
+    return read_latest(spark, path, ["window_start"], HOURLY_SCHEMA).select(*HOURLY_COLUMNS)

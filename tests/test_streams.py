@@ -91,28 +91,37 @@ def test_upsert_table_holds_final_counts(spark, scratch):
     assert same_multiset(final, one_shot)
 
 
-@pytest.mark.parametrize("jvm", [False, True])
-def test_dedup_keeps_earliest_copy_and_drops_late_ones(spark, scratch, jvm):
-    topic = f"{scratch}/topic"
-    # Made-up copies: pair (1, 100) twice in batch 0, the later-offset copy being older.
-    first = [
-        message("A", "yes", rsvp_id=1, mtime=100),
-        message("A2", "yes", rsvp_id=1, mtime=100),
-        message("B", "no", rsvp_id=2, mtime=5),
-        message("X", "no", mtime=7),
-    ]
-    add_topic_batch(spark, topic, first[:1], 0, start=T0 + datetime.timedelta(hours=1))
-    add_topic_batch(spark, topic, first[1:], 1, start_offset=10, start=T0)
+def test_dedup_keeps_the_earliest_copy_however_late_it_arrives(spark, scratch):
+    topic = f"{scratch}/my topic"
+    # Made-up copies of pair (1, 100); the oldest arrives last.
+    add_topic_batch(spark, topic, [message("A", "yes", rsvp_id=1, mtime=100)], 0, start=T0)
+    later = [message("A2", "yes", rsvp_id=1, mtime=100), message("B", "no", rsvp_id=2, mtime=5), message("X", "no", mtime=7)]
+    add_topic_batch(spark, topic, later, 1, start_offset=10, start=T0 + datetime.timedelta(hours=1))
     late = [message("A3", "no", rsvp_id=1, mtime=100), message("B", "yes", rsvp_id=2, mtime=6)]
     add_topic_batch(spark, topic, late, 2, start_offset=20, start=T0 - datetime.timedelta(days=1))
     out, ck = f"{scratch}/out", f"{scratch}/ck"
-    if jvm:
-        source = stream_topic(spark, topic, max_files_per_trigger=1, with_file=True)
-        await_all([dedup.start_dedup_files(source, out, ck, DRAIN_TRIGGER)])
-    else:
-        await_all([dedup.start_dedup(stream(spark, topic), out, ck, DRAIN_TRIGGER)])
-    got = sorted(rows_of(spark.read.parquet(out).select("rsvp_id", "mtime", "group_name", F.col("batch_id").cast("long"))))
-    assert got == [("1", "100", "A", 0), ("2", "5", "B", 1), ("2", "6", "B", 2)]
+    for _ in range(2):
+        source = stream_topic(spark, topic, max_files_per_trigger=1)
+        await_all([dedup.start_dedup(source, out, ck, DRAIN_TRIGGER)])
+        got = sorted(rows_of(dedup.read_dedup(spark, out).select("rsvp_id", "mtime", "group_name")))
+        assert got == [("1", "100", "A3"), ("2", "5", "B"), ("2", "6", "B")]
+
+
+def test_streams_with_nothing_to_write_give_empty_tables(spark, scratch):
+    from rsvpflow.plans import streams as plans
+    from rsvpflow.schemas import FEED_SCHEMA
+
+    add_topic_batch(spark, f"{scratch}/rsvp_messages.parquet", [message("A", "no"), "oops"], 0, start=T0)
+    spark.createDataFrame([(1, "not json"), (2, "")], FEED_SCHEMA).write.parquet(f"{scratch}/feed_lines.parquet")
+    for job in (plans.hourly_top_groups, plans.json_lines_ingest, plans.feed_detail_ingest, plans.dedup_stream_by_rsvp):
+        assert job(spark, scratch).collect() == []
+
+
+def test_slices_are_ordered_by_number():
+    from rsvpflow.streaming.ingest import slice_number
+
+    names = ["part-00001-x-c000.snappy.parquet", "part-00000-x-c1000.snappy.parquet", "part-00000-x-c101.snappy.parquet"]
+    assert sorted(names, key=slice_number) == names[::-1]
 
 
 def test_hourly_counts_take_late_records(spark, scratch):
