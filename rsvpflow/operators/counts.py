@@ -187,11 +187,27 @@ def detail_null_profile(detail: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def approx_distinct_members_by_group(detail: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct members per group; the sketches merge
+def approx_distinct_members_by_group(detail: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct members per group; the sketches merge
     across tasks, so the shuffle carries one small sketch per group and task."""
     return (
         detail.where(F.col("group_id").isNotNull())
         .groupBy("group_id")
-        .agg(F.approx_count_distinct("member_id", rsd).cast("double").alias("members_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("member_id", F.lit(log2_buckets))).cast("double").alias("members_estimate"))
     )
+
+
+def weekly_new_members(rows: DataFrame) -> DataFrame:
+    """Per group and ISO week with rows: members first seen in the group in that week, and all seen so far.
+
+    ``rows`` has group_id, member_id and timestamp. A member's first week is a
+    minimum per group and member; only one row per group and week is then ordered.
+    """
+    week = F.to_date(F.date_trunc("week", "timestamp")).alias("week_start")
+    members = rows.where("group_id IS NOT NULL").groupBy("group_id", "member_id", week).agg(F.lit(1).alias("seen"))
+    first = members.where("member_id IS NOT NULL").groupBy("group_id", "member_id").agg(F.min("week_start").alias("week_start"))
+    new = first.groupBy("group_id", "week_start").agg(F.count(F.lit(1)).alias("n"))
+    weeks = members.select("group_id", "week_start").distinct().join(new, ["group_id", "week_start"], "left")
+    so_far = Window.partitionBy("group_id").orderBy("week_start")
+    new_members = F.coalesce("n", F.lit(0)).cast("long")
+    return weeks.select("group_id", "week_start", new_members.alias("new_members"), F.sum(new_members).over(so_far).alias("total_members"))

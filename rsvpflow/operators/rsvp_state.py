@@ -66,8 +66,8 @@ def current_response_counts(state: DataFrame) -> DataFrame:
 
 def event_headcount(state: DataFrame) -> DataFrame:
     """Yes answers per event and the guests they bring; guests that are not a
-    whole number count 0."""
-    guests = F.coalesce(whole_number(F.col("guests")), F.lit(0).cast("decimal(38,0)"))
+    whole number, or more than a long can hold, count 0."""
+    guests = F.coalesce(whole_number(F.col("guests")).try_cast("long"), F.lit(0)).cast("decimal(38,0)")
     yes = is_answer("yes")
     per_event = state.where(F.col("event_id").isNotNull()).groupBy("event_id").agg(
         F.sum(flag(yes)).alias("yes_rsvps"),

@@ -204,3 +204,8 @@ def group_similarity_by_members(spark: SparkSession, folder: str) -> DataFrame:
 def group_member_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each group's connected component through shared members, labelled by its smallest group id."""
     return graph.connected_components(_detail(spark, folder, ["group_id", "member_id"]))
+
+
+def group_weekly_new_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Per group and ISO week: members seen there for the first time, and members so far."""
+    return counts.weekly_new_members(with_leaves(read_topic(spark, folder), ["group_id", "member_id"], keep=["timestamp"]))

@@ -305,3 +305,25 @@ def test_coordinate_validation(spark, wide):
                 want.append((r["partition"], r["offset"], "venue", i))
     got = rows_of(topic.coordinate_validation_report(spark, folder))
     assert same_multiset(got, want), diff(got, want)
+
+
+def test_weekly_new_members(spark, small):
+    import datetime
+
+    from rsvpflow.plans import topic as plans
+    from rsvpflow.sources import read_topic
+    from rsvpflow.operators.flatten import with_leaves
+
+    first, weeks = {}, set()
+    for r in with_leaves(read_topic(spark, small), ["group_id", "member_id"], keep=["timestamp"]).selectExpr(
+            "group_id", "member_id", "CAST(CAST(timestamp AS DATE) AS STRING) AS day").collect():
+        day = datetime.date.fromisoformat(r["day"])
+        week = day - datetime.timedelta(days=day.weekday())
+        if r["group_id"] is not None:
+            weeks.add((r["group_id"], week))
+            if r["member_id"] is not None:
+                key = (r["group_id"], r["member_id"])
+                first[key] = min(first.get(key, week), week)
+    want = {(g, w): (sum(k[0] == g and v == w for k, v in first.items()), sum(k[0] == g and v <= w for k, v in first.items())) for g, w in weeks}
+    got = {(r["group_id"], r["week_start"]): (r["new_members"], r["total_members"]) for r in plans.group_weekly_new_members(spark, small).collect()}
+    assert got == want
