@@ -15,6 +15,7 @@ labelled rows; scoring reads every whole text.
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 from dataclasses import dataclass, field
 
@@ -35,8 +36,8 @@ SAMPLE_TEXT_BYTES = 20_000
 #: Lengths of the word beginnings that serve as features, beside the whole word.
 STEM_BYTES = (4, 5, 6)
 
-#: Toxic documents that a stem must stand in, and how much likelier than chance they must be.
-LEAST_DOCUMENTS, LEAST_LIFT = 4, 4.0
+#: How much likelier than chance the documents with a telling stem must be toxic.
+LEAST_LIFT = 4.0
 
 #: Marginal from which a word belongs to a reported span.
 SPAN_MARGINAL = 0.5
@@ -47,13 +48,29 @@ def features(word: bytes) -> list[bytes]:
     return [word + b"\n", *(word[:n] for n in STEM_BYTES if len(word) >= n)]
 
 
+def surprise(inside: int, outside: int, odds: float) -> float:
+    """Log-likelihood ratio of a stem's counts in toxic and clean documents against ``odds`` of a toxic one."""
+    total, share = inside + outside, odds / (1 + odds)
+    return sum(n * math.log(n / (total * p)) for n, p in ((inside, share), (outside, 1 - share)) if n)
+
+
+def least_run(words: list[bytes]) -> int:
+    """Least hash of five words in a row; copies and near copies mostly share it, so they count as one document."""
+    return min((zlib.crc32(b" ".join(words[i : i + 5])) for i in range(max(len(words) - 4, 1))), default=0)
+
+
 def token_tags(texts: list[list[bytes]], toxic: list[bool]) -> list[np.ndarray]:
     """Tags of all words from the labels of their documents: 1 for words with a feature that marks toxic documents."""
     inside, outside = Counter(), Counter()
-    for words, bad in zip(texts, toxic, strict=True):
+    distinct = {(least_run(words), bad): words for words, bad in zip(texts, toxic, strict=True)}
+    for (_, bad), words in distinct.items():
         (inside if bad else outside).update({f for w in set(words) for f in features(w)})
-    bad_share = max(sum(toxic), 1) / max(len(toxic) - sum(toxic), 1)
-    telling = {f for f, n in inside.items() if n >= LEAST_DOCUMENTS and n > LEAST_LIFT * bad_share * (outside[f] + 0.5)}
+    n_bad = sum(bad for _, bad in distinct)
+    bad_share = max(n_bad, 1) / max(len(distinct) - n_bad, 1)
+    # With this many stems, some stand in toxic documents only by chance; the bound leaves about one of those.
+    by_chance = math.log(max(len(inside.keys() | outside.keys()), 2))
+    telling = {f for f, n in inside.items()
+               if n > LEAST_LIFT * bad_share * (outside[f] + 0.5) and surprise(n, outside[f], bad_share) > by_chance}
     marked = {w: any(f in telling for f in features(w)) for words in texts for w in set(words)}
     return [np.array([bad and marked[w] for w in words], dtype=bool) for words, bad in zip(texts, toxic, strict=True)]
 

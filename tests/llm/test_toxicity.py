@@ -3,7 +3,7 @@ import random
 
 import numpy as np
 
-from rsvpflow.llm.toxicity import Field, drop_toxic, fit, score_documents, tag_documents
+from rsvpflow.llm.toxicity import Field, drop_toxic, fit, score_documents, tag_documents, token_tags
 
 
 def test_marginals_match_enumeration():
@@ -61,3 +61,13 @@ def test_without_labels(spark):
     docs, labels = made_tables(spark, 20)
     assert {r["predicted"] for r in score_documents(docs, labels.limit(0)).collect()} == {0}
     assert score_documents(docs.limit(0), labels).collect() == []
+
+
+def test_a_word_of_copied_documents_does_not_mark_them_toxic():
+    """Made-up texts: copies share a rare word, and only the insult stands in texts of their own."""
+    copied = b"a notice that was copied many times with the word zzyzx in it".split()
+    texts = [[*copied, b"%d" % i] for i in range(40)] + [[b"text%d" % i, b"you", b"idiot", b"number%d" % i] for i in range(40)]
+    texts += [[b"plain%d" % i, b"you", b"reader", b"line%d" % i] for i in range(80)]
+    tags = token_tags(texts, [True] * 80 + [False] * 80)
+    assert not any(tag.any() for tag in tags[:40])
+    assert all(tag[2] for tag in tags[40:80])
