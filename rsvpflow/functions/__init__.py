@@ -4,6 +4,7 @@ from rsvpflow.functions.payload import decode_payload, parse_message, select_pat
 from rsvpflow.functions.jsontext import json_line_is_valid, json_normalized
 from rsvpflow.functions.text import (
     epoch_day,
+    epoch_millis,
     finite_decimal_text,
     interval_index,
     is_blank_line,
@@ -18,6 +19,7 @@ __all__ = [
     "answer_count",
     "decode_payload",
     "epoch_day",
+    "epoch_millis",
     "finite_decimal_text",
     "interval_index",
     "is_blank_line",

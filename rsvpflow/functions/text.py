@@ -16,6 +16,12 @@ def whole_number(text: Column) -> Column:
     return F.when(text.rlike(WHOLE_NUMBER), text.try_cast("decimal(38,0)"))
 
 
+def epoch_millis(text: Column) -> Column:
+    """Milliseconds since 1970 that the text spells in digits only, or null; years from 10000 on are no times."""
+    number = F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("decimal(38,0)"))
+    return F.when(number < 253_402_300_800_000, number.cast("long"))
+
+
 def finite_decimal_text(text: Column) -> Column:
     """True when the text spells a finite decimal number."""
     return text.rlike(FINITE_DECIMAL)

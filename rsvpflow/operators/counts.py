@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rsvpflow.functions import epoch_day, utc_day_of_week
 from rsvpflow.schemas import COUNT_KEYS, GROUP_KEYS
+from rsvpflow.session import materialize
 
 VENUE_KEYS = ["venue_id", "venue_name", "lat", "lon"]
 RANK_TOP_K = 10
@@ -197,6 +199,61 @@ def approx_distinct_members_by_group(detail: DataFrame, log2_buckets: int = 14)
     )
 
 
+def heavy_hitters(items: DataFrame, column: str, threshold: float = 0.01) -> DataFrame:
+    """Values of ``column`` that at least a ``threshold`` share of its non-null values have, with that share.
+
+    Tasks count their own rows before the shuffle, so a very frequent value
+    costs no more than a rare one. Shares are exact.
+    """
+    counted = items.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    counted = materialize(counted, "heavy-hitters")
+    total = counted.agg(F.sum("n")).first()[0] or 1
+    return counted.select(column, (F.col("n") / F.lit(total)).alias("share_estimate")).where(F.col("share_estimate") >= threshold)
+
+
+def retention_cohorts(rows: DataFrame) -> DataFrame:
+    """Of the members first seen in a week, how many are active in each later one.
+
+    ``rows`` has member_id and timestamp. Weeks begin on Monday 00:00 UTC. One
+    row per first week and number of weeks later in which anyone came back; at 0
+    weeks later everyone is active.
+    """
+    monday = F.date_sub(epoch_day(F.col("timestamp")), F.pmod(utc_day_of_week(F.col("timestamp")) + 5, F.lit(7)))
+    members = rows.where("member_id IS NOT NULL").groupBy("member_id").agg(F.collect_set(monday).alias("weeks"))
+    active = members.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+    counted = active.groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("active_members"))
+    later = (F.date_diff("week", "cohort_week") / 7).cast("long")
+    first = F.max(F.when(F.col("week") == F.col("cohort_week"), F.col("active_members")))
+    return counted.select(
+        "cohort_week", later.alias("weeks_later"), first.over(Window.partitionBy("cohort_week")).alias("cohort_members"), "active_members")
+
+
+def topic_pairs(detail: DataFrame, least_score: float = 10.83) -> DataFrame:
+    """Pairs of topics that groups have together more often than chance would give.
+
+    ``detail`` has group_id and group_topics. ``lift`` is the number of groups
+    with both topics over the number expected if they were independent.
+    ``score`` is the log-likelihood ratio of the pair's four counts; chance
+    reaches 10.83 once in 1,000. A group counts once, whatever its messages.
+    """
+    keys = F.explode(F.transform("group_topics", lambda t: t["urlkey"])).alias("topic")
+    listed = detail.where("group_id IS NOT NULL").select("group_id", keys).where("topic IS NOT NULL").distinct()
+    listed = materialize(listed, "topic-pairs")
+    total = F.lit(float(listed.select("group_id").distinct().count()))
+    groups = listed.groupBy("topic").agg(F.count(F.lit(1)).alias("groups"))
+    both = (
+        listed.withColumnRenamed("topic", "topic_a").join(listed.withColumnRenamed("topic", "topic_b"), "group_id")
+        .where("topic_a < topic_b").groupBy("topic_a", "topic_b").agg(F.count(F.lit(1)).alias("groups_both"))
+    )
+    pairs = both.join(groups.toDF("topic_a", "groups_a"), "topic_a").join(groups.toDF("topic_b", "groups_b"), "topic_b")
+    a, b, ab = F.col("groups_a"), F.col("groups_b"), F.col("groups_both")
+    cells = [(ab, a, b), (a - ab, a, total - b), (b - ab, total - a, b), (total - a - b + ab, total - a, total - b)]
+    score = sum(F.when(n > 0, n * F.ln(n * total / (row * column))).otherwise(0.0) for n, row, column in cells)
+    return pairs.select("topic_a", "topic_b", "groups_a", "groups_b", "groups_both",
+                        (ab * total / (a * b)).alias("lift"), (2 * score).alias("score")).where(
+        (F.col("lift") > 1) & (F.col("score") >= least_score))
+
+
 def weekly_new_members(rows: DataFrame) -> DataFrame:
     """Per group and ISO week with rows: members first seen in the group in that week, and all seen so far.
 

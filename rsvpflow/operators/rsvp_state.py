@@ -7,10 +7,10 @@ first), then record time, partition and offset.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rsvpflow.functions import epoch_day, whole_number
+from rsvpflow.functions import epoch_day, epoch_millis, whole_number
 from rsvpflow.operators.counts import flag, is_answer, response_counts
 from rsvpflow.operators.sequence import value_runs
 from rsvpflow.schemas import COUNT_KEYS
@@ -78,6 +78,37 @@ def event_headcount(state: DataFrame) -> DataFrame:
     )
 
 
+def yes_timeline(wide: DataFrame) -> DataFrame:
+    """How an event's current yes answers add up, by UTC hour of ``mtime``, until the event starts.
+
+    One row per event and hour at whose end the count differs from the hour
+    before. An RSVP counts by its last message up to then, so a changed answer
+    or event moves it. Messages without an RSVP id or a valid ``mtime`` are left
+    out. An event starts at the ``time`` of its last message that has a valid
+    one; without any, all hours are kept.
+
+    Each RSVP is first reduced to one answer an hour, then to the hours in which
+    it enters or leaves an event, so neither a busy RSVP nor a busy event is
+    ordered message by message.
+    """
+    hour_ms = 3_600_000
+    rows = wide.where("rsvp_id IS NOT NULL").withColumn("at", epoch_millis(F.col("mtime"))).where("at IS NOT NULL")
+    order = F.struct("at", "timestamp", "partition", "offset")
+    hour = F.expr(f"at div {hour_ms}").alias("hour")
+    hourly = rows.groupBy("rsvp_id", hour).agg(
+        F.max_by(F.struct(F.when(is_answer("yes"), F.col("event_id")).alias("event_id")), order)["event_id"].alias("joined"))
+    left = F.lag("joined").over(Window.partitionBy("rsvp_id").orderBy("hour"))
+    moves = hourly.withColumn("left", left).select("hour", F.explode(F.array(
+        F.struct(F.col("joined").alias("event_id"), F.lit(1).alias("step")), F.struct(F.col("left").alias("event_id"), F.lit(-1).alias("step")))).alias("m"))
+    steps = moves.where("m.event_id IS NOT NULL").groupBy("m.event_id", "hour").agg(F.sum("m.step").alias("step")).where("step <> 0")
+    count = F.sum("step").over(Window.partitionBy("event_id").orderBy("hour"))
+    starts = rows.withColumn("start", epoch_millis(F.col("time"))).where("start IS NOT NULL AND event_id IS NOT NULL").groupBy(
+        "event_id").agg(F.max_by("start", order).alias("start"))
+    return steps.withColumn("yes_count", count).join(starts, "event_id", "left").where(
+        F.col("start").isNull() | (F.col("hour") * hour_ms < F.col("start"))
+    ).select("event_id", F.timestamp_millis(F.col("hour") * hour_ms).alias("hour_start"), "yes_count")
+
+
 def response_flips(wide: DataFrame) -> DataFrame:
     """RSVPs whose answer changed: first and last answer, messages and changes.
 

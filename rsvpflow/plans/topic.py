@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rsvpflow.operators import counts, envelope, graph, quality, rsvp_state, sketches
+from rsvpflow.operators import counts, envelope, graph, quality, rsvp_state
 from rsvpflow.operators.flatten import decode_envelope as _decode
 from rsvpflow.operators.flatten import flatten_detail as _flatten
 from rsvpflow.operators.flatten import flatten_detail_wide as _wide
@@ -109,7 +109,7 @@ def detail_null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def heavy_hitter_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups with at least 1% of the messages that name a group (resolves the total first)."""
-    return sketches.heavy_hitters(_detail(spark, folder, ["group_id"]), "group_id", threshold=0.01, slack=0.1)
+    return counts.heavy_hitters(_detail(spark, folder, ["group_id"]), "group_id", threshold=0.01)
 
 
 def partition_offset_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,6 +149,11 @@ def event_headcount(spark: SparkSession, folder: str) -> DataFrame:
     return rsvp_state.event_headcount(latest_rsvp_state(spark, folder))
 
 
+def event_yes_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event: the running count of current yes answers by hour until the event starts."""
+    return rsvp_state.yes_timeline(_wide_cols(spark, folder, ["rsvp_id", "mtime", "response", "event_id", "time"]))
+
+
 def response_flips(spark: SparkSession, folder: str) -> DataFrame:
     """RSVPs whose answer changed, with first and last answer and number of changes."""
     return rsvp_state.response_flips(_wide_cols(spark, folder, ["rsvp_id", "mtime", "response"]))
@@ -206,6 +211,16 @@ def group_member_components(spark: SparkSession, folder: str) -> DataFrame:
     return graph.connected_components(_detail(spark, folder, ["group_id", "member_id"]))
 
 
+def member_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the members first seen in a week, how many are active in each later week."""
+    return counts.retention_cohorts(with_leaves(read_topic(spark, folder), ["member_id"], keep=["timestamp"]))
+
+
+def topic_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of group topics that occur together on groups far more often than chance (resolves the number of groups first)."""
+    return counts.topic_pairs(_detail(spark, folder, ["group_id", "group_topics"]))
+
+
 def group_weekly_new_members(spark: SparkSession, folder: str) -> DataFrame:
     """Per group and ISO week: members seen there for the first time, and members so far."""
     return counts.weekly_new_members(with_leaves(read_topic(spark, folder), ["group_id", "member_id"], keep=["timestamp"]))

@@ -10,6 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def newest_batch_query(table: str) -> str:
+    """The rows of the greatest ``batch_id`` as a subquery, so the database picks them and sends no others."""
+    return f"(SELECT * FROM {table} WHERE batch_id = (SELECT max(batch_id) FROM {table})) newest"
+
+
+def read_newest_batch_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str]) -> DataFrame:
+    """The changelog rows of the newest micro-batch, as a dashboard refresh needs them."""
+    return spark.read.jdbc(url, newest_batch_query(table), properties=properties)
+
+
 def read_changelog_jdbc(
     spark: SparkSession,
     url: str,
