@@ -9,8 +9,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
+from pathlib import Path
 
 from rsvpflow.plans import analytics, changelog, streams, topic
+from rsvpflow.sinks import append_batch_jdbc, append_documents
 
 MODULES = [topic, changelog, streams, analytics]
 
@@ -27,6 +30,19 @@ def jobs() -> dict:
     return found
 
 
+def store_writers(args: argparse.Namespace) -> dict:
+    """Writers for the stores that the options name; without them the application keeps Parquet tables."""
+    found = {}
+    if args.documents:
+        found["archive_writer"] = lambda batch, batch_id: append_documents(
+            batch, batch_id, args.documents, args.database, args.collection)
+    if args.jdbc_url:
+        properties = json.loads(Path(args.jdbc_properties).read_text()) if args.jdbc_properties else {}
+        found["changelog_writer"] = lambda batch, batch_id: append_batch_jdbc(
+            batch, batch_id, args.jdbc_url, args.jdbc_table, properties)
+    return found
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="rsvpflow")
     sub = parser.add_subparsers(dest="cmd", required=True)
@@ -44,6 +60,12 @@ def main(argv: list[str] | None = None) -> None:
     app.add_argument("--starting", default="latest")
     app.add_argument("--share-counts", action="store_true",
                      help="feed the changelog and the console from one count query")
+    app.add_argument("--documents", help="document store for the archive: a MongoDB address or a folder for JSON documents")
+    app.add_argument("--database")
+    app.add_argument("--collection")
+    app.add_argument("--jdbc-url", help="SQL database for the changelog")
+    app.add_argument("--jdbc-table", default="response_counts")
+    app.add_argument("--jdbc-properties", help="JSON file with user, password and driver")
     app.add_argument("--master")
     args = parser.parse_args(argv)
 
@@ -69,7 +91,7 @@ def main(argv: list[str] | None = None) -> None:
     root = args.root.rstrip("/")
     paths = AppPaths(f"{root}/archive", f"{root}/changelog", f"{root}/checkpoints")
     run_app(lambda: kafka_stream(spark, args.servers, args.topic, args.starting), paths,
-            share_counts=args.share_counts)
+            share_counts=args.share_counts, **store_writers(args))
 
 
 if __name__ == "__main__":

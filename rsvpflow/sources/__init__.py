@@ -11,7 +11,7 @@ from rsvpflow.sources.tables import (
     table_path,
 )
 from rsvpflow.sources.kafka import kafka_stream, kafka_batch
-from rsvpflow.sources.jdbc import read_changelog_jdbc
+from rsvpflow.sources.jdbc import read_changelog_jdbc, read_newest_batch_jdbc
 
 __all__ = [
     "kafka_batch",
@@ -20,6 +20,7 @@ __all__ = [
     "read_changelog",
     "read_changelog_jdbc",
     "read_feed",
+    "read_newest_batch_jdbc",
     "read_topic",
     "stream_changelog",
     "stream_feed",
