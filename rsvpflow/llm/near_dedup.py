@@ -11,7 +11,9 @@ enough are linked, and linked documents form groups.
    overlap, for small sets too, as their empty bins borrow independently.
 3. In a bucket, documents are compared with its first one only: a star, not all
    pairs. Buckets that still hold several groups get a second round of stars.
-4. Each candidate pair is confirmed on the full sets.
+4. Documents of buckets that hold several groups even then are joined exactly:
+   linked sets share one of their rarest shingles, so those are the join key.
+5. Each candidate pair is confirmed on the full sets.
 
 Documents with equal sets are one class from the start, so copies cost nothing.
 """
@@ -19,10 +21,11 @@ Documents with equal sets are one class from the start, so copies cost nothing.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
 from rsvpflow.llm.texts import map_texts
 from rsvpflow.operators.components import connected_components
@@ -37,6 +40,12 @@ PERCENT = 85
 #: Bands and bins of a band. Sets with 85 % in common miss all bands in about 3 of a million cases.
 BANDS, ROWS = 40, 8
 
+#: Slots in which shingles are counted to tell rare ones. Fewer slots cost time, never links.
+SLOTS = 1 << 20
+
+#: 64-bit words of the parity bitmap that bounds how much two sets have in common.
+PARITY_WORDS = 16
+
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _WORD_STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -192,7 +201,11 @@ def near_duplicates(
 
     more = materialize(_confirmed(_left_over(shared, groups, percent), sets, percent), "near-dedup")
     if not more.isEmpty():
-        groups = connected_components(links.union(more))
+        links = links.union(more)
+        groups = connected_components(links)
+    rest = materialize(_confirmed(_across_groups(shared, groups, sets, percent), sets, percent), "near-dedup")
+    if not rest.isEmpty():
+        groups = connected_components(links.union(rest))
     found = classes.join(groups, classes["rep"] == groups["node"], "left").select(
         "class", F.coalesce("component", "rep").alias("component"))
     out = features.select(id_col, "n_shingles", "class").join(found, "class", "left")
@@ -200,18 +213,28 @@ def near_duplicates(
     return out.select(id_col, "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col(id_col)).alias("kept"))
 
 
+def _grouped(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """The entries of all buckets, each with its group ``g``."""
+    return shared.join(groups, F.col("e.rep") == F.col("node"), "left").select(
+        "bucket", F.struct(F.col("e.rep").alias("rep"), F.col("e.n").alias("n"), F.coalesce("component", "e.rep").alias("g")).alias("e"))
+
+
+def _mixed(entries: DataFrame, key: str) -> DataFrame:
+    """The entries whose ``key`` is shared by several groups, with the largest of those as ``main``."""
+    sizes = entries.groupBy(key, "e.g").agg(F.count(F.lit(1)).alias("members"))
+    largest = sizes.groupBy(key).agg(F.max(F.struct("members", "g")).alias("top"), F.count(F.lit(1)).alias("groups"))
+    return entries.join(largest.where("groups > 1").select(key, F.col("top.g").alias("main")), key)
+
+
 def _left_over(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Second stars for buckets that still hold several groups.
 
     What stands outside the bucket's largest group meets three members of that
     group and one from outside, drawn by a hash that differs from bucket to
-    bucket. A linked pair shares about ten buckets, so it gets many such draws.
+    bucket. This joins most groups that belong together at little cost, and
+    leaves few pairs to the exact join.
     """
-    entries = shared.join(groups, F.col("e.rep") == F.col("node"), "left").select(
-        "bucket", F.struct(F.col("e.rep").alias("rep"), F.col("e.n").alias("n"), F.coalesce("component", "e.rep").alias("g")).alias("e"))
-    sizes = entries.groupBy("bucket", "e.g").agg(F.count(F.lit(1)).alias("members"))
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("members", "g")).alias("top"), F.count(F.lit(1)).alias("groups"))
-    entries = materialize(entries.join(largest.where("groups > 1").select("bucket", F.col("top.g").alias("main")), "bucket"), "near-dedup")
+    entries = materialize(_mixed(_grouped(shared, groups), "bucket"), "near-dedup")
     inside = F.col("e.g") == F.col("main")
     draw = lambda seed, chosen: F.min(F.when(chosen, F.struct(F.xxhash64(F.lit(seed), "bucket", "e.rep"), "e")))["e"]
     drawn = entries.groupBy("bucket").agg(F.array(*(draw(i, inside) for i in range(3)), draw(3, ~inside)).alias("drawn"))
@@ -220,6 +243,80 @@ def _left_over(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     return pairs.where(_near_in_size(percent)).select("a", "b").distinct()
 
 
+def _slot(values: np.ndarray) -> np.ndarray:
+    return (values % np.uint64(SLOTS)).astype(np.int64)
+
+
+def _slot_counts(sets: DataFrame) -> np.ndarray:
+    """How many shingles of all sets fall into each slot: at least as many as there are sets with the shingle."""
+
+    def count(batches):
+        total = np.zeros(SLOTS, dtype=np.int64)
+        for batch in batches:
+            for packed in batch.column(0):
+                np.add.at(total, _slot(np.frombuffer(packed.as_py(), dtype=np.uint64)), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
+
+    found = sets.select("shingles").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
+    counts = np.ones(SLOTS, dtype=np.int64)
+    counts[found.column(0).to_numpy()] = found.column(1).to_numpy()
+    return counts
+
+
+def rarest(values: np.ndarray, counts: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Shingles, of which a linked set has at least one, and how many of the set's follow from there on.
+
+    All sets rank their shingles alike, rare ones first. A linked set has
+    ``percent`` of this one's, so their first common one has that many from there
+    on. Shingles that no other set has are left out.
+    """
+    own = counts[_slot(values)]
+    order = np.lexsort((values, own))[: len(values) * (100 - percent) // 100 + 1]
+    return [(int(values[i].astype(np.int64)), len(values) - at) for at, i in enumerate(order) if own[i] > 1]
+
+
+def parity(values: np.ndarray) -> list[int]:
+    """A bitmap of which shingles flip one bit each: two sets differ in at least as many shingles as their bitmaps in bits."""
+    odd = np.bincount((mixed(values) % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
+def _across_groups(shared: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Every pair of different groups that may be linked, among the documents of buckets that hold several groups.
+
+    Both share a shingle that is among the rarest of each. Pairs are left out only
+    if sizes, ranks or bitmaps prove that they have too little in common.
+    """
+    mixed_up = _mixed(_grouped(shared, groups), "bucket").select("e.rep", "e.g").distinct()
+    own = materialize(sets.join(mixed_up, "rep"), "near-dedup")
+    counts = sets.sparkSession.sparkContext.broadcast(_slot_counts(own))
+
+    def keys(batches):
+        for batch in batches:
+            values = [np.frombuffer(packed.as_py(), dtype=np.uint64) for packed in batch.column("shingles")]
+            found = [[{"shingle": shingle, "left": left} for shingle, left in rarest(v, counts.value, percent)] for v in values]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("rep"), batch.column("g"), pa.array(map(len, values), pa.int64()), pa.array(map(parity, values), pa.list_(pa.int64())),
+                 pa.array(found, pa.list_(pa.struct([("shingle", pa.int64()), ("left", pa.int64())])))], ["rep", "g", "n", "bits", "rare"])
+
+    fields = [own.schema["rep"], own.schema["g"], StructField("n", LongType()), StructField("bits", ArrayType(LongType())),
+              StructField("rare", ArrayType(StructType([StructField("shingle", LongType()), StructField("left", LongType())])))]
+    found = own.select("rep", "g", "shingles").mapInArrow(keys, StructType(fields)).select("rep", "g", "n", "bits", F.explode("rare").alias("r"))
+    entries = found.select(F.col("r.shingle").alias("shingle"), F.struct("rep", "g", "n", "bits", F.col("r.left").alias("left")).alias("e"))
+    entries = materialize(_mixed(materialize(entries, "near-dedup"), "shingle"), "near-dedup")
+
+    outside = entries.where("e.g <> main").select("shingle", F.col("e").alias("x"))
+    both = F.col("x.n") + F.col("y.n")
+    apart = sum((F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])) for i in range(PARITY_WORDS)), F.lit(0))
+    possible = (
+        (F.col("x.g") != F.col("y.g")) & (F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent)
+        & (F.least("x.left", "y.left") * (100 + percent) >= both * percent) & (apart * (100 + percent) <= both * (100 - percent)))
+    everyone = entries.select(F.col("shingle").alias("_shingle"), F.col("e").alias("y"))
+    pairs = outside.join(everyone, (F.col("shingle") == F.col("_shingle")) & possible)
+    return pairs.select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct()
+
+
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that lead their group, with their own columns."""
     dropped = near_duplicates(docs, id_col, text_col).where("not kept").select(F.col(id_col).alias("_dropped")).distinct()

@@ -1,6 +1,6 @@
 import random
 
-from rsvpflow.llm.near_dedup import drop_near_duplicates, near_duplicates
+from rsvpflow.llm.near_dedup import Index, drop_near_duplicates, near_duplicates
 
 SCHEMA = "doc_id long, text string, class string"
 
@@ -55,3 +55,15 @@ def test_matches_brute_force(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_few_links_among_many_documents_of_one_template(spark):
+    """All pairs have 84 % in common and meet in few, crowded buckets; only the planted pairs are linked."""
+    dice = random.Random(4)
+    template = [f"t{i}" for i in range(200)]
+    rows = [(i, " ".join(template + [f"d{i}x{k}" for k in range(18)]), "x") for i in range(400)]
+    for i in dice.sample(range(400), 12):
+        rows.append((1000 + i, rows[i][1] + " and more", "x"))
+    dice.shuffle(rows)
+    found = results(near_duplicates(spark.createDataFrame(rows, SCHEMA), index=Index(bands=2, rows=1)))
+    assert {i: group for i, (_, group, _) in found.items()} == {i: i % 1000 for i, _, _ in rows}
