@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
-from rsvpflow.llm.texts import map_texts, utf8
+from rsvpflow.llm.texts import ROW, map_texts, numbered, utf8
 
 #: Words of a window; an item with fewer words is one window.
 WINDOW_WORDS = 10
@@ -148,8 +148,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, **columns) -> DataFrame
     return found.withColumn("s", _summary("spans")).select(found.columns[0], "n_words", "s.*")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` in which no window of a test item occurs, with their own columns."""
-    bad = contamination(docs, benchmark, id_col=id_col, text_col=text_col).where("contaminated")
-    bad = bad.select(F.col(id_col).alias("_bad")).distinct()
-    return docs.join(bad, F.col(id_col).eqNullSafe(F.col("_bad")), "left_anti")
+    rows = numbered(docs, "decontamination")
+    bad = contamination(rows, benchmark, id_col=ROW, text_col=text_col).where("contaminated").select(ROW)
+    return rows.join(bad, ROW, "left_anti").drop(ROW)

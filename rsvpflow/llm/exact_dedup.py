@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField
 
-from rsvpflow.llm.texts import map_texts, utf8
+from rsvpflow.llm.texts import ROW, map_texts, numbered, utf8
 from rsvpflow.session import materialize
 
 #: Bytes hashed, and compared, at a time.
@@ -142,6 +142,8 @@ def exact_dedup(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with their own columns; of a group's rows the one with the largest id."""
-    dropped = exact_dedup(docs, id_col, text_col).where("not kept").select(F.col(id_col).alias("_dropped")).distinct()
-    return docs.join(dropped, F.col(id_col).eqNullSafe(F.col("_dropped")), "left_anti")
+    """One row of ``docs`` for each text, with its own columns: that with the largest id, and any one of several with that id."""
+    rows = numbered(docs, "exact-dedup")
+    keyed = rows.select(F.struct(F.col(id_col).alias("id"), ROW).alias("key"), F.col(text_col).alias("text"))
+    dropped = exact_dedup(keyed, "key", "text").where("not kept").select(f"key.{ROW}")
+    return rows.join(dropped, ROW, "left_anti").drop(ROW)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
-from rsvpflow.llm.texts import map_texts
+from rsvpflow.llm.texts import ROW, map_texts, numbered
 from rsvpflow.operators.components import connected_components
 from rsvpflow.session import materialize
 
@@ -318,6 +318,15 @@ def _across_groups(shared: DataFrame, groups: DataFrame, sets: DataFrame, percen
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that lead their group, with their own columns."""
-    dropped = near_duplicates(docs, id_col, text_col).where("not kept").select(F.col(id_col).alias("_dropped")).distinct()
-    return docs.join(dropped, F.col(id_col).eqNullSafe(F.col("_dropped")), "left_anti")
+    """One row of ``docs`` for each group, with its own columns: that with the least id, and any one of several with that id.
+
+    A row without an id stays only if its whole group has none.
+    """
+    rows = numbered(docs, "near-dedup")
+    found = materialize(near_duplicates(rows, ROW, text_col).select(ROW, "component_id"), "near-dedup")
+    several = found.groupBy("component_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("component_id")
+    members = rows.select(ROW, F.col(id_col).alias("id")).join(found.join(several, "component_id"), ROW)
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", ROW))[ROW]
+    leaders = members.groupBy("component_id").agg(first.alias("leader"))
+    dropped = members.join(leaders, "component_id").where(F.col(ROW) != F.col("leader")).select(ROW)
+    return rows.join(dropped, ROW, "left_anti").drop(ROW)

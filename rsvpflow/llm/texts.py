@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from rsvpflow.session import materialize
+
+#: The column that ``numbered`` adds.
+ROW = "_row"
+
 #: Texts are handed to the function in slices of about this many bytes, so a
 #: batch of very long texts does not multiply in a worker's memory.
 SLICE_BYTES = 8 << 20
@@ -20,6 +25,11 @@ def utf8(column: Column) -> Column:
     return F.coalesce(column.cast("string"), F.lit("")).cast("binary")
 
 
+def numbered(df: DataFrame, job: str) -> DataFrame:
+    """The rows of ``df`` with a number of their own in ``ROW``, written out so that each keeps it."""
+    return materialize(df.withColumn(ROW, F.monotonically_increasing_id()), job)
+
+
 def _slices(texts: pa.Array) -> Iterator[list[bytes]]:
     part, size = [], 0
     for text in texts:

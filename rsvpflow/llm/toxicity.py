@@ -272,5 +272,6 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that score under 0.5, with their own columns."""
-    bad = score_documents(docs, labels).where("predicted = 1").select(F.col("doc_id").alias("_bad")).distinct()
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("_bad")), "left_anti")
+    texts, toxic = training_rows(docs, labels, may_learn=~held_out())
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return tag_documents(rows, fit(texts, toxic), "row").where("score < 0.5").select("row.*")
