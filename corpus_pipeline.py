@@ -13,6 +13,13 @@ from rsvpflow.llm.queries import ranks_path, table
 from rsvpflow.session import materialize
 
 
+#: Least share of common wording, in percent, of which only one document stays.
+NEAR_PERCENT = 80
+
+#: Bands and bins of a band: documents with that share in common miss all bands in about 8 of a million cases.
+NEAR_BANDS = (50, 7)
+
+
 def clean_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic documents."""
     return toxicity.drop_toxic(docs, table(spark, sf_dir, "labels"))
@@ -25,7 +32,7 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def distinct_wording(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group with nearly the same wording."""
-    return near_dedup.drop_near_duplicates(docs)
+    return near_dedup.drop_near_duplicates(docs, percent=NEAR_PERCENT, index=near_dedup.Index(*NEAR_BANDS))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

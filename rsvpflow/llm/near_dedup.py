@@ -317,13 +317,15 @@ def _across_groups(shared: DataFrame, groups: DataFrame, sets: DataFrame, percen
     return pairs.select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct()
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT, index: Index | None = None
+) -> DataFrame:
     """One row of ``docs`` for each group, with its own columns: that with the least id, and any one of several with that id.
 
     A row without an id stays only if its whole group has none.
     """
     rows = numbered(docs, "near-dedup")
-    found = materialize(near_duplicates(rows, ROW, text_col).select(ROW, "component_id"), "near-dedup")
+    found = materialize(near_duplicates(rows, ROW, text_col, percent, index).select(ROW, "component_id"), "near-dedup")
     several = found.groupBy("component_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("component_id")
     members = rows.select(ROW, F.col(id_col).alias("id")).join(found.join(several, "component_id"), ROW)
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", ROW))[ROW]
