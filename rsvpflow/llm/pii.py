@@ -60,9 +60,9 @@ def entity_type(entity: Column) -> Column:
     return kind
 
 
-def _stream(entity: Column, key: str, attempt: Column) -> Column:
+def _stream(entity: Column, key: str, attempt: int) -> Column:
     """Hexadecimal digits that depend on key, entity and attempt; longer than any entity but an extreme one."""
-    part = lambda i: F.sha2(F.concat_ws("\x00", F.lit(key), F.lit(str(i)), attempt.cast("string"), entity), 256)
+    part = lambda i: F.sha2(F.concat_ws("\x00", F.lit(key), F.lit(str(i)), F.lit(str(attempt)), entity), 256)
     return F.concat(*(part(i) for i in range(4)))
 
 
@@ -83,20 +83,24 @@ def _picked(options: list[str], stream: Column, at: int) -> Column:
     return F.element_at(F.array(*map(F.lit, options)), number % len(options) + 1)
 
 
-def _name(entity: Column, stream: Column) -> Column:
-    """Title, a given name of its gender if there was one, and a family name, in the script of the entity."""
+def _name(entity: Column, stream: Column, attempt: int) -> Column:
+    """Title, a given name of its gender if there was one, and a family name, in the script of the entity.
+
+    Each attempt makes family names longer by a syllable, so they never run out.
+    """
+    places = range(5, 5 + 4 * min(4 + attempt, 60), 4)
     title = F.regexp_extract(entity, r"^(\S+) ", 1)
     female = F.regexp_replace(title, r"\.", "").isin(FEMALE_TITLES)
     made = F.lit(None).cast("string")
     for script, holds in (("latin", F.lit(True)), ("cyrillic", entity.rlike(r"\p{IsCyrillic}"))):
         given = F.when(female, _picked(GIVEN["f", script], stream, 1)).otherwise(_picked(GIVEN["m", script], stream, 1))
-        family = F.initcap(F.concat(*(_picked(SYLLABLES[script], stream, at) for at in (5, 9, 13, 17))))
+        family = F.initcap(F.concat(*(_picked(SYLLABLES[script], stream, at) for at in places)))
         full = F.when(F.size(F.split(entity, " ")) > 2, F.concat_ws(" ", title, given, family)).otherwise(F.concat_ws(" ", title, family))
         made = F.when(holds, full).otherwise(made)
     return made
 
 
-def surrogate(entity: Column, kind: Column, key: str, attempt: Column) -> Column:
+def surrogate(entity: Column, kind: Column, key: str, attempt: int) -> Column:
     """An invented entity of the same type and format."""
     stream = _stream(entity, key, attempt)
     number = lambda at: (F.conv(F.substring(stream, at, 6), 16, 10).cast("int") % 254 + 1).cast("string")
@@ -104,7 +108,7 @@ def surrogate(entity: Column, kind: Column, key: str, attempt: Column) -> Column
     mail = F.concat(_redrawn(F.regexp_extract(entity, r"^(.*)\.[A-Za-z]+$", 1), stream, LETTERS), host)
     return (
         F.when(kind == "email", mail).when(kind == "ip", F.concat_ws(".", *(number(at) for at in (1, 7, 13, 19))))
-        .when(kind == "secret", _redrawn(entity, stream, HEX_LETTERS)).when(kind == "name", _name(entity, stream))
+        .when(kind == "secret", _redrawn(entity, stream, HEX_LETTERS)).when(kind == "name", _name(entity, stream, attempt))
         .otherwise(_redrawn(entity, stream, LETTERS)))
 
 
@@ -116,7 +120,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """
     known = entities.select("entity").distinct().withColumn("kind", entity_type(F.col("entity")))
     attempt = 0
-    state = materialize(known.withColumn("surrogate", surrogate(F.col("entity"), F.col("kind"), key, F.lit(0))), "surrogates")
+    state = materialize(known.withColumn("surrogate", surrogate(F.col("entity"), F.col("kind"), key, 0)), "surrogates")
     while True:
         owners = state.groupBy("surrogate").agg(F.min("entity").alias("owner"), F.count(F.lit(1)).alias("n")).where("n > 1")
         lost = state.join(owners, "surrogate").where("entity <> owner").select("entity")
@@ -125,7 +129,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         if again.isEmpty():
             return state
         attempt += 1
-        fresh = surrogate(F.col("entity"), F.col("kind"), key, F.lit(attempt))
+        fresh = surrogate(F.col("entity"), F.col("kind"), key, attempt)
         state = materialize(state.join(again, "entity", "left").select(
             "entity", "kind", F.when(F.col("again"), fresh).otherwise(F.col("surrogate")).alias("surrogate")), "surrogates")
 

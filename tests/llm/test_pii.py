@@ -1,5 +1,6 @@
 import re
 
+from rsvpflow.llm import pii
 from rsvpflow.llm.pii import assign_surrogates, replace_entities
 
 #: All personal data here is made up for the test.
@@ -30,3 +31,11 @@ def test_clashes_are_resolved(spark):
     rows = assign_surrogates(spark.createDataFrame([*names, *names], "entity string"), "key").collect()
     assert len(rows) == len(names) == len({r["surrogate"] for r in rows})
     assert not {r["surrogate"] for r in rows} & {n for n, in names}
+
+
+def test_more_names_than_short_surrogates(spark, monkeypatch):
+    """With two syllables there are 16 family names of four; the names are made up for the test."""
+    monkeypatch.setitem(pii.SYLLABLES, "latin", ["ba", "den"])
+    names = [(f"Mr K{a}{b}",) for a in "aeiou" for b in "lmnrstvx"]
+    rows = assign_surrogates(spark.createDataFrame(names, "entity string"), "key").collect()
+    assert len({r["surrogate"] for r in rows}) == len(names)
