@@ -22,10 +22,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
 from pyspark.sql.window import Window
 
-from rsvpflow.llm.texts import map_texts, utf8
+from rsvpflow.llm.texts import utf8
 from rsvpflow.session import materialize, run_dir
 
 #: Begins every record.
@@ -40,19 +39,24 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def plan_records(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", least_bytes: int = 0) -> DataFrame:
-    """``page_id``, ``payload_digest``, ``payload_bytes`` and, for revisits, ``refers_to`` of every page.
+def _digest(payload: F.Column) -> F.Column:
+    """``digest`` as a column: five hexadecimal digits make four of base32."""
+    parts = (F.lpad(F.conv(F.substring(F.sha1(payload), at, 5), 16, 32), 4, "0") for at in range(1, 41, 5))
+    return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
-    Payloads under ``least_bytes`` are always written out.
+
+def plan_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", least_bytes: int = 0) -> DataFrame:
+    """``id``, ``url``, ``html``, ``payload_digest``, ``payload_bytes`` and, for revisits, ``refers_to`` of every page.
+
+    One row per row of ``pages``, whose ids may repeat or be null. Payloads under
+    ``least_bytes`` are always written out.
     """
-    prints = map_texts(pages, id_col, html_col, lambda texts: [(digest(t), str(len(t))) for t in texts],
-                       [StructField("payload_digest", StringType()), StructField("payload_bytes", StringType())])
-    prints = prints.select(F.col(id_col).alias("page_id"), "payload_digest", F.col("payload_bytes").cast("long").alias("payload_bytes"))
-    prints = materialize(prints, "warc")
-    first = prints.where(F.col("payload_bytes") >= least_bytes).groupBy("payload_digest").agg(
-        F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    refers = F.when(F.col("payload_bytes") >= least_bytes, F.when(F.col("first") < F.col("page_id"), F.col("first")))
-    return prints.join(first, "payload_digest", "left").select("page_id", "payload_digest", "payload_bytes", refers.alias("refers_to"))
+    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"), utf8(F.col(html_col)).alias("html"))
+    rows = rows.withColumn("payload_digest", _digest(F.col("html"))).withColumn("payload_bytes", F.length("html").cast("long"))
+    first = rows.where(F.col("payload_bytes") >= least_bytes).groupBy("payload_digest").agg(
+        F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    later = (F.col("payload_bytes") >= least_bytes) & (F.col("id").isNull() | (F.col("first") < F.col("id")))
+    return rows.join(first, "payload_digest", "left").withColumn("refers_to", F.when(later, F.col("first"))).drop("first")
 
 
 def _line(name: str, value) -> F.Column:
@@ -64,16 +68,16 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     """Write one record per page to archives in the folder ``path``, which must not exist.
 
     A null payload counts as empty, a null URL is left out. Line breaks in a URL
-    are written as blanks, since they would end its header line. Pages need an id.
+    are written as blanks, since they would end its header line. Every row makes one
+    record; one without an id gets a random record id.
     """
-    plan = plan_records(pages, id_col, html_col, least_bytes).withColumnRenamed("page_id", "_page")
     uri = lambda page: F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
-    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"), utf8(F.col(html_col)).alias("html"))
-    rows = rows.join(plan, F.col("id") == F.col("_page"))
+    rows = plan_records(pages, id_col, url_col, html_col, least_bytes)
+    record = F.coalesce(uri(F.col("id")), F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")))
     revisit = F.col("refers_to").isNotNull()
     body = F.when(revisit, F.lit("")).otherwise(F.col("html").cast("string"))
     header = F.concat(
-        F.lit(VERSION), _line("WARC-Type", F.when(revisit, "revisit").otherwise("response")), _line("WARC-Record-ID", uri(F.col("id"))),
+        F.lit(VERSION), _line("WARC-Type", F.when(revisit, "revisit").otherwise("response")), _line("WARC-Record-ID", record),
         F.coalesce(_line("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]", " ")), F.lit("")),
         F.coalesce(_line("WARC-Refers-To", uri(F.col("refers_to"))), F.lit("")),
         _line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("payload_digest"))),
@@ -186,7 +190,8 @@ def archive_round_trip(pages: DataFrame) -> DataFrame:
     path = run_dir(pages.sparkSession, "archives")
     write_archives(pages, path)
     records = read_archives(pages.sparkSession, path)
-    page = lambda name: F.regexp_extract(F.col("fields")[name], r"<urn:page:(.*)>", 1).cast(pages.schema["page_id"].dataType)
+    page = lambda name: F.when(F.col("fields")[name].startswith("<urn:page:"), F.regexp_extract(
+        F.col("fields")[name], r"<urn:page:(.*)>", 1)).cast(pages.schema["page_id"].dataType)
 
     sha1 = F.pandas_udf(lambda payloads: payloads.map(digest), "string")
     kind = F.col("fields")["warc-type"]

@@ -42,3 +42,10 @@ def test_archives_split_into_blocks(spark):
 
 def test_empty_table(spark):
     assert archive_round_trip(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_every_row_makes_one_record(spark):
+    rows = [(1, "u", "old", "x"), (1, "u", "a longer, newer page", "x"), (None, "u", "old", "x"), (None, "u", "alone", "x"), (None, "u", "alone", "x"), (2, "u", "last", "x")]
+    got = archive_round_trip(spark.createDataFrame(rows, SCHEMA).coalesce(1)).collect()
+    want = [(i, len(h), digest(h.encode()), "revisit" if (i, h) == (None, "old") else "response", 1 if (i, h) == (None, "old") else None) for i, _, h, _ in rows]
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
