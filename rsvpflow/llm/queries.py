@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rsvpflow.llm import bpe, decontaminate, exact_dedup, licenses, lm, near_dedup, pii, toxicity, url_rules, warc
+from rsvpflow.llm import (
+    bpe, decontaminate, exact_dedup, licenses, lm, metric_tree, near_dedup, pii, toxicity, url_rules, vector_codes, warc)
 from rsvpflow.sources.tables import table_path
 
 
@@ -68,3 +70,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its personal data replaced by surrogates."""
     return pii.replace_entities(table(spark, folder, "documents"), key=os.environ.get("SURROGATE_KEY", "public"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    return metric_tree.top_matches(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code under codebooks fitted to all vectors."""
+    return vector_codes.compress(table(spark, folder, "embeddings"))
