@@ -46,6 +46,9 @@ SLOTS = 1 << 20
 #: 64-bit words of the parity bitmap that bounds how much two sets have in common.
 PARITY_WORDS = 16
 
+#: Sets whose rarest shingles are worked out at a time.
+SETS_AT_ONCE = 256
+
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _WORD_STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -162,9 +165,10 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             out.append(100 * common >= percent * (len(x) + len(y) - common))
         return pd.Series(out, dtype=bool)
 
-    a = sets.select(F.col("rep").alias("a"), F.col("shingles").alias("sa"))
-    b = sets.select(F.col("rep").alias("b"), F.col("shingles").alias("sb"))
-    return pairs.join(a, "a").join(b, "b").where(linked("sa", "sb")).select("a", "b")
+    # Only sets that occur in a pair are moved; written out, the pairs have a known size and small ones are broadcast.
+    pairs = materialize(pairs, "near-dedup")
+    side = lambda c: sets.join(pairs.select(F.col(c).alias("rep")).distinct(), "rep", "left_semi").select(F.col("rep").alias(c), F.col("shingles").alias(f"s{c}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(linked("sa", "sb")).select("a", "b")
 
 
 def _near_in_size(percent: int):
@@ -187,10 +191,10 @@ def near_duplicates(
     known = features.where("n_shingles > 0")
     classes = known.where(F.col(id_col).isNotNull()).groupBy("class").agg(F.min(id_col).alias("rep"))
     leaders = known.join(classes, (F.col(id_col) == F.col("rep")) & (known["class"] == classes["class"]), "left_semi")
-    entry = F.struct(F.col(id_col).alias("rep"), F.col("n_shingles").alias("n")).alias("e")
-    entries = leaders.select(F.explode("buckets").alias("bucket"), entry)
-    heads = entries.groupBy("bucket").agg(F.min("e").alias("head"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = materialize(entries.join(heads, "bucket"), "near-dedup")
+    entries = leaders.select(F.explode("buckets").alias("bucket"), F.col(id_col).alias("rep"), F.col("n_shingles").alias("n"))
+    heads = entries.groupBy("bucket").agg(F.min("rep").alias("head"), F.min_by("n", "rep").alias("head_n"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    entry, head = F.struct("rep", "n").alias("e"), F.struct(F.col("head").alias("rep"), F.col("head_n").alias("n")).alias("head")
+    shared = materialize(entries.join(heads, "bucket").select("bucket", entry, head), "near-dedup")
     sets = materialize(_sets(docs, shared.select("e.rep").distinct(), id_col, text_col), "near-dedup")
 
     first = shared.where("e.rep <> head.rep").select(
@@ -264,7 +268,7 @@ def _slot_counts(sets: DataFrame) -> np.ndarray:
     return counts
 
 
-def rarest(values: np.ndarray, counts: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def rarest(values: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Shingles, of which a linked set has at least one, and how many of the set's follow from there on.
 
     All sets rank their shingles alike, rare ones first. A linked set has
@@ -273,7 +277,8 @@ def rarest(values: np.ndarray, counts: np.ndarray, percent: int) -> list[tuple[i
     """
     own = counts[_slot(values)]
     order = np.lexsort((values, own))[: len(values) * (100 - percent) // 100 + 1]
-    return [(int(values[i].astype(np.int64)), len(values) - at) for at, i in enumerate(order) if own[i] > 1]
+    at = np.flatnonzero(own[order] > 1)
+    return values[order[at]].view(np.int64), len(values) - at
 
 
 def parity(values: np.ndarray) -> list[int]:
@@ -294,16 +299,20 @@ def _across_groups(shared: DataFrame, groups: DataFrame, sets: DataFrame, percen
 
     def keys(batches):
         for batch in batches:
-            values = [np.frombuffer(packed.as_py(), dtype=np.uint64) for packed in batch.column("shingles")]
-            found = [[{"shingle": shingle, "left": left} for shingle, left in rarest(v, counts.value, percent)] for v in values]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("rep"), batch.column("g"), pa.array(map(len, values), pa.int64()), pa.array(map(parity, values), pa.list_(pa.int64())),
-                 pa.array(found, pa.list_(pa.struct([("shingle", pa.int64()), ("left", pa.int64())])))], ["rep", "g", "n", "bits", "rare"])
+            for at in range(0, len(batch), SETS_AT_ONCE):
+                part = batch.slice(at, SETS_AT_ONCE)
+                values = [np.frombuffer(packed.as_py(), dtype=np.uint64) for packed in part.column("shingles")]
+                found = [rarest(v, counts.value, percent) for v in values]
+                owner = pa.array(np.repeat(np.arange(len(part)), [len(shingle) for shingle, _ in found]))
+                own = [part.column("rep"), part.column("g"), pa.array(map(len, values), pa.int64()), pa.array(map(parity, values), pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(
+                    [*(column.take(owner) for column in own), *(pa.array(np.concatenate(column)) for column in zip(*found, strict=True))],
+                    ["rep", "g", "n", "bits", "shingle", "left"])
 
     fields = [own.schema["rep"], own.schema["g"], StructField("n", LongType()), StructField("bits", ArrayType(LongType())),
-              StructField("rare", ArrayType(StructType([StructField("shingle", LongType()), StructField("left", LongType())])))]
-    found = own.select("rep", "g", "shingles").mapInArrow(keys, StructType(fields)).select("rep", "g", "n", "bits", F.explode("rare").alias("r"))
-    entries = found.select(F.col("r.shingle").alias("shingle"), F.struct("rep", "g", "n", "bits", F.col("r.left").alias("left")).alias("e"))
+              StructField("shingle", LongType()), StructField("left", LongType())]
+    found = own.select("rep", "g", "shingles").mapInArrow(keys, StructType(fields))
+    entries = found.select("shingle", F.struct("rep", "g", "n", "bits", "left").alias("e"))
     entries = materialize(_mixed(materialize(entries, "near-dedup"), "shingle"), "near-dedup")
 
     outside = entries.where("e.g <> main").select("shingle", F.col("e").alias("x"))

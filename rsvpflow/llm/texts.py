@@ -71,3 +71,17 @@ def map_texts(
     schema = StructType([df.schema[id_col], *fields])
     return df.select(F.col(id_col), utf8(F.col(text_col)).alias("_text")).mapInArrow(run, schema)
 
+
+
+def keep_texts(df: DataFrame, text_col: str, function: Callable[[list[bytes]], list[bool]]) -> DataFrame:
+    """The rows of ``df`` for whose UTF-8 text ``function`` says true, with their own columns. Null counts as empty."""
+    place = df.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for part in _slices(batch.column(place).fill_null("").cast(pa.binary())):
+                yield batch.slice(at, len(part)).filter(pa.array(function(part), pa.bool_()))
+                at += len(part)
+
+    return df.mapInArrow(run, df.schema)

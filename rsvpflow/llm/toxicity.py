@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -25,14 +26,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from rsvpflow.llm.decontaminate import WORD
-from rsvpflow.llm.texts import map_texts, utf8
+from rsvpflow.llm.texts import keep_texts, map_texts, utf8
 
 #: Labelled rows of either label that the model is fitted on, at most.
 SAMPLE_ROWS = 3000
 
-#: A row with a longer text is not used for fitting, so the sample's size is bounded; it is scored like any other.
+#: Of a longer text, fitting sees this many bytes in passages spread over the whole of it, so the sample's size is bounded.
+#: Scoring reads every text whole.
 SAMPLE_TEXT_BYTES = 20_000
 
+#: Passages that are taken of a long text.
+PASSAGES = 10
+
+#: Words times texts whose marginals are worked out together; longer texts go alone.
+CELLS = 1 << 20
+
 #: Lengths of the word beginnings that serve as features, beside the whole word.
 STEM_BYTES = (4, 5, 6)
 
@@ -94,10 +102,11 @@ class Field:
         order = sorted(range(len(emissions)), key=lambda i: -len(emissions[i]))
         lengths = np.array([len(emissions[i]) for i in order])
         result: list[np.ndarray] = [np.empty(0)] * len(emissions)
-        for at in range(0, len(order), 256):
-            part, own = order[at : at + 256], lengths[at : at + 256]
-            if not own[0]:
-                break
+        at = 0
+        while at < len(order) and lengths[at]:
+            together = max(min(CELLS // lengths[at], 256), 1)
+            part, own = order[at : at + together], lengths[at : at + together]
+            at += together
             table = np.zeros((own[0], len(part)))
             for column, i in enumerate(part):
                 table[: own[column], column] = emissions[i]
@@ -199,28 +208,33 @@ def _fit_score(model: Field, evidence: np.ndarray, toxic: np.ndarray) -> None:
     model.slope, model.offset = float(max(w[0], 0)), float(w[1])
 
 
+def passages(text: Column, most: int = SAMPLE_TEXT_BYTES, pieces: int = PASSAGES) -> Column:
+    """The text, or evenly spread passages of it with ``most`` bytes together if it is longer."""
+    size, length = most // pieces, F.length(text)
+    start = lambda i: (F.lit(i) * (length - size) / F.lit(pieces - 1)).cast("int") + 1
+    parts = [part for i in range(pieces) for part in (F.substring(text, start(i), F.lit(size)), F.lit(b"\n"))]
+    return F.when(length <= most, text).otherwise(F.concat(*parts))
+
+
 def training_rows(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, may_learn: Column | None = None) -> tuple[list, list]:
     """Texts and labels of at most ``rows`` rows per label, drawn by a hash of the id; rows without a label are passed over."""
     known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", (F.col("toxic") == 1).alias("bad"))
     known = known.where(may_learn) if may_learn is not None else known
     order = F.xxhash64(F.lit(17), "doc_id")
     drawn = known.where("bad").orderBy(order).limit(rows).union(known.where("not bad").orderBy(order).limit(rows))
-    texts = docs.select("doc_id", utf8(F.col("text")).alias("body")).where(F.length("body") <= SAMPLE_TEXT_BYTES)
+    texts = docs.select("doc_id", passages(utf8(F.col("text"))).alias("body"))
     found = texts.join(F.broadcast(drawn), "doc_id").select("body", "bad").collect()
     found.sort()
     return [bytes(r["body"]) for r in found], [r["bad"] for r in found]
 
 
-def tag_documents(docs: DataFrame, model: Field, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``score`` of every text and its toxic ``spans``, as start and end byte with the greatest marginal inside.
-
-    Null and empty texts have no spans and the score of a text without evidence.
-    """
+def _tagger(docs: DataFrame, model: Field) -> Callable[[list[bytes]], Iterator[tuple[Field, bytes, np.ndarray]]]:
+    """A function for tasks over ``docs`` that gives the marginals of every word of some texts."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     known: dict[bytes, float] = {}
 
-    def tag(texts: list[bytes]) -> list[tuple]:
-        field_, places, emissions = shared.value, [], []
+    def marginals(texts: list[bytes]) -> Iterator[tuple[Field, bytes, np.ndarray]]:
+        field_, emissions = shared.value, []
         if len(known) > 300_000:
             known.clear()
         for text in texts:
@@ -229,8 +243,20 @@ def tag_documents(docs: DataFrame, model: Field, id_col: str = "doc_id", text_co
                 known[w] = field_.emission(w)
             emissions.append(np.fromiter(map(known.__getitem__, words), dtype=float, count=len(words)))
         for text, own in zip(texts, field_.marginals(emissions), strict=True):
-            places.append((field_.score(own), _spans(text, own)))
-        return places
+            yield field_, text, own
+
+    return marginals
+
+
+def tag_documents(docs: DataFrame, model: Field, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``score`` of every text and its toxic ``spans``, as start and end byte with the greatest marginal inside.
+
+    Null and empty texts have no spans and the score of a text without evidence.
+    """
+    marginals = _tagger(docs, model)
+
+    def tag(texts: list[bytes]) -> list[tuple]:
+        return [(model_.score(own), _spans(text, own)) for model_, text, own in marginals(texts)]
 
     span = StructType([StructField("start", IntegerType()), StructField("end", IntegerType()), StructField("marginal", DoubleType())])
     return map_texts(docs, id_col, text_col, tag, [StructField("score", DoubleType()), StructField("spans", ArrayType(span))])
@@ -273,5 +299,5 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that score under 0.5, with their own columns."""
     texts, toxic = training_rows(docs, labels, may_learn=~held_out())
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    return tag_documents(rows, fit(texts, toxic), "row").where("score < 0.5").select("row.*")
+    marginals = _tagger(docs, fit(texts, toxic))
+    return keep_texts(docs, "text", lambda part: [model.score(own) < 0.5 for model, _, own in marginals(part)])

@@ -71,3 +71,21 @@ def test_a_word_of_copied_documents_does_not_mark_them_toxic():
     tags = token_tags(texts, [True] * 80 + [False] * 80)
     assert not any(tag.any() for tag in tags[:40])
     assert all(tag[2] for tag in tags[40:80])
+
+
+def test_learns_from_long_texts(spark):
+    """Made-up texts of more than the sample takes of each; half of them repeat an invented insult here and there."""
+    dice = random.Random(8)
+    words = ["".join(dice.choices("aeioulnrst", k=6)) for _ in range(300)]
+    docs = [(i, " ".join("grumbaoe" if i % 2 and dice.random() < 0.02 else dice.choice(words) for _ in range(3300))) for i in range(160)]
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in docs], "doc_id long, toxic int")
+    found = score_documents(spark.createDataFrame(docs, "doc_id long, text string"), labels).collect()
+    assert all(r["predicted"] == r["doc_id"] % 2 for r in found)
+
+
+def test_one_very_long_text_among_short_ones():
+    model = Field(moves=np.log(np.array([[0.9, 0.2], [0.3, 1.4]])))
+    emissions = [np.zeros(5)] * 300 + [np.zeros(2_000_000)]
+    found = model.marginals(emissions)
+    assert [len(own) for own in found] == [5] * 300 + [2_000_000]
+    assert np.allclose(found[0], model.marginals(emissions[:1])[0])
