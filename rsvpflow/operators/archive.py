@@ -7,11 +7,25 @@ from pyspark.sql import functions as F
 
 from rsvpflow.operators.counts import flag, response_counts
 from rsvpflow.operators.flatten import all_detail_null
-from rsvpflow.schemas import COUNT_KEYS, DETAIL_COLUMNS
+from rsvpflow.schemas import COUNT_KEYS, DETAIL_COLUMNS, DETAIL_PATHS, leaf
 
 ARCHIVE_COLUMNS = DETAIL_COLUMNS + ["batch_id"]
 
 
+def nested_messages(archive: DataFrame) -> DataFrame:
+    """Every detail row as an unkeyed topic record, nested as the messages were.
+
+    Flattening the records gives the same 22 columns again: numbers stay text with
+    their digits, and missing, empty and null topic lists stay apart. Null fields
+    are left out. The archive lacks the RSVP's id and time, so records have none.
+    """
+    parts: dict[str, list] = {}
+    for path in DETAIL_PATHS:
+        parts.setdefault(path.partition(".")[0], []).append(path)
+    fields = [F.struct(*(F.col(leaf(p)) for p in paths)).alias(top) if "." in paths[0] else F.col(top) for top, paths in parts.items()]
+    return archive.select(F.lit(None).cast("binary").alias("key"), F.encode(F.to_json(F.struct(*fields)), "UTF-8").alias("value"))
+
+
 def archive_response_counts(archive: DataFrame) -> DataFrame:
     return response_counts(archive, COUNT_KEYS)
 

@@ -78,6 +78,38 @@ def event_headcount(state: DataFrame) -> DataFrame:
     )
 
 
+def event_starts(wide: DataFrame) -> DataFrame:
+    """``start`` of each event in milliseconds: the ``time`` of its last message that has a valid one.
+
+    Messages without an RSVP id or a valid ``mtime`` are left out.
+    """
+    rows = wide.where("rsvp_id IS NOT NULL AND event_id IS NOT NULL").select(
+        "event_id", epoch_millis(F.col("mtime")).alias("at"), "timestamp", "partition", "offset", epoch_millis(F.col("time")).alias("start"))
+    order = F.struct("at", "timestamp", "partition", "offset")
+    return rows.where("at IS NOT NULL AND start IS NOT NULL").groupBy("event_id").agg(F.max_by("start", order).alias("start"))
+
+
+#: How long an event is taken to last, as messages carry no end.
+EVENT_MS = 3 * 3_600_000
+
+
+def double_bookings(state: DataFrame, starts: DataFrame, lasting_ms: int = EVENT_MS) -> DataFrame:
+    """Members whose current answer is yes to two events that overlap.
+
+    ``state`` is what ``latest_rsvp_state`` returns. One row per member and pair of
+    events, the earlier first. Events meet in slots as long as an event, so a
+    member's events are compared with those of neighbouring slots only.
+    """
+    attended = state.where("member_id IS NOT NULL AND event_id IS NOT NULL").where(is_answer("yes")).select("member_id", "event_id").distinct()
+    attended = attended.join(starts, "event_id").withColumn("slot", F.expr(f"start div {lasting_ms}"))
+    first = attended.select("member_id", F.explode(F.array("slot", F.col("slot") + 1)).alias("slot"),
+                            F.col("event_id").alias("event_a"), F.col("start").alias("a"))
+    pairs = first.join(attended.select("member_id", "slot", F.col("event_id").alias("event_b"), F.col("start").alias("b")), ["member_id", "slot"])
+    pairs = pairs.where(((F.col("a") < F.col("b")) | ((F.col("a") == F.col("b")) & (F.col("event_a") < F.col("event_b"))))
+                        & (F.col("b") - F.col("a") < lasting_ms))
+    return pairs.select("member_id", "event_a", "event_b", F.timestamp_millis("a").alias("start_a"), F.timestamp_millis("b").alias("start_b"))
+
+
 def yes_timeline(wide: DataFrame) -> DataFrame:
     """How an event's current yes answers add up, by UTC hour of ``mtime``, until the event starts.
 
@@ -102,9 +134,7 @@ def yes_timeline(wide: DataFrame) -> DataFrame:
         F.struct(F.col("joined").alias("event_id"), F.lit(1).alias("step")), F.struct(F.col("left").alias("event_id"), F.lit(-1).alias("step")))).alias("m"))
     steps = moves.where("m.event_id IS NOT NULL").groupBy("m.event_id", "hour").agg(F.sum("m.step").alias("step")).where("step <> 0")
     count = F.sum("step").over(Window.partitionBy("event_id").orderBy("hour"))
-    starts = rows.withColumn("start", epoch_millis(F.col("time"))).where("start IS NOT NULL AND event_id IS NOT NULL").groupBy(
-        "event_id").agg(F.max_by("start", order).alias("start"))
-    return steps.withColumn("yes_count", count).join(starts, "event_id", "left").where(
+    return steps.withColumn("yes_count", count).join(event_starts(wide), "event_id", "left").where(
         F.col("start").isNull() | (F.col("hour") * hour_ms < F.col("start"))
     ).select("event_id", F.timestamp_millis(F.col("hour") * hour_ms).alias("hour_start"), "yes_count")
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rsvpflow.operators import archive, changelog
-from rsvpflow.sources import read_archive, read_changelog
+from rsvpflow.operators.changelog_runs import changelog_gaps
+from rsvpflow.sources import read_appends, read_archive, read_changelog
 
 
 def max_batch_id(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,6 +64,11 @@ def archive_repeated_rows(spark: SparkSession, folder: str) -> DataFrame:
     return archive.archive_repeated_rows(read_archive(spark, folder))
 
 
+def changelog_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches that the changelog lost or repeated, told from its appends."""
+    return changelog_gaps(read_appends(spark, folder))
+
+
 def read_dashboard(spark: SparkSession, changelog_path: str):
     """The dashboard's grid and bars over a changelog written by the count
     stream: the newest batch comes from the writer's marker, so a refresh

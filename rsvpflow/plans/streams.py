@@ -11,20 +11,26 @@ Kafka source instead.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from rsvpflow.operators import backfill, feed
+from rsvpflow.operators.anonymise import with_member_tokens
+from rsvpflow.operators.archive import nested_messages
 from rsvpflow.operators.changelog import CHANGELOG_COLUMNS
+from rsvpflow.operators.changelog_runs import repaired_changelog
 from rsvpflow.operators.flatten import with_leaves
 from rsvpflow.operators.quality import mark_unusable
 from rsvpflow.schemas import ARCHIVE_SCHEMA, CHANGELOG_SCHEMA, COUNT_KEYS, DETAIL_COLUMNS, ENVELOPE_SCHEMA, FEED_SCHEMA
 from rsvpflow.session import run_dir
 from rsvpflow.sinks import kafka_records, overwrite_batch_ranges, path_exists, publish_records, write_table
-from rsvpflow.sources import read_changelog, read_feed, read_topic, stream_changelog, stream_feed, stream_topic
+from rsvpflow.sources import read_appends, read_archive, read_changelog, read_feed, read_topic, stream_changelog, stream_feed, stream_topic
 from rsvpflow.streaming import counts as stream_counts
-from rsvpflow.streaming import dedup, hourly, ingest, leaderboard
+from rsvpflow.streaming import dedup, hourly, ingest, leaderboard, sessions
 from rsvpflow.streaming.app import AppPaths, run_app
 from rsvpflow.streaming.archive import start_archive
 from rsvpflow.streaming.runner import DRAIN_TRIGGER, await_all
@@ -164,7 +170,7 @@ def kafka_publish(spark: SparkSession, folder: str, servers: str | None = None,
     servers the records land as Parquet in the shared folder."""
     base = root or run_dir(spark, "kafka_publish")
     records = kafka_records(read_changelog(spark, folder), CHANGELOG_COLUMNS)
-    publish_records(records, topic, servers, f"{base}/topic")
+    publish_records(records, topic, servers, f"{base}/topic", mode="overwrite")
     return spark.read.parquet(f"{base}/topic") if not servers else records
 
 
@@ -173,11 +179,54 @@ def feed_relay(spark: SparkSession, folder: str, servers: str | None = None, top
     """Relay valid feed lines to the topic in line order, one unkeyed record each."""
     base = root or run_dir(spark, "feed_relay")
     records = feed.relay_records(read_feed(spark, folder)).orderBy("line_id")
-    publish_records(records, topic, servers, f"{base}/topic")
+    publish_records(records, topic, servers, f"{base}/topic", mode="overwrite")
     landed = spark.read.parquet(f"{base}/topic") if not servers else records
     return landed.select("line_id", "key", "value").orderBy("line_id")
 
 
+def feed_relay_stream(spark: SparkSession, folder: str, servers: str | None = None, topic: str = "rsvps",
+                      root: str | None = None) -> DataFrame:
+    """Valid feed lines published as they arrive, with the micro-batch that published each."""
+    base = root or run_dir(spark, "feed_relay_stream")
+    _drain(ingest.start_relay(stream_feed(spark, folder), f"{base}/topic", f"{base}/checkpoint", DRAIN_TRIGGER, servers, topic))
+    schema = StructType([FEED_SCHEMA["line_id"], ENVELOPE_SCHEMA["key"], ENVELOPE_SCHEMA["value"], StructField("batch_id", LongType())])
+    return _landed(spark, f"{base}/topic", schema)
+
+
+def member_sessions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Each member's visits on the stream: first and last message, messages and events; late messages join their visit."""
+    base = root or run_dir(spark, "member_sessions")
+    _drain(sessions.start_sessions(stream_topic(spark, folder), f"{base}/table", f"{base}/checkpoint", DRAIN_TRIGGER))
+    return sessions.read_sessions(spark, f"{base}/table")
+
+
+def archive_replay(spark: SparkSession, folder: str, servers: str | None = None, topic: str = "rsvps", root: str | None = None) -> DataFrame:
+    """The detail archive published again as nested messages, one unkeyed record per row."""
+    base = root or run_dir(spark, "archive_replay")
+    records = nested_messages(read_archive(spark, folder))
+    publish_records(records, topic, servers, f"{base}/topic", mode="overwrite")
+    return spark.read.parquet(f"{base}/topic") if not servers else records
+
+
+def changelog_repair(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The changelog that records its appends, written anew with each batch once and totals that continue across runs."""
+    base = root or run_dir(spark, "changelog_repair")
+    write_table(repaired_changelog(read_appends(spark, folder)), f"{base}/changelog")
+    return spark.read.parquet(f"{base}/changelog")
+
+
+def archive_anonymised_export(spark: SparkSession, folder: str, secret: str | None = None, root: str | None = None) -> DataFrame:
+    """The detail archive as a table to share: members' names, photos and ids are gone, a token links a member's rows.
+
+    ``secret``, or else MEMBER_TOKEN_SECRET, decides the tokens. Without either a new
+    one is drawn, and tokens link rows of this export only.
+    """
+    base = root or run_dir(spark, "archive_export")
+    key = secret or os.environ.get("MEMBER_TOKEN_SECRET") or secrets.token_hex(32)
+    write_table(with_member_tokens(read_archive(spark, folder), key), f"{base}/export")
+    return spark.read.parquet(f"{base}/export")
+
+
 def feed_line_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Feed lines per class: valid JSON, blank or invalid."""
     return feed.line_class_counts(read_feed(spark, folder))

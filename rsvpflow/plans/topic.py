@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rsvpflow.operators import counts, envelope, graph, quality, rsvp_state
+from rsvpflow.operators import counts, envelope, graph, group_versions, quality, rsvp_state, venues
 from rsvpflow.operators.flatten import decode_envelope as _decode
 from rsvpflow.operators.flatten import flatten_detail as _flatten
 from rsvpflow.operators.flatten import flatten_detail_wide as _wide
@@ -224,3 +224,25 @@ def topic_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
 def group_weekly_new_members(spark: SparkSession, folder: str) -> DataFrame:
     """Per group and ISO week: members seen there for the first time, and members so far."""
     return counts.weekly_new_members(with_leaves(read_topic(spark, folder), ["group_id", "member_id"], keep=["timestamp"]))
+
+
+def group_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated versions of every group: one for each change of its name, address or place."""
+    return group_versions.group_history(_wide_cols(spark, folder, ["group_id", "mtime", *group_versions.VERSION_COLUMNS]))
+
+
+def rsvp_group_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message with the version of its group that was valid when it was answered."""
+    messages = with_leaves(read_topic(spark, folder), ["group_id", "mtime"], keep=["topic", "partition", "offset", "timestamp"])
+    return group_versions.messages_with_version(messages, group_history(spark, folder))
+
+
+def nearby_venue_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of venue ids at most 100 metres apart, probably one venue entered twice."""
+    return venues.nearby_venues(_detail(spark, folder, ["venue_id", "lat", "lon"]))
+
+
+def member_double_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Members whose current answer is yes to two events that overlap."""
+    starts = rsvp_state.event_starts(_wide_cols(spark, folder, ["rsvp_id", "mtime", "event_id", "time"]))
+    return rsvp_state.double_bookings(latest_rsvp_state(spark, folder), starts)

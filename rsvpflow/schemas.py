@@ -117,6 +117,9 @@ CHANGELOG_SCHEMA = StructType(
     ]
 )
 
+# A changelog that also records which append wrote each row.
+APPENDS_SCHEMA = StructType([StructField("append_id", LongType(), True), *CHANGELOG_SCHEMA.fields])
+
 DETAIL_SCHEMA = StructType(
     [
         StructField(c, ArrayType(TOPIC_STRUCT, True) if c == "group_topics" else StringType(), True)

@@ -21,7 +21,8 @@ def kafka_records(rows: DataFrame, columns: list[str] | None = None) -> DataFram
 
 
 def publish_records(records: DataFrame, topic: str, servers: str | None = None, path: str | None = None,
-                    extra: dict[str, str] | None = None) -> None:
+                    extra: dict[str, str] | None = None, mode: str = "append") -> None:
+    """Send records to a Kafka topic, or land them at ``path``; ``mode`` says what becomes of records that lie there."""
     if servers:
         opts = {"kafka.bootstrap.servers": servers, "topic": topic}
         opts.update(extra or {})
@@ -29,4 +30,4 @@ def publish_records(records: DataFrame, topic: str, servers: str | None = None,
         return
     if not path:
         raise ValueError("give Kafka servers or a landing path")
-    records.write.mode("append").parquet(path)
+    records.write.mode(mode).parquet(path)

@@ -1,6 +1,7 @@
 """Readers for the topic, the raw feed, the archive and the count changelog, batch and stream."""
 
 from rsvpflow.sources.tables import (
+    read_appends,
     read_archive,
     read_changelog,
     read_feed,
@@ -16,6 +17,7 @@ from rsvpflow.sources.jdbc import read_changelog_jdbc, read_newest_batch_jdbc
 __all__ = [
     "kafka_batch",
     "kafka_stream",
+    "read_appends",
     "read_archive",
     "read_changelog",
     "read_changelog_jdbc",

@@ -13,12 +13,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rsvpflow.schemas import ARCHIVE_SCHEMA, CHANGELOG_SCHEMA, ENVELOPE_SCHEMA, FEED_SCHEMA
+from rsvpflow.schemas import APPENDS_SCHEMA, ARCHIVE_SCHEMA, CHANGELOG_SCHEMA, ENVELOPE_SCHEMA, FEED_SCHEMA
 
 TOPIC = "rsvp_messages"
 FEED = "feed_lines"
 ARCHIVE = "detail_archive"
 CHANGELOG = "response_count_log"
+APPENDS = "count_log_appends"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -51,6 +52,11 @@ def read_changelog(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, CHANGELOG, CHANGELOG_SCHEMA)
 
 
+def read_appends(spark: SparkSession, folder: str) -> DataFrame:
+    """A count changelog that also tells which append wrote each row."""
+    return _read(spark, folder, APPENDS, APPENDS_SCHEMA)
+
+
 def _stream(spark: SparkSession, folder: str, name: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a table's files. A table stored as a single file is streamed by
     listing its folder with a name filter, since a file source needs a folder."""

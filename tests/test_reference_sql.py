@@ -5,12 +5,14 @@ import pytest
 
 from rsvpflow.operators import archive as archive_ops
 from rsvpflow.operators import changelog as changelog_ops
+from rsvpflow.operators import changelog_runs
 from rsvpflow.plans import changelog as changelog_plans
+from rsvpflow.plans import streams as stream_plans
 from rsvpflow.plans import topic as topic_plans
 
 from helpers import diff, rows_of, same_multiset
 
-TABLES = ["rsvp_messages", "feed_lines", "detail_archive", "response_count_log"]
+TABLES = ["rsvp_messages", "feed_lines", "detail_archive", "response_count_log", "count_log_appends"]
 
 CASES = [
     (changelog_plans.max_batch_id, changelog_ops.MAX_BATCH_ID_SQL, False),
@@ -21,6 +23,8 @@ CASES = [
     (changelog_plans.final_counts_from_changelog, changelog_ops.FINAL_COUNTS_SQL, False),
     (changelog_plans.changelog_distinct_rows, changelog_ops.CHANGELOG_DISTINCT_ROWS_SQL, False),
     (changelog_plans.changelog_increments, changelog_ops.CHANGELOG_INCREMENTS_SQL, False),
+    (changelog_plans.changelog_gap_report, changelog_runs.CHANGELOG_GAPS_SQL, False),
+    (stream_plans.changelog_repair, changelog_runs.REPAIRED_CHANGELOG_SQL, False),
     (changelog_plans.archive_response_counts, archive_ops.ARCHIVE_RESPONSE_COUNTS_SQL, False),
     (changelog_plans.archive_batch_sizes, archive_ops.ARCHIVE_BATCH_SIZES_SQL, False),
     (changelog_plans.archive_repeated_rows, archive_ops.ARCHIVE_REPEATED_ROWS_SQL, False),
