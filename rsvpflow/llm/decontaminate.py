@@ -5,8 +5,9 @@ looks at the last two words of a position. A shift table says how far it may
 move on without missing a pattern, so most words are never looked at. Where the
 shift is zero, the bucket of those two words holds the patterns to compare.
 
-Items are searched for in blocks of bounded size, each broadcast in turn, so the
-number of items has no limit. Documents are never shuffled.
+Items are searched for in blocks of bounded size, each broadcast in turn and then
+released, so the number of items has no limit. With one block, documents are never
+shuffled.
 """
 
 from __future__ import annotations
@@ -14,12 +15,15 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable
+from functools import reduce
 
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
-from rsvpflow.llm.texts import ROW, map_texts, numbered, utf8
+from rsvpflow.llm.texts import ROW, keep_texts, map_texts, numbered, utf8
+from rsvpflow.session import materialize
 
 #: Words of a window; an item with fewer words is one window.
 WINDOW_WORDS = 10
@@ -28,7 +32,7 @@ WINDOW_WORDS = 10
 BLOCK_WORDS = 2
 
 #: Bytes of item texts that are broadcast at once.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 
 #: Runs of letters and digits; every character beyond ASCII counts as a letter.
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -79,14 +83,17 @@ def searches(items: Iterable[tuple[object, bytes]], window: int = WINDOW_WORDS)
     return list(found.values())
 
 
-def _blocks(benchmark: DataFrame, item_col: str, text_col: str, block_bytes: int) -> Iterable[list[tuple[object, bytes]]]:
-    """The items in parts of about ``block_bytes``, read one part at a time."""
+def _blocks(benchmark: DataFrame, item_col: str, text_col: str, block_bytes: int) -> list[DataFrame]:
+    """The items in parts of about ``block_bytes``."""
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), utf8(F.col(text_col)).alias("body"))
     total = items.agg(F.sum(F.length("body"))).first()[0] or 0
     parts = 1 + total // block_bytes
-    for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("item", "body"), F.lit(parts)) == part)
-        yield [(r["item"], bytes(r["body"])) for r in own.collect()]
+    return [items.where(F.pmod(F.xxhash64("item", "body"), F.lit(parts)) == part) for part in range(parts)]
+
+
+def _tables(docs: DataFrame, items: DataFrame, window: int) -> Broadcast[list[Search]]:
+    """The search tables of one block of items, sent to the tasks."""
+    return docs.sparkSession.sparkContext.broadcast(searches([(r["item"], bytes(r["body"])) for r in items.collect()], window))
 
 
 def find_items(
@@ -95,29 +102,38 @@ def find_items(
 ) -> DataFrame:
     """Where windows of the items occur in each document.
 
-    One row per document and block of items: its id, ``n_words`` and ``spans``
-    (start, end and items of each occurrence, in words). A null or empty text has
-    no words, an item without words no window.
+    One row per row of ``docs``: its id, ``n_words`` and ``spans`` (start, end and
+    items of each occurrence, in words). A null or empty text has no words, an item
+    without words no window. With several blocks of items, each is searched for and
+    its tables released before the next is read.
     """
     spans = ArrayType(StructType([StructField("start", IntegerType()), StructField("end", IntegerType()),
                                   StructField("items", ArrayType(StringType()))]))
-    found = None
-    for items in _blocks(benchmark, item_col, item_text_col, block_bytes):
-        tables = docs.sparkSession.sparkContext.broadcast(searches(items, window))
-
-        def search(texts: list[bytes], tables=tables) -> list[tuple]:
-            rows = []
-            for text in texts:
-                own = words(text)
-                rows.append((len(own), [
+    fields = [StructField("n_words", LongType()), StructField("spans", spans)]
+
+    def found(rows: DataFrame, key: str, text: str, tables: Broadcast[list[Search]]) -> DataFrame:
+        def search(texts: list[bytes]) -> list[tuple]:
+            result = []
+            for own in map(words, texts):
+                result.append((len(own), [
                     {"start": at, "end": at + s.length, "items": [i for i in hit if i is not None]}
                     for s in tables.value for at, hit in s.occurrences(own)]))
-            return rows
+            return result
 
-        part = map_texts(docs, id_col, text_col, search, [StructField("n_words", LongType()), StructField("spans", spans)])
-        found = part if found is None else (
-            found.union(part).groupBy(id_col, "n_words").agg(F.flatten(F.collect_list("spans")).alias("spans")))
-    return found
+        return map_texts(rows, key, text, search, fields)
+
+    blocks = _blocks(benchmark, item_col, item_text_col, block_bytes)
+    if len(blocks) == 1:
+        return found(docs, id_col, text_col, _tables(docs, blocks[0], window))
+    rows = numbered(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "decontamination")
+    rows = rows.select(F.struct("id", ROW).alias("key"), "text")
+    parts = []
+    for items in blocks:
+        tables = _tables(docs, items, window)
+        parts.append(materialize(found(rows, "key", "text", tables), "decontamination"))
+        tables.unpersist()
+    whole = reduce(DataFrame.union, parts).groupBy("key", "n_words").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    return whole.select(F.col("key.id").alias(id_col), "n_words", "spans")
 
 
 @F.pandas_udf(StructType([StructField("n_hit", LongType()), StructField("n_items", LongType()),
@@ -148,8 +164,21 @@ def contamination(docs: DataFrame, benchmark: DataFrame, **columns) -> DataFrame
     return found.withColumn("s", _summary("spans")).select(found.columns[0], "n_words", "s.*")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` in which no window of a test item occurs, with their own columns."""
-    rows = numbered(docs, "decontamination")
-    bad = contamination(rows, benchmark, id_col=ROW, text_col=text_col).where("contaminated").select(ROW)
-    return rows.join(bad, ROW, "left_anti").drop(ROW)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
+                      item_text_col: str = "text", window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The rows of ``docs`` in which no window of a test item occurs, with their own columns.
+
+    Each text is judged where it is read, so no rows are moved or joined.
+    """
+    blocks = _blocks(benchmark, item_col, item_text_col, block_bytes)
+    for number, items in enumerate(blocks, 1):
+        tables = _tables(docs, items, window)
+
+        def clean(texts: list[bytes], tables: Broadcast[list[Search]] = tables) -> list[bool]:
+            return [not any(True for s in tables.value for _ in s.occurrences(own)) for own in map(words, texts)]
+
+        docs = keep_texts(docs, text_col, clean)
+        if number < len(blocks):
+            docs = materialize(docs, "decontamination")
+            tables.unpersist()
+    return docs

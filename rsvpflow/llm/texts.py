@@ -17,7 +17,7 @@ ROW = "_row"
 
 #: Texts are handed to the function in slices of about this many bytes, so a
 #: batch of very long texts does not multiply in a worker's memory.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def utf8(column: Column) -> Column:
@@ -33,7 +33,7 @@ def numbered(df: DataFrame, job: str) -> DataFrame:
 def _slices(texts: pa.Array) -> Iterator[list[bytes]]:
     part, size = [], 0
     for text in texts:
-        value = text.as_py()
+        value = text.as_py() or b""
         part.append(value)
         size += len(value)
         if size >= SLICE_BYTES:
@@ -80,7 +80,7 @@ def keep_texts(df: DataFrame, text_col: str, function: Callable[[list[bytes]], l
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for part in _slices(batch.column(place).fill_null("").cast(pa.binary())):
+            for part in _slices(batch.column(place).cast(pa.binary())):
                 yield batch.slice(at, len(part)).filter(pa.array(function(part), pa.bool_()))
                 at += len(part)
 

@@ -49,9 +49,19 @@ def test_matches_brute_force(spark):
     want = brute_force(docs, items)
     assert results(contamination(table, benchmark)) == want
     assert results(contamination(table, benchmark, block_bytes=60)) == want
-    kept = drop_contaminated(table, benchmark)
-    assert kept.columns == ["doc_id", "text", "spans"]
-    assert {r["doc_id"] for r in kept.collect()} == {i for i, r in want.items() if not r[-1]}
+    for options in ({}, {"block_bytes": 60}):
+        kept = drop_contaminated(table, benchmark, **options)
+        assert kept.columns == ["doc_id", "text", "spans"]
+        assert {r["doc_id"] for r in kept.collect()} == {i for i, r in want.items() if not r[-1]}
+
+
+def test_repeated_rows_stay_with_any_size_of_blocks(spark):
+    """Rows with one id or none keep a result each, however many blocks the items take."""
+    docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "c d"), (None, "e f")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "a b"), (2, "c d"), (3, "x y")], "item_id long, text string")
+    for size in (1 << 20, 4):
+        found = contamination(docs, benchmark, block_bytes=size).select("doc_id", "n_hit").collect()
+        assert sorted(map(tuple, found), key=str) == [(1, 2), (1, 2), (None, 0), (None, 2)]
 
 
 def test_empty_tables(spark):
