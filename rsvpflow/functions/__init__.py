@@ -11,6 +11,7 @@ from rsvpflow.functions.text import (
     utc_day_of_week,
     utc_hour_of_day,
     utc_hour_start,
+    utc_monday,
     whole_number,
 )
 from rsvpflow.functions.responses import answer_count
@@ -30,5 +31,6 @@ __all__ = [
     "utc_day_of_week",
     "utc_hour_of_day",
     "utc_hour_start",
+    "utc_monday",
     "whole_number",
 ]

@@ -57,6 +57,11 @@ def utc_day_of_week(ts: Column) -> Column:
     return (F.pmod(_floor_div(F.unix_micros(ts), 86_400_000_000) + F.lit(4), F.lit(7)) + F.lit(1)).cast("int")
 
 
+def utc_monday(ts: Column) -> Column:
+    """The Monday of the UTC week holding ``ts``, whatever the session time zone."""
+    return F.date_sub(epoch_day(ts), F.pmod(utc_day_of_week(ts) + 5, F.lit(7)))
+
+
 def _floor_div(x: Column, d: int) -> Column:
     """Floor division of a long column by a positive constant.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rsvpflow.functions import epoch_day, utc_day_of_week
+from rsvpflow.functions import utc_monday
 from rsvpflow.schemas import COUNT_KEYS, GROUP_KEYS
 from rsvpflow.session import materialize
 
@@ -218,7 +218,7 @@ def retention_cohorts(rows: DataFrame) -> DataFrame:
     row per first week and number of weeks later in which anyone came back; at 0
     weeks later everyone is active.
     """
-    monday = F.date_sub(epoch_day(F.col("timestamp")), F.pmod(utc_day_of_week(F.col("timestamp")) + 5, F.lit(7)))
+    monday = utc_monday(F.col("timestamp"))
     members = rows.where("member_id IS NOT NULL").groupBy("member_id").agg(F.collect_set(monday).alias("weeks"))
     active = members.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
     counted = active.groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("active_members"))
@@ -257,10 +257,12 @@ def topic_pairs(detail: DataFrame, least_score: float = 10.83) -> DataFrame:
 def weekly_new_members(rows: DataFrame) -> DataFrame:
     """Per group and ISO week with rows: members first seen in the group in that week, and all seen so far.
 
+    Weeks begin on Monday 00:00 UTC.
+
     ``rows`` has group_id, member_id and timestamp. A member's first week is a
     minimum per group and member; only one row per group and week is then ordered.
     """
-    week = F.to_date(F.date_trunc("week", "timestamp")).alias("week_start")
+    week = utc_monday(F.col("timestamp")).alias("week_start")
     members = rows.where("group_id IS NOT NULL").groupBy("group_id", "member_id", week).agg(F.lit(1).alias("seen"))
     first = members.where("member_id IS NOT NULL").groupBy("group_id", "member_id").agg(F.min("week_start").alias("week_start"))
     new = first.groupBy("group_id", "week_start").agg(F.count(F.lit(1)).alias("n"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rsvpflow.operators import archive, changelog
 from rsvpflow.operators.changelog_runs import changelog_gaps
-from rsvpflow.sources import read_appends, read_archive, read_changelog
+from rsvpflow.session import materialize
+from rsvpflow.sources import read_appends, read_archive, read_changelog, read_newest_batch_jdbc
 
 
 def max_batch_id(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,6 +70,18 @@ def changelog_gap_report(spark: SparkSession, folder: str) -> DataFrame:
     return changelog_gaps(read_appends(spark, folder))
 
 
+def read_dashboard_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str]):
+    """The dashboard's grid and bars from the SQL table of the count stream; the database sends its newest batch only."""
+    return dashboard(read_newest_batch_jdbc(spark, url, table, properties))
+
+
+def dashboard(batch):
+    """Grid and bars from the rows of one batch, read once so that both show the same."""
+    rows = materialize(batch, "dashboard")
+    newest = changelog.newest_batch_number(rows)
+    return changelog.top_groups_grid(rows, newest=newest), changelog.top_groups_yes_no(rows, newest=newest)
+
+
 def read_dashboard(spark: SparkSession, changelog_path: str):
     """The dashboard's grid and bars over a changelog written by the count
     stream: the newest batch comes from the writer's marker, so a refresh

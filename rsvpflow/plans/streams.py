@@ -126,8 +126,10 @@ def rate_limited_ingest(spark: SparkSession, folder: str, max_per_trigger: int =
                         root: str | None = None) -> DataFrame:
     """The topic delivered at most ``max_per_trigger`` records per micro-batch."""
     base = root or run_dir(spark, "rate_limited")
-    landing = ingest.complete_landing(read_topic(spark, folder), f"{base}/landing", max_per_trigger)
-    _drain(ingest.start_paced_copy(ingest.paced_topic(spark, landing), f"{base}/out", f"{base}/checkpoint", DRAIN_TRIGGER))
+    ingest.land_new_records(read_topic(spark, folder), f"{base}/landing", max_per_trigger)
+    if not path_exists(spark, f"{base}/landing"):
+        return spark.createDataFrame([], StructType([*ENVELOPE_SCHEMA.fields, StructField("batch_id", LongType())]))
+    _drain(ingest.start_paced_copy(ingest.paced_topic(spark, f"{base}/landing"), f"{base}/out", f"{base}/checkpoint", DRAIN_TRIGGER))
     schema = StructType([*ENVELOPE_SCHEMA.fields, StructField("batch_id", LongType())])
     return _landed(spark, f"{base}/out", schema)
 

@@ -18,6 +18,18 @@ def split_table(table: str) -> tuple[str | None, str]:
     return schema or None, name
 
 
+def table_exists(meta, table: str) -> bool:
+    """Whether the database knows ``table``. Names may be kept as written, in capitals or in small letters."""
+    for spelt in dict.fromkeys([table, table.upper(), table.lower()]):
+        schema, name = split_table(spelt)
+        tables = meta.getTables(None, schema, name, None)
+        found = tables.next()
+        tables.close()
+        if found:
+            return True
+    return False
+
+
 def _delete_batch(df: DataFrame, url: str, table: str, properties: dict[str, str], batch_id: int) -> None:
     jvm = df.sparkSession.sparkContext._jvm
     props = jvm.java.util.Properties()
@@ -29,11 +41,7 @@ def _delete_batch(df: DataFrame, url: str, table: str, properties: dict[str, str
     conn = jvm.java.sql.DriverManager.getConnection(url, props)
     try:
         meta = conn.getMetaData()
-        schema, name = split_table(table)
-        tables = meta.getTables(None, schema, name, None)
-        exists = tables.next()
-        tables.close()
-        if exists:
+        if table_exists(meta, table):
             stmt = conn.prepareStatement(f"DELETE FROM {table} WHERE batch_id = ?")
             stmt.setLong(1, int(batch_id))
             stmt.executeUpdate()
