@@ -69,14 +69,16 @@ def least_run(words: list[bytes]) -> int:
 
 def token_tags(texts: list[list[bytes]], toxic: list[bool]) -> list[np.ndarray]:
     """Tags of all words from the labels of their documents: 1 for words with a feature that marks toxic documents."""
+    met: dict[bytes, bytes] = {}
     inside, outside = Counter(), Counter()
     distinct = {(least_run(words), bad): words for words, bad in zip(texts, toxic, strict=True)}
     for (_, bad), words in distinct.items():
-        (inside if bad else outside).update({f for w in set(words) for f in features(w)})
+        (inside if bad else outside).update({met.setdefault(f, f) for w in set(words) for f in features(w)})
     n_bad = sum(bad for _, bad in distinct)
     bad_share = max(n_bad, 1) / max(len(distinct) - n_bad, 1)
     # With this many stems, some stand in toxic documents only by chance; the bound leaves about one of those.
-    by_chance = math.log(max(len(inside.keys() | outside.keys()), 2))
+    by_chance = math.log(max(len(met), 2))
+    del met
     telling = {f for f, n in inside.items()
                if n > LEAST_LIFT * bad_share * (outside[f] + 0.5) and surprise(n, outside[f], bad_share) > by_chance}
     marked = {w: any(f in telling for f in features(w)) for words in texts for w in set(words)}
@@ -156,7 +158,9 @@ def fit(texts: list[bytes], toxic: list[bool], rounds: int = 60) -> Field:
     if not any(toxic) or all(toxic):
         model.slope, model.offset = 0.0, 4.0 if toxic and toxic[0] else -4.0
         return model
-    words = [WORD.findall(t.lower()) for t in texts]
+    # A word that occurs often is held once.
+    met: dict[bytes, bytes] = {}
+    words = [[met.setdefault(w, w) for w in WORD.findall(t.lower())] for t in texts]
     tags = token_tags(words, toxic)
     inside = Counter(w for own, tag in zip(words, tags, strict=True) for w, bad in zip(own, tag, strict=True) if bad)
     names = {f: i for i, f in enumerate(sorted({f for w in inside for f in features(w)}))}
