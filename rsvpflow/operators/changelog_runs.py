@@ -69,6 +69,13 @@ def repaired_changelog(log: DataFrame) -> DataFrame:
         "run", "batch_id", *COUNT_KEYS, "response_count", (F.col("response_count") + F.col("carried")).alias("total_count"))
 
 
+def reached_totals(log: DataFrame) -> DataFrame:
+    """What each count key had reached when the changelog ends: ``seed_count``, the sum of its highest counts in all runs."""
+    rows = log.join(append_runs(log).select("append_id", "batch_id", "run"), ["append_id", "batch_id"])
+    highest = rows.groupBy("run", *COUNT_KEYS).agg(F.max("response_count").alias("highest"))
+    return highest.groupBy(*COUNT_KEYS).agg(F.sum("highest").alias("seed_count"))
+
+
 #: The same reports over a table ``count_log_appends``, for comparison.
 APPEND_RUNS_SQL = """
 WITH appends AS (

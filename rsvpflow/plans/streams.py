@@ -30,7 +30,7 @@ from rsvpflow.session import run_dir
 from rsvpflow.sinks import kafka_records, overwrite_batch_ranges, path_exists, publish_records, write_table
 from rsvpflow.sources import read_appends, read_archive, read_changelog, read_feed, read_topic, stream_changelog, stream_feed, stream_topic
 from rsvpflow.streaming import counts as stream_counts
-from rsvpflow.streaming import dedup, hourly, ingest, leaderboard, sessions
+from rsvpflow.streaming import dedup, hourly, ingest, leaderboard, recovery, sessions, trending
 from rsvpflow.streaming.app import AppPaths, run_app
 from rsvpflow.streaming.archive import start_archive
 from rsvpflow.streaming.runner import DRAIN_TRIGGER, await_all
@@ -202,6 +202,21 @@ def member_sessions(spark: SparkSession, folder: str, root: str | None = None) -
     return sessions.read_sessions(spark, f"{base}/table")
 
 
+def count_stream_recovery(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Counting resumed without its checkpoint: every key's total in the old changelog and its total now."""
+    base = root or run_dir(spark, "count_recovery")
+    seeds = recovery.seed_stream(read_appends(spark, folder), f"{base}/seeds")
+    _drain(recovery.start_seeded_changelog(stream_topic(spark, folder), seeds, f"{base}/changelog", f"{base}/checkpoint", DRAIN_TRIGGER))
+    return recovery.read_recovered_counts(spark, seeds.path, _landed(spark, f"{base}/changelog", CHANGELOG_SCHEMA))
+
+
+def trending_groups_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Hours in which a group got far more answers than is usual for it."""
+    base = root or run_dir(spark, "trending_groups")
+    _drain(trending.start_trending(stream_topic(spark, folder), f"{base}/surges", f"{base}/levels", f"{base}/checkpoint", DRAIN_TRIGGER))
+    return _landed(spark, f"{base}/surges", trending.SURGE_SCHEMA).select(*trending.SURGE_COLUMNS)
+
+
 def archive_replay(spark: SparkSession, folder: str, servers: str | None = None, topic: str = "rsvps", root: str | None = None) -> DataFrame:
     """The detail archive published again as nested messages, one unkeyed record per row."""
     base = root or run_dir(spark, "archive_replay")
