@@ -1,15 +1,20 @@
 """Personal data replaced by surrogates.
 
-Mail addresses, phone and card numbers, IP addresses, secret tokens and titled
-names are replaced by invented ones of the same type and look: digits stay
-digits, letters keep their case, punctuation stays, and a name is replaced by one
-of the same gender and script. A surrogate follows from the entity and a key, so
-an entity has one surrogate in all documents, and without the key it cannot be
-traced back.
+Mail addresses, phone, card, account and social security numbers, IP addresses,
+secret keys and titled names are replaced by invented ones of the same type and
+look: digits stay digits, punctuation stays, and a name is replaced by one of the
+same gender and script. A surrogate follows from the entity and a key, so an entity
+has one surrogate in all documents, and without the key it cannot be traced back.
+
+An entity is told by its core, not its spelling: a phone number with other brackets
+or without its country code, or a mail address in other capitals, is the same one.
+Given and family names are replaced each for itself, so "Mr. Smith" keeps the family
+name of "Mr. John Smith".
 
 Two entities might get the same surrogate, or one that is a real entity elsewhere.
 Such clashes are found over all documents, and the entities concerned draw again
-until none is left.
+until none is left. Names, mail addresses and keys grow with each draw, so they never
+run out; numbers keep their length.
 
 Only DataFrame functions are used. Documents without entities are not shuffled.
 """
@@ -21,25 +26,47 @@ from pyspark.sql import functions as F
 
 from rsvpflow.session import materialize
 
+#: Titles before a name, by the gender they tell; those of "n" tell none.
+TITLES = {
+    "f": ["Mrs", "Ms", "Miss", "Frau", "Señora", "Sra", "Madame", "Mme", "Signora", "Госпожа"],
+    "m": ["Mr", "Sir", "Herr", "Señor", "Sr", "Monsieur", "Signor", "Господин"],
+    "n": ["Dr", "Prof", "Professor", "Mx"],
+}
+TITLE = rf"(?:{'|'.join(title for titles in TITLES.values() for title in titles)})\.? "
+NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
+
+#: How well-known services begin their keys.
+KEY_PREFIX = r"(?:(?:sk|pk|rk)_(?:live|test)_|sk-|gh[opsu]_|xox[abp]-|AKIA|AIza)"
+
 #: Entity types and their patterns; the first that matches at a place counts.
 PATTERNS = {
-    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
+    "email": r"(?<![A-Za-z0-9])[A-Za-z0-9][A-Za-z0-9._%+-]{0,255}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
+    "ipv6": r"(?<![0-9A-Za-z:])(?=[a-fA-F:]{0,39}\d)(?:(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}|(?:[0-9a-fA-F]{1,4}:){1,6}(?::[0-9a-fA-F]{1,4}){1,6})(?![0-9A-Za-z:])",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
-    "phone": r"\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,4}(?!\d)",
+    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2} ?[A-Z0-9]{4}(?: ?\d[A-Z0-9]{3}){2,6}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?!-?\d)",
+    "phone": r"\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}[-. ]\d{4}(?!\d)|(?<![\d.-])\d{3}[-.]\d{3}[-.]\d{4}(?![.-]?\d)",
     "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
-    "secret": r"(?<![A-Za-z0-9])(?=[a-fA-F]{0,31}\d)[0-9a-fA-F]{32,128}(?![A-Za-z0-9])",
-    "name": r"(?:Mr|Mrs|Ms|Herr|Frau|Señor|Señora|Monsieur|Madame|Господин|Госпожа)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
+    "secret": rf"(?<![A-Za-z0-9])(?:{KEY_PREFIX}[A-Za-z0-9_-]{{12,128}}"
+              r"|(?=[a-fA-F]{0,31}\d)(?=\d{0,127}[a-fA-F])[0-9a-fA-F]{32,128}"
+              r"|(?=[A-Za-z0-9]{32})(?=[A-Za-z]{0,127}\d)(?=[a-z0-9]{0,127}[A-Z])(?=[A-Z0-9]{0,127}[a-z])[A-Za-z0-9]{32,128})(?![A-Za-z0-9])",
+    "name": rf"(?<!\p{{L}})(?:{TITLE}){{1,3}}{NAME}(?: {NAME})?",
 }
 
-#: Titles of women; the other titles in the name pattern are those of men.
-FEMALE_TITLES = ["Mrs", "Ms", "Frau", "Señora", "Madame", "Госпожа"]
+#: Types whose digits and letters count, however they are set apart.
+SPACED = ["phone", "card", "ssn", "iban"]
+
+#: Digits at the end of a phone number that tell it; those before are the country's.
+PHONE_DIGITS = 10
 
 #: Invented given names by gender and script, and family names by script.
 GIVEN = {
     ("f", "latin"): ["Alma", "Berta", "Clara", "Delia", "Edith", "Flora", "Greta", "Helen", "Irma", "Julia", "Karla", "Laura", "Marta", "Nora", "Olga", "Paula"],
     ("m", "latin"): ["Adam", "Bruno", "Carl", "David", "Emil", "Felix", "Georg", "Hugo", "Ivan", "Jonas", "Kurt", "Leo", "Martin", "Noah", "Oscar", "Paul"],
+    ("n", "latin"): ["Alex", "Andrea", "Casey", "Charlie", "Dominique", "Jamie", "Jordan", "Kim", "Luca", "Morgan", "Quinn", "Robin", "Sam", "Sascha", "Taylor", "Toni"],
     ("f", "cyrillic"): ["Анна", "Вера", "Дарья", "Елена", "Зоя", "Ирина", "Мария", "Нина"],
     ("m", "cyrillic"): ["Антон", "Борис", "Виктор", "Глеб", "Денис", "Иван", "Олег", "Павел"],
+    ("n", "cyrillic"): ["Валя", "Женя", "Паша", "Саша", "Слава", "Шура"],
 }
 
 #: Syllables that family names are made of, by script.
@@ -53,16 +80,38 @@ HEX = "0123456789abcdef"
 DIGITS, LETTERS, HEX_LETTERS = "0123456789372615", "abcdefghijklmnop", "abcdefabcdeffade"
 
 
-def entity_type(entity: Column) -> Column:
+def entity_type(mention: Column) -> Column:
     kind = F.lit(None).cast("string")
     for name, pattern in reversed(PATTERNS.items()):
-        kind = F.when(entity.rlike(f"^(?:{pattern})$"), name).otherwise(kind)
+        kind = F.when(mention.rlike(f"^(?:{pattern})$"), name).otherwise(kind)
     return kind
 
 
-def _stream(entity: Column, key: str, attempt: int) -> Column:
-    """Hexadecimal digits that depend on key, entity and attempt; longer than any entity but an extreme one."""
-    part = lambda i: F.sha2(F.concat_ws("\x00", F.lit(key), F.lit(str(i)), F.lit(str(attempt)), entity), 256)
+def _letters(text: Column) -> Column:
+    """The text's digits and ASCII letters."""
+    return F.regexp_replace(text, "[^0-9A-Za-z]", "")
+
+
+def _title(mention: Column) -> Column:
+    return F.regexp_extract(mention, f"^(?:{TITLE})+", 0)
+
+
+def entity_parts(mention: Column, kind: Column) -> Column:
+    """What of a mention is replaced: an array of ``kind`` and ``core``, two for a name with a given name, else one."""
+    part = lambda kind, core: F.struct(kind.alias("kind"), core.alias("core"))
+    title = _title(mention)
+    has = lambda gender: title.rlike(rf"(?:^| )(?:{'|'.join(TITLES[gender])})\b")
+    gender = F.when(has("f"), "given f").when(has("m"), "given m").otherwise("given n")
+    names = F.split(F.substring(mention, F.length(title) + 1, F.length(mention)), " ")
+    family = part(F.lit("family"), F.element_at(names, -1))
+    core = (F.when(kind == "phone", F.right(_letters(mention), F.lit(PHONE_DIGITS))).when(kind.isin(SPACED), _letters(mention))
+            .when(kind.isin("email", "ipv6"), F.lower(mention)).otherwise(mention))
+    return F.when(kind != "name", F.array(part(kind, core))).when(F.size(names) > 1, F.array(part(gender, names[0]), family)).otherwise(F.array(family))
+
+
+def _stream(kind: Column, core: Column, key: str, attempt: int) -> Column:
+    """256 hexadecimal digits that depend on key, entity and attempt."""
+    part = lambda i: F.sha2(F.concat_ws("\x00", F.lit(key), F.lit(str(i)), F.lit(str(attempt)), kind, core), 256)
     return F.concat(*(part(i) for i in range(4)))
 
 
@@ -83,55 +132,70 @@ def _picked(options: list[str], stream: Column, at: int) -> Column:
     return F.element_at(F.array(*map(F.lit, options)), number % len(options) + 1)
 
 
-def _name(entity: Column, stream: Column, attempt: int) -> Column:
-    """Title, a given name of its gender if there was one, and a family name, in the script of the entity.
+def _name(kind: Column, core: Column, stream: Column, attempt: int) -> Column:
+    """A given name of the gender or a family name, in the script of the core.
 
-    Each attempt makes family names longer by a syllable, so they never run out.
+    Every second attempt joins another given name by a hyphen, and each makes family
+    names longer by a syllable.
     """
-    places = range(5, 5 + 4 * min(4 + attempt, 60), 4)
-    title = F.regexp_extract(entity, r"^(\S+) ", 1)
-    female = F.regexp_replace(title, r"\.", "").isin(FEMALE_TITLES)
     made = F.lit(None).cast("string")
-    for script, holds in (("latin", F.lit(True)), ("cyrillic", entity.rlike(r"\p{IsCyrillic}"))):
-        given = F.when(female, _picked(GIVEN["f", script], stream, 1)).otherwise(_picked(GIVEN["m", script], stream, 1))
-        family = F.initcap(F.concat(*(_picked(SYLLABLES[script], stream, at) for at in places)))
-        full = F.when(F.size(F.split(entity, " ")) > 2, F.concat_ws(" ", title, given, family)).otherwise(F.concat_ws(" ", title, family))
-        made = F.when(holds, full).otherwise(made)
+    for script, holds in (("latin", F.lit(True)), ("cyrillic", core.rlike(r"\p{IsCyrillic}"))):
+        family = F.initcap(F.concat(*(_picked(SYLLABLES[script], stream, at) for at in range(5, 5 + 4 * min(4 + attempt, 60), 4))))
+        named = family
+        for gender in "fmn":
+            given = F.concat_ws("-", *(_picked(GIVEN[gender, script], stream, at) for at in range(1, 2 + 4 * min(attempt // 2, 60), 4)))
+            named = F.when(kind == f"given {gender}", given).otherwise(named)
+        made = F.when(holds, named).otherwise(made)
     return made
 
 
-def surrogate(entity: Column, kind: Column, key: str, attempt: int) -> Column:
-    """An invented entity of the same type and format."""
-    stream = _stream(entity, key, attempt)
+def surrogate(kind: Column, core: Column, key: str, attempt: int) -> Column:
+    """An invented core of the same type."""
+    stream = _stream(kind, core, key, attempt)
     number = lambda at: (F.conv(F.substring(stream, at, 6), 16, 10).cast("int") % 254 + 1).cast("string")
-    host = F.regexp_extract(entity, r"(\.[A-Za-z]+)$", 1)
-    mail = F.concat(_redrawn(F.regexp_extract(entity, r"^(.*)\.[A-Za-z]+$", 1), stream, LETTERS), host)
+    longer = F.translate(F.substring(stream, 256 - min(attempt, 60), min(attempt, 60)), HEX, LETTERS)
+    ending = F.regexp_extract(core, r"\.[A-Za-z]+$", 0)
+    mail = F.concat(longer, _redrawn(F.regexp_replace(core, r"\.[A-Za-z]+$", ""), stream, LETTERS), ending)
+    prefix = F.regexp_extract(core, f"^{KEY_PREFIX}", 0)
+    secret = F.concat(prefix, _redrawn(F.substring(core, F.length(prefix) + 1, F.length(core)), stream, LETTERS), longer)
     return (
         F.when(kind == "email", mail).when(kind == "ip", F.concat_ws(".", *(number(at) for at in (1, 7, 13, 19))))
-        .when(kind == "secret", _redrawn(entity, stream, HEX_LETTERS)).when(kind == "name", _name(entity, stream, attempt))
-        .otherwise(_redrawn(entity, stream, LETTERS)))
+        .when((kind == "ipv6") | (kind == "secret") & core.rlike("^[0-9a-fA-F]+$"), _redrawn(core, stream, HEX_LETTERS))
+        .when(kind == "secret", secret).when(kind == "iban", F.concat(F.left(core, F.lit(2)), _redrawn(F.substring(core, 3, 64), stream, LETTERS)))
+        .when(kind.isin(SPACED), _redrawn(core, stream, LETTERS)).otherwise(_name(kind, core, stream, attempt)))
 
 
-def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """``entity``, ``kind`` and a ``surrogate`` that no other entity has and that is no entity itself.
+def assign_surrogates(parts: DataFrame, key: str) -> DataFrame:
+    """``kind``, ``core`` and a ``surrogate`` that no other entity has and that is no entity itself.
 
     Of entities that draw the same, the first in order keeps it and the others
     draw again. Each further draw concerns a small part of those before it.
     """
-    known = entities.select("entity").distinct().withColumn("kind", entity_type(F.col("entity")))
+    entity = ["kind", "core"]
     attempt = 0
-    state = materialize(known.withColumn("surrogate", surrogate(F.col("entity"), F.col("kind"), key, 0)), "surrogates")
+    state = materialize(parts.select(*entity).distinct().withColumn("surrogate", surrogate(F.col("kind"), F.col("core"), key, 0)), "surrogates")
     while True:
-        owners = state.groupBy("surrogate").agg(F.min("entity").alias("owner"), F.count(F.lit(1)).alias("n")).where("n > 1")
-        lost = state.join(owners, "surrogate").where("entity <> owner").select("entity")
-        real = state.join(state.select(F.col("entity").alias("surrogate")), "surrogate", "left_semi").select("entity")
+        owners = state.groupBy("surrogate").agg(F.min(F.struct(*entity)).alias("owner"), F.count(F.lit(1)).alias("n")).where("n > 1")
+        lost = state.join(owners, "surrogate").where(F.struct(*entity) != F.col("owner")).select(*entity)
+        real = state.join(state.select(F.col("core").alias("surrogate")), "surrogate", "left_semi").select(*entity)
         again = materialize(lost.union(real).distinct().withColumn("again", F.lit(True)), "surrogates")
         if again.isEmpty():
             return state
         attempt += 1
-        fresh = surrogate(F.col("entity"), F.col("kind"), key, attempt)
-        state = materialize(state.join(again, "entity", "left").select(
-            "entity", "kind", F.when(F.col("again"), fresh).otherwise(F.col("surrogate")).alias("surrogate")), "surrogates")
+        fresh = surrogate(F.col("kind"), F.col("core"), key, attempt)
+        state = materialize(state.join(again, entity, "left").select(
+            *entity, F.when(F.col("again"), fresh).otherwise(F.col("surrogate")).alias("surrogate")), "surrogates")
+
+
+def _written(mention: Column, kind: Column, part: Column, new: Column) -> Column:
+    """The surrogate of one part of a mention, set as the mention is."""
+    letters = _letters(mention)
+    full = F.concat(F.left(letters, F.length(letters) - F.length(new)), new)
+    upto = lambda i: F.length(_letters(F.substring(mention, F.lit(1), i + 1)))
+    spaced = F.array_join(F.transform(F.split(mention, ""), lambda char, i: F.when(char.rlike("[0-9A-Za-z]"), F.substring(full, upto(i), F.lit(1))).otherwise(char)), "")
+    return (
+        F.when(kind.isin(SPACED), spaced).when(kind.isin("email", "ipv6") & (mention == F.upper(mention)), F.upper(new))
+        .when(kind != "name", new).when(part == 0, F.concat(_title(mention), new)).otherwise(F.concat(F.lit(" "), new)))
 
 
 def replace_entities(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -139,7 +203,7 @@ def replace_entities(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
 
     One row per row of ``docs``: its id, ``text`` and ``n_entities``. Text outside
     entities stays as it is; a null text stays null and has none. Repeated rows
-    with one id are handled each for itself.
+    with one id are handled each for itself. Texts may be of any length.
     """
     text = F.col(text_col).cast("string")
     found = F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
@@ -148,9 +212,14 @@ def replace_entities(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
     clean = rows.where("n_entities = 0").select(id_col, "text", "n_entities")
 
     marked = materialize(rows.where("n_entities > 0").withColumn("row", F.monotonically_increasing_id()), "personal-data")
-    places = marked.select("row", F.posexplode("entities").alias("at", "entity"))
-    chosen = places.join(assign_surrogates(places, key), "entity").groupBy("row").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("at", "surrogate"))), lambda x: x["surrogate"]).alias("surrogates"))
+    mentions = marked.select("row", F.posexplode("entities").alias("at", "mention")).withColumn("type", entity_type(F.col("mention")))
+    parts = mentions.select("*", F.posexplode(entity_parts(F.col("mention"), F.col("type"))).alias("part", "entity")).select(
+        "row", "at", "mention", "type", "part", "entity.*")
+    parts = materialize(parts, "personal-data")
+    written = parts.join(assign_surrogates(parts, key), ["kind", "core"]).select(
+        "row", "at", "part", _written(F.col("mention"), F.col("type"), F.col("part"), F.col("surrogate")).alias("new"))
+    in_order = lambda *order: F.transform(F.array_sort(F.collect_list(F.struct(*order, "new"))), lambda x: x["new"])
+    chosen = written.groupBy("row", "at").agg(F.array_join(in_order("part"), "").alias("new")).groupBy("row").agg(in_order("at").alias("surrogates"))
     gaps = F.split("text", ENTITY, -1)
     pieces = F.zip_with(gaps, F.col("surrogates"), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
     replaced = marked.join(chosen, "row").select(id_col, F.array_join(pieces, "").alias("text"), "n_entities")
