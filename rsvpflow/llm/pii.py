@@ -206,12 +206,12 @@ def replace_entities(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
     with one id are handled each for itself. Texts may be of any length.
     """
     text = F.col(text_col).cast("string")
-    found = F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
-    rows = docs.select(F.col(id_col), text.alias("text"), F.coalesce(found, F.array().cast("array<string>")).alias("entities"))
-    rows = rows.withColumn("n_entities", F.size("entities").cast("long"))
-    clean = rows.where("n_entities = 0").select(id_col, "text", "n_entities")
+    rows = docs.select(F.col(id_col), text.alias("text"))
+    holds = F.coalesce(F.col("text").rlike(ENTITY), F.lit(False))
+    clean = rows.where(~holds).select(id_col, "text", F.lit(0).cast("long").alias("n_entities"))
 
-    marked = materialize(rows.where("n_entities > 0").withColumn("row", F.monotonically_increasing_id()), "personal-data")
+    marked = rows.where(holds).withColumn("entities", F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))
+    marked = materialize(marked.withColumn("row", F.monotonically_increasing_id()), "personal-data").withColumn("n_entities", F.size("entities").cast("long"))
     mentions = marked.select("row", F.posexplode("entities").alias("at", "mention")).withColumn("type", entity_type(F.col("mention")))
     parts = mentions.select("*", F.posexplode(entity_parts(F.col("mention"), F.col("type"))).alias("part", "entity")).select(
         "row", "at", "mention", "type", "part", "entity.*")
