@@ -150,6 +150,23 @@ def test_recommendations_follow_shared_members(spark):
     assert inside >= 0.9 * sum(1 for r in recs if r["rank"] == 1)
 
 
+def test_very_active_member_does_not_lengthen_other_lists(spark):
+    from pyspark.ml.recommendation import ALS
+
+    # Made-up activity: member 0 joined 90 of 100 groups, everyone else three.
+    joined = [(0, g) for g in range(90)] + [(m, (m * 7 + g) % 100) for m in range(1, 80) for g in range(3)]
+    ratings = spark.createDataFrame([(u, g, 1.0) for u, g in joined], "u int, g int, strength float")
+    model = ALS(userCol="u", itemCol="g", ratingCol="strength", implicitPrefs=True, rank=4, maxIter=2, seed=1).fit(ratings)
+    n_groups = len({g for _, g in joined})
+    found = collections.defaultdict(list)
+    for r in models.best_groups(model, ratings, 5, n_groups).collect():
+        found[r["u"]].append(r["g"])
+    assert set(found) == set(range(80)) and len(found[0]) == n_groups
+    assert all(5 + 3 <= len(own) <= 10 for u, own in found.items() if u)
+    best = {r["u"]: [x["g"] for x in r["recommendations"]] for r in model.recommendForAllUsers(8).collect()}
+    assert all(own[:8] == best[u] for u, own in found.items())
+
+
 def test_value_runs_split_over_many_tasks(spark):
     from rsvpflow.operators.sequence import value_runs
 
