@@ -58,9 +58,9 @@ def write_version(df: DataFrame, path: str, version: int) -> None:
     rows under its own ``version`` partition, replacing that partition on a
     replay. Readers take, per key, the row of the newest version
     (``read_latest``). No row is rewritten in place, so a write never
-    races a reader and a replay is idempotent.
+    races a reader and a replay is idempotent. Each task writes the rows it has.
     """
-    overwrite_batches(df.withColumn("version", F.lit(version).cast("long")), path, "version")
+    write_batch_folder(df, path, version, "version")
 
 
 BASE_MARKER = "_base_version"

@@ -25,9 +25,7 @@ TABLE_SCHEMA = StructType([
 def earliest_copies(records: DataFrame) -> DataFrame:
     """The copy of each (rsvp_id, mtime) pair with the earliest record time, then lowest partition and offset."""
     rows = with_leaves(records, [*PAIR, *DETAIL_COLUMNS], keep=ORDER).where("rsvp_id IS NOT NULL AND mtime IS NOT NULL")
-    first = rows.groupBy(*PAIR).agg(
-        F.min(F.struct(*ORDER)).alias("o"), F.min_by(F.struct(*DETAIL_COLUMNS), F.struct(*ORDER)).alias("d"))
-    return first.select(*PAIR, "o.*", "d.*")
+    return rows.groupBy(*PAIR).agg(F.min(F.struct(*ORDER, *DETAIL_COLUMNS)).alias("first")).select(*PAIR, "first.*")
 
 
 def start_dedup(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -39,8 +37,9 @@ def start_dedup(records: DataFrame, path: str, checkpoint: str, trigger: dict |
     """
 
     def write(batch: DataFrame, version: int) -> None:
-        first = earliest_copies(batch).persist()
+        first = earliest_copies(batch)
         if path_exists(batch.sparkSession, path):
+            first = first.persist()
             known = read_latest(batch.sparkSession, path, PAIR, TABLE_SCHEMA, before=version, only=first)
             known = known.select(*PAIR, F.struct(*ORDER).alias("known"))
             new = first.join(known, PAIR, "left").where(F.col("known").isNull() | (F.struct(*ORDER) < F.col("known"))).drop("known")

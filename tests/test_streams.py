@@ -63,6 +63,19 @@ def test_replayed_batch_rewrites_only_itself(spark, scratch):
     assert sorted(rows_of(spark.read.parquet(out).select("g", "n", "batch_id"))) == [("A", 1, 0), ("B", 2, 1)]
 
 
+def test_version_is_written_where_its_rows_are(spark, scratch):
+    from rsvpflow.sinks import write_version
+
+    rows = spark.range(0, 300, 1, 3)
+    write_version(rows, scratch, 0)
+    write_version(rows, scratch, 1)
+    files = spark.read.parquet(scratch).groupBy("version", F.input_file_name()).agg(F.min("id"), F.max("id"))
+    assert sorted(tuple(r)[0:1] + tuple(r)[2:] for r in files.collect()) == [
+        (v, at, at + 99) for v in (0, 1) for at in (0, 100, 200)]
+    write_version(rows.limit(0), scratch, 1)
+    assert rows_of(spark.read.parquet(scratch).groupBy("version").count()) == [(0, 300)]
+
+
 def test_app_feeds_archive_and_changelog(spark, scratch):
     topic = f"{scratch}/topic"
     for i, b in enumerate([BATCH0, BATCH1, BATCH2]):
