@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from rsvpflow.session import materialize
+
 #: Runs of letters and digits; every character beyond ASCII counts as a letter.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -66,12 +68,11 @@ def lowered(text: Column) -> Column:
 
 
 def word_pairs(words: Column) -> Column:
-    """Adjacent words as an array of (first, second)."""
-    return F.arrays_zip(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))).alias("first"),
-                        F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))).alias("second"))
+    """Each word with the one after it as an array of (first, second); the last has null."""
+    return F.arrays_zip(words.alias("first"), F.slice(words, 2, F.size(words)).alias("second"))
 
 
-def templates(like: DataFrame) -> DataFrame:
+def template_pairs() -> list[tuple]:
     """Every word pair of every phrase and notice with its position."""
     rows = []
     for exact, entries in ((True, PHRASES), (False, NOTICES)):
@@ -79,23 +80,33 @@ def templates(like: DataFrame) -> DataFrame:
             words = phrase.split()
             rows += [(phrase, label, exact, len(words) - 1, at, *pair)
                      for at, pair in enumerate(zip(words, words[1:], strict=False))]
-    return like.sparkSession.createDataFrame(
-        rows, "template string, label string, exact boolean, pairs int, t_at int, t_first string, t_second string")
+    return rows
+
 
+def known_pairs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Places of word pairs that some template has, and the last word of every text.
 
-def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Spans of documents that hold a phrase or notice.
+    Columns ``id``, ``at`` (in words), ``first`` and ``second``. ``second`` is null
+    in exactly one row per row of ``docs``, which tells how many words it has;
+    without words ``at`` is null too. Texts are cut into words once, here.
+    """
+    words = F.regexp_extract_all(lowered(F.col(text_col)), F.lit(WORD), F.lit(0))
+    pairs = docs.select(F.col(id_col).alias("id"), words.alias("words")).select("id", F.posexplode_outer(word_pairs(F.col("words"))).alias("at", "pair"))
+    first, second = F.col("pair.first"), F.col("pair.second")
+    hashes = [F.xxhash64(F.lit(a), F.lit(b)) for a, b in sorted({row[-2:] for row in template_pairs()})]
+    found = pairs.where(second.isNull() | F.xxhash64(first, second).isin(hashes))
+    return materialize(found.select("id", "at", first.alias("first"), second.alias("second")), "license-pairs")
+
+
+def find_notices(pairs: DataFrame) -> DataFrame:
+    """Spans of documents that hold a phrase or notice, from their ``known_pairs``.
 
     Columns ``id``, ``label``, ``exact``, ``start`` and ``end`` (in words) and
     ``share`` of the template's pairs found.
     """
-    words = F.regexp_extract_all(lowered(F.col(text_col)), F.lit(WORD), F.lit(0))
-    pairs = docs.select(F.col(id_col).alias("id"), words.alias("words")).select("id", F.posexplode(word_pairs(F.col("words"))).alias("at", "pair"))
-    pairs = pairs.select("id", "at", F.col("pair.first").alias("first"), F.col("pair.second").alias("second"))
-    known = templates(docs).withColumn("hash", F.xxhash64("t_first", "t_second"))
-    votes = pairs.join(
-        F.broadcast(known),
-        (F.xxhash64("first", "second") == F.col("hash")) & (F.col("first") == F.col("t_first")) & (F.col("second") == F.col("t_second")))
+    known = pairs.sparkSession.createDataFrame(
+        template_pairs(), "template string, label string, exact boolean, pairs int, t_at int, first string, second string")
+    votes = pairs.join(F.broadcast(known), ["first", "second"])
     template = ["id", "template", "label", "exact", "pairs"]
     diagonals = votes.groupBy(*template, (F.col("at") - F.col("t_at")).alias("diagonal")).agg(
         F.collect_set("t_at").alias("seen"), F.min("at").alias("start"), F.max("at").alias("end"))
@@ -125,13 +136,15 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     base = F.col("exact")
     joined = lambda labels: F.array_join(F.array_sort(labels), ",")
-    found = find_notices(docs, id_col, text_col).groupBy("id").agg(
+    pairs = known_pairs(docs, id_col, text_col)
+    found = find_notices(pairs).groupBy("id").agg(
         F.count(F.when(base, 1)).alias("n_base"), F.min(F.when(base, F.col("start"))).cast("long").alias("first_word"),
         F.max(F.when(base, F.col("start"))).cast("long").alias("last_word"),
         joined(F.collect_set(F.when(base, F.col("label")))).alias("base_labels"),
         joined(F.collect_set("label")).alias("labels"), F.max("share").alias("score"))
-    counted = docs.select(F.col(id_col), F.regexp_count(lowered(F.col(text_col)), F.lit(WORD)).cast("long").alias("n_words"))
-    return counted.join(found, F.col(id_col).eqNullSafe(F.col("id")), "left").select(
+    counted = pairs.where("second IS NULL").select(F.col("id").alias(id_col), F.coalesce(F.col("at") + 1, F.lit(0)).cast("long").alias("n_words"))
+    found = found.withColumnRenamed("id", "_id")
+    return counted.join(found, F.col(id_col).eqNullSafe(F.col("_id")), "left").select(
         id_col, "n_words", F.coalesce("n_base", F.lit(0).cast("long")).alias("n_base"), "first_word", "last_word",
         F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"),
         F.coalesce("score", F.lit(0.0)).alias("score"))

@@ -1,4 +1,5 @@
 import duckdb
+from pyspark.sql import functions as F
 
 from rsvpflow.llm.licenses import PHRASES_SQL, scan_licenses
 
@@ -27,3 +28,18 @@ def test_table_matches_sql(spark, small):
     want = {r[0]: tuple(r[1:]) for r in con.execute(PHRASES_SQL).fetchall()}
     got = {r["doc_id"]: tuple(r[c] for c in BASE) for r in scan_licenses(spark.read.parquet(f"{small}/documents.parquet")).collect()}
     assert got == want
+
+
+def test_texts_are_cut_into_words_once(spark):
+    docs = spark.createDataFrame([*TEXTS, (8, "two words"), (None, "cc by")], "doc_id long, text string")
+    cut = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counting(text):
+        cut.add(1)
+        return text
+
+    got = scan_licenses(docs.withColumn("text", counting.asNondeterministic()("text"))).collect()
+    assert len(got) == docs.count() == cut.value
+    assert sorted(r["n_words"] for r in got if r["doc_id"] == 8) == [2, 6]
+    assert [(r["n_words"], r["labels"]) for r in got if r["doc_id"] is None] == [(2, "cc-by")]
