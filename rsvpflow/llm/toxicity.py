@@ -41,6 +41,9 @@ PASSAGES = 10
 #: Words times texts whose marginals are worked out together; longer texts go alone.
 CELLS = 1 << 20
 
+#: Texts whose marginals are held together while fitting.
+FITTED_TEXTS = 256
+
 #: Lengths of the word beginnings that serve as features, beside the whole word.
 STEM_BYTES = (4, 5, 6)
 
@@ -158,25 +161,28 @@ def fit(texts: list[bytes], toxic: list[bool], rounds: int = 60) -> Field:
     if not any(toxic) or all(toxic):
         model.slope, model.offset = 0.0, 4.0 if toxic and toxic[0] else -4.0
         return model
-    # A word that occurs often is held once.
+    # A word that occurs often is held once, and texts only until their words are numbered.
     met: dict[bytes, bytes] = {}
     words = [[met.setdefault(w, w) for w in WORD.findall(t.lower())] for t in texts]
+    del texts, met
     tags = token_tags(words, toxic)
     inside = Counter(w for own, tag in zip(words, tags, strict=True) for w, bad in zip(own, tag, strict=True) if bad)
     names = {f: i for i, f in enumerate(sorted({f for w in inside for f in features(w)}))}
-    used = [i for i, tag in enumerate(tags) if len(tag)]
     vocabulary: dict[bytes, int] = {}
-    ids = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in words[i]]) for i in used]
+    ids = []
+    for i, own in enumerate(words):
+        ids.append(np.array([vocabulary.setdefault(w, len(vocabulary)) for w in own], dtype=np.int32))
+        words[i] = []
     rows = [[names[f] for f in features(w) if f in names] for w in vocabulary]
     word_at = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     feature_at = np.array([f for r in rows for f in r], dtype=np.int64)
-    flat, truth = np.concatenate(ids), np.concatenate([tags[i] for i in used]).astype(float)
-    ends = np.cumsum([len(x) for x in ids])
-    wanted = np.bincount(flat, weights=truth, minlength=len(rows))
-
+    used = sorted((i for i, tag in enumerate(tags) if len(tag)), key=lambda i: -len(tags[i]))
+    parts = [used[at : at + FITTED_TEXTS] for at in range(0, len(used), FITTED_TEXTS)]
+    wanted = np.zeros(len(rows))
     pairs = np.zeros((2, 2))
     for i in used:
         tag = tags[i].astype(int)
+        np.add.at(wanted, ids[i][tags[i]], 1)
         np.add.at(pairs, (tag[:-1], tag[1:]), 1)
     model.moves = np.log((pairs + 1) / (pairs + 1).sum(axis=1, keepdims=True))
     model.moves -= np.log((pairs + 1).sum(axis=0) / (pairs + 1).sum())
@@ -185,8 +191,10 @@ def fit(texts: list[bytes], toxic: list[bool], rounds: int = 60) -> Field:
     weights[-1] = model.bias
     for _ in range(rounds):
         score = weights[-1] + np.bincount(word_at, weights=weights[feature_at], minlength=len(rows))
-        marginals = model.marginals(np.split(score[flat], ends[:-1]))
-        error = wanted - np.bincount(flat, weights=np.concatenate(marginals), minlength=len(rows))
+        error = wanted.copy()
+        for part in parts:
+            marginals = model.marginals([score[ids[i]] for i in part])
+            error -= np.bincount(np.concatenate([ids[i] for i in part]), weights=np.concatenate(marginals), minlength=len(rows))
         slope = np.append(np.bincount(feature_at, weights=error[word_at], minlength=len(names)), error.sum())
         slope[:-1] -= 0.02 * weights[:-1]
         size += slope**2
@@ -194,9 +202,11 @@ def fit(texts: list[bytes], toxic: list[bool], rounds: int = 60) -> Field:
     model.bias = float(weights[-1])
     model.weights = {f: float(weights[i]) for f, i in names.items() if abs(weights[i]) > 1e-3}
 
-    evidence = np.full(len(texts), -30.0)
-    for i, own in zip(used, model.marginals([np.array([model.emission(w) for w in words[i]]) for i in used]), strict=True):
-        evidence[i] = min(max(model.evidence(own), -30.0), 30.0)
+    evidence = np.full(len(ids), -30.0)
+    emissions = np.array([model.emission(w) for w in vocabulary])
+    for part in parts:
+        for i, own in zip(part, model.marginals([emissions[ids[i]] for i in part]), strict=True):
+            evidence[i] = min(max(model.evidence(own), -30.0), 30.0)
     _fit_score(model, evidence, np.array(toxic, dtype=float))
     return model
 
@@ -228,8 +238,14 @@ def training_rows(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, m
     drawn = known.where("bad").orderBy(order).limit(rows).union(known.where("not bad").orderBy(order).limit(rows))
     texts = docs.select("doc_id", passages(utf8(F.col("text"))).alias("body"))
     found = texts.join(F.broadcast(drawn), "doc_id").select("body", "bad").collect()
-    found.sort()
-    return [bytes(r["body"]) for r in found], [r["bad"] for r in found]
+    found.sort(reverse=True)
+    bodies, bad = [], []
+    while found:
+        # Rows go as their texts are copied, so the sample is not held twice.
+        row = found.pop()
+        bodies.append(bytes(row["body"]))
+        bad.append(row["bad"])
+    return bodies, bad
 
 
 def _tagger(docs: DataFrame, model: Field) -> Callable[[list[bytes]], Iterator[tuple[Field, bytes, np.ndarray]]]:
@@ -294,14 +310,12 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``predicted`` (1 from a score of 0.5) and ``spans``. Labels only enter the
     fit; a score depends on the text alone.
     """
-    texts, toxic = training_rows(docs, labels, may_learn=~held_out())
-    scored = tag_documents(docs, fit(texts, toxic))
+    scored = tag_documents(docs, fit(*training_rows(docs, labels, may_learn=~held_out())))
     return scored.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that score under 0.5, with their own columns."""
-    texts, toxic = training_rows(docs, labels, may_learn=~held_out())
-    marginals = _tagger(docs, fit(texts, toxic))
+    marginals = _tagger(docs, fit(*training_rows(docs, labels, may_learn=~held_out())))
     return keep_texts(docs, "text", lambda part: [model.score(own) < 0.5 for model, _, own in marginals(part)])

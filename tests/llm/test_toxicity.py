@@ -1,5 +1,6 @@
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -89,3 +90,16 @@ def test_one_very_long_text_among_short_ones():
     found = model.marginals(emissions)
     assert [len(own) for own in found] == [5] * 300 + [2_000_000]
     assert np.allclose(found[0], model.marginals(emissions[:1])[0])
+
+
+def test_fitting_holds_few_bytes_a_word():
+    # Made-up texts: every tenth has a word that marks it as toxic.
+    texts = [b" ".join(b"word%d" % (i * k % 997) for k in range(100)) + (b" vile" if i % 10 == 0 else b"") for i in range(1000)]
+    toxic = [i % 10 == 0 for i in range(1000)]
+    tracemalloc.start()
+    try:
+        model = fit(texts, toxic, rounds=1)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert model.weights and peak < 40 * 100 * 1000
